@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payout_analytics.operators import cleaning, populations, report
+from payout_analytics.operators import cleaning, explore, participation, populations, report, rollups, trends
 from payout_analytics.operators.populations import (
     DATED_COLUMNS,
     DIMENSION_COLUMNS,
@@ -106,3 +106,169 @@ def payout_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_handles_display(spark: SparkSession, folder: str) -> DataFrame:
     return report.top_handles_display(report.top_handles(cleaning.clean_findings(tables.finding_rows(spark, folder))))
+
+
+def rejected_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine rows without contest or handle apart from the cleaned rows; return the quarantine."""
+    from payout_analytics.plans.quarantine import quarantine_findings
+    from payout_analytics.session import run_dir
+
+    paths = quarantine_findings(tables.finding_rows(spark, folder), run_dir(spark, "quarantine"))
+    return spark.read.parquet(paths["rejected"])
+
+
+def population_counts(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return populations.population_counts(p.raw_findings, p.dimension, p.min_year)
+
+
+# Rollups and lookups --------------------------------------------------------
+
+
+def contest_results(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return rollups.contest_results(p.eligible, p.dimension)
+
+
+def leaderboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.leaderboard_snapshot(_pops(spark, folder).eligible)
+
+
+def handle_totals(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return rollups.handle_totals(rollups.contest_results_exact(p.eligible, p.dimension))
+
+
+def results_by_recency(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return rollups.results_by_recency(rollups.contest_results(p.eligible, p.dimension))
+
+
+def leaderboard_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return rollups.leaderboard_reconciliation(
+        rollups.leaderboard_snapshot_exact(p.eligible), rollups.contest_results_exact(p.eligible, p.dimension)
+    )
+
+
+def contest_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.contest_standings(_pops(spark, folder).joined)
+
+
+def contest_pool_payout(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return rollups.contest_pool_payout(p.findings, p.dimension)
+
+
+def orphan_contests(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return rollups.orphan_contests(p.findings, p.dimension)
+
+
+def handle_findings(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return rollups.handle_findings(p.findings, p.dimension)
+
+
+def handle_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.handle_spellings(cleaning.clean_findings(tables.finding_rows(spark, folder)))
+
+
+# Dashboard views under default filters -------------------------------------
+
+
+def _cells(spark: SparkSession, folder: str, with_coins: bool = False) -> DataFrame:
+    return explore.payout_cells_exact(_pops(spark, folder).explore, with_coins=with_coins)
+
+
+def payout_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.payout_cells(_pops(spark, folder).explore)
+
+
+def explore_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.explore_kpis(_cells(spark, folder))
+
+
+def count_maxima(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.count_maxima(_cells(spark, folder))
+
+
+def explore_top_handles(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.explore_top_handles(_cells(spark, folder))
+
+
+def top_contests(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.top_contests(_cells(spark, folder))
+
+
+def top_handles_in_month(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.top_handles_in_period(_cells(spark, folder), "month")
+
+
+def top_handles_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.top_handles_in_period(_cells(spark, folder), "year")
+
+
+def payout_table(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.payout_table(_cells(spark, folder))
+
+
+def facet_values(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return explore.facet_values(populations.within_default_range(p.dated, p.date_range))
+
+
+def monthly_income(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_income(_pops(spark, folder).dated)
+
+
+def yearly_income(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.yearly_income(_pops(spark, folder).dated)
+
+
+def latest_month_top(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.latest_month_top(_pops(spark, folder).dated)
+
+
+def income_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.income_summary(_pops(spark, folder).dated)
+
+
+def monthly_total(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.period_total(_pops(spark, folder).explore, "month")
+
+
+def yearly_total(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.period_total(_pops(spark, folder).explore, "year")
+
+
+def monthly_participants(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.period_participants(_pops(spark, folder).explore, "month")
+
+
+def yearly_participants(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.period_participants(_pops(spark, folder).explore, "year")
+
+
+def weekly_participants(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.period_participants(_pops(spark, folder).explore, "week")
+
+
+def available_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.available_periods(_pops(spark, folder).explore)
+
+
+def participation_span(spark: SparkSession, folder: str) -> DataFrame:
+    return participation.participation_span(_cells(spark, folder))
+
+
+def span_payout_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return participation.span_payout_histogram(participation.participation_span(_cells(spark, folder)))
+
+
+def span_payout_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return participation.span_payout_grid(participation.participation_span(_cells(spark, folder)))
+
+
+def top_span_payout_combos(spark: SparkSession, folder: str) -> DataFrame:
+    return participation.top_span_payout_combos(participation.participation_span(_cells(spark, folder)))

@@ -234,3 +234,61 @@ DATED_FINDINGS_SQL = _sql.with_populations(f"SELECT {', '.join(DATED_COLUMNS)} F
 ELIGIBLE_FINDINGS_SQL = _sql.with_populations("SELECT * FROM eligible")
 
 EXPLORE_POPULATION_SQL = _sql.with_populations(f"SELECT {', '.join(EXPLORE_COLUMNS)} FROM explore")
+
+
+def population_counts(raw_findings: DataFrame, dimension: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    """Row accounting across the populations in a single pass over the raw findings.
+
+    Each raw row is tagged with the populations it belongs to (one left join
+    to a per-contest flag table and the one-row default range), and one
+    aggregate sums the tags.  ``cells`` counts distinct (contest, exact
+    handle) pairs of EXPLORE rows.
+    """
+    from payout_analytics.functions import normalize_text
+
+    rows = raw_findings.select(
+        normalize_text(F.col("contest")).alias("contest"), normalize_text(F.col("handle")).alias("handle")
+    )
+    date_range = default_date_range(rows.filter(F.col("contest").isNotNull() & F.col("handle").isNotNull()), dimension)
+    flags = dimension.select(
+        F.col("contestid").alias("contest"),
+        F.lit(True).alias("known"),
+        F.col("start_ts"),
+        (F.year("start_date") >= min_year).alias("eligible_contest"),
+        (F.col("title").isNotNull() & F.col("sponsor").isNotNull() & F.col("repo").isNotNull()).alias("complete"),
+    )
+    tagged = rows.join(flags, "contest", "left").crossJoin(F.broadcast(date_range))
+    is_all = F.col("contest").isNotNull() & F.col("handle").isNotNull()
+    joined = is_all & F.coalesce(F.col("known"), F.lit(False))
+    dated = joined & F.col("start_ts").isNotNull()
+    eligible = joined & F.coalesce(F.col("eligible_contest"), F.lit(False))
+    explore = dated & F.col("complete") & F.col("start_ts").between(F.col("range_start"), F.col("range_end"))
+
+    def count_if(cond: F.Column) -> F.Column:
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    counts = tagged.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        count_if(is_all).alias("all_rows"),
+        count_if(joined).alias("joined_rows"),
+        count_if(dated).alias("dated_rows"),
+        count_if(eligible).alias("eligible_rows"),
+        count_if(explore).alias("explore_rows"),
+        F.countDistinct(F.when(explore, F.struct("contest", "handle"))).alias("cells"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return counts.select(
+        "raw_rows",
+        *[F.coalesce(c, zero).alias(c) for c in ["all_rows", "joined_rows", "dated_rows", "eligible_rows", "explore_rows"]],
+        (F.coalesce("all_rows", zero) - F.coalesce("joined_rows", zero)).alias("orphan_rows"),
+        "cells",
+    )
+
+
+POPULATION_COUNTS_SQL = _sql.with_populations("""
+SELECT (SELECT count(*) FROM finding_rows) AS raw_rows, (SELECT count(*) FROM all_findings) AS all_rows,
+       (SELECT count(*) FROM joined) AS joined_rows, (SELECT count(*) FROM dated) AS dated_rows,
+       (SELECT count(*) FROM eligible) AS eligible_rows, (SELECT count(*) FROM explore) AS explore_rows,
+       (SELECT count(*) FROM all_findings) - (SELECT count(*) FROM joined) AS orphan_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT contest, handle FROM explore) t) AS cells
+""")

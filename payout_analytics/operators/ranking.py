@@ -44,12 +44,25 @@ def with_share_of_max(
     keys the maximum is a one-row aggregate broadcast to every task, so no
     single-partition window is needed over an unbounded table.
     """
+    return with_shares_of_max(df, {value: out}, keys)
+
+
+def with_shares_of_max(df: DataFrame, outputs: dict[str, str], keys: list[str] | None = None) -> DataFrame:
+    """Several share-of-maximum columns at once (``{value column: output column}``).
+
+    Without keys all maxima come from one one-row aggregate, joined once.
+    """
     if keys:
-        maximum = F.max(value).over(Window.partitionBy(*keys))
-        return df.withColumn(out, clip_share(F.col(value), share_denominator(maximum)))
-    top = df.agg(F.max(value).alias("__max"))
-    return (
-        df.crossJoin(F.broadcast(top))
-        .withColumn(out, clip_share(F.col(value), share_denominator(F.col("__max"))))
-        .drop("__max")
+        window = Window.partitionBy(*keys)
+        return df.withColumns(
+            {out: clip_share(F.col(v), share_denominator(F.max(v).over(window))) for v, out in outputs.items()}
+        )
+    maxima = df.agg(*[F.max(v).alias(f"__max_{i}") for i, v in enumerate(outputs)])
+    joined = df.crossJoin(F.broadcast(maxima))
+    shared = joined.withColumns(
+        {
+            out: clip_share(F.col(v), share_denominator(F.col(f"__max_{i}")))
+            for i, (v, out) in enumerate(outputs.items())
+        }
     )
+    return shared.drop(*[f"__max_{i}" for i in range(len(outputs))])
