@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payout_analytics.operators import cleaning, explore, participation, populations, report, rollups, trends
+from payout_analytics.operators import approx, cleaning, explore, participation, populations, report, rollups, trends
 from payout_analytics.operators.populations import (
     DATED_COLUMNS,
     DIMENSION_COLUMNS,
@@ -19,7 +19,10 @@ from payout_analytics.operators.populations import (
     EXPLORE_COLUMNS,
     Populations,
 )
-from payout_analytics.sources import tables
+from payout_analytics.plans import income, sync
+from payout_analytics.plans import report as report_plan
+from payout_analytics.session import run_dir
+from payout_analytics.sources import csv_export, snapshot, tables
 
 
 def _pops(spark: SparkSession, folder: str, **kwargs) -> Populations:
@@ -111,7 +114,6 @@ def top_handles_display(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine rows without contest or handle apart from the cleaned rows; return the quarantine."""
     from payout_analytics.plans.quarantine import quarantine_findings
-    from payout_analytics.session import run_dir
 
     paths = quarantine_findings(tables.finding_rows(spark, folder), run_dir(spark, "quarantine"))
     return spark.read.parquet(paths["rejected"])
@@ -272,3 +274,80 @@ def span_payout_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_span_payout_combos(spark: SparkSession, folder: str) -> DataFrame:
     return participation.top_span_payout_combos(participation.participation_span(_cells(spark, folder)))
+
+
+# Approximate distinct counts ------------------------------------------------
+
+
+def approx_unique_handles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_unique_handles(cleaning.clean_findings(tables.finding_rows(spark, folder)))
+
+
+def approx_monthly_participants(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_participants(_pops(spark, folder).explore, "month")
+
+
+def approx_contest_participants(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_participants(_pops(spark, folder).joined, "contest")
+
+
+# Landed CSV files -----------------------------------------------------------
+
+
+def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_export.export_file_fields(csv_export.parse_export_files(tables.export_files(spark, folder)))
+
+
+def findings_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_export.findings_from_files(csv_export.parse_export_files(tables.export_files(spark, folder)))
+
+
+def contests_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_export.contests_from_files(csv_export.parse_export_files(tables.export_files(spark, folder)))
+
+
+# Multi-output jobs ----------------------------------------------------------
+
+
+def sync_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a snapshot from the two export tables and return its stored contest results."""
+    root = run_dir(spark, "snapshots")
+    sources = {
+        "findings": tables.table_path(folder, "finding_rows"),
+        "contests": tables.table_path(folder, "contest_rows"),
+    }
+    sync.sync_snapshot(
+        spark, tables.finding_rows(spark, folder), tables.contest_rows(spark, folder), root, sources=sources
+    )
+    return snapshot.read_version(spark, root)["contest_results"]
+
+
+def _stored_cleaned(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Store cleaned findings and contests as one snapshot version and read them back."""
+    root = run_dir(spark, "cleaned")
+    snapshot.write_version(
+        spark,
+        root,
+        {
+            "findings": cleaning.clean_findings(tables.finding_rows(spark, folder)),
+            "contests": cleaning.clean_contests(tables.contest_rows(spark, folder)),
+        },
+    )
+    return snapshot.read_version(spark, root)
+
+
+def report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every report section from one stored snapshot; return the overview row."""
+    stored = _stored_cleaned(spark, folder)
+    paths = report_plan.write_report(stored["findings"], stored["contests"], run_dir(spark, "report"))
+    return spark.read.parquet(paths["dataset_overview"])
+
+
+def income_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the monthly and yearly income CSV exports; return the monthly rows."""
+    stored = _stored_cleaned(spark, folder)
+    dated = populations.dated_findings(
+        populations.enriched_findings(stored["findings"], populations.contest_dimension(stored["contests"]))
+    )
+    income.write_income_exports(dated, run_dir(spark, "income"))
+    return trends.monthly_income(dated)

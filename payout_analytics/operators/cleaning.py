@@ -17,12 +17,13 @@ def _field(raw: DataFrame, name: str) -> F.Column:
     return F.col(name) if name in raw.columns else F.lit(None).cast("string")
 
 
-def clean_contests(raw: DataFrame) -> DataFrame:
+def clean_contests(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Trim every field; blanks become null except ``hide``, which becomes ''.
 
     Rows whose id is blank after trimming are dropped.  Nothing is parsed:
     times, amounts and URLs stay text and case is kept.  A repeated id is
-    kept (``duplicate_contest_ids`` reports it).
+    kept (``duplicate_contest_ids`` reports it).  ``keep`` names columns
+    passed through unchanged in front.
     """
     columns = []
     for name in CONTEST_FIELDS:
@@ -30,7 +31,7 @@ def clean_contests(raw: DataFrame) -> DataFrame:
         if name == "hide":
             value = F.coalesce(value, F.lit(""))
         columns.append(value.alias(name))
-    return raw.select(*columns).filter(F.col("contestid").isNotNull())
+    return raw.select(*(keep or []), *columns).filter(F.col("contestid").isNotNull())
 
 
 def _typed_finding_columns(raw: DataFrame) -> list[F.Column]:
