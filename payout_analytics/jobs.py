@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payout_analytics.operators import approx, cleaning, explore, participation, populations, report, rollups, trends
+from payout_analytics.operators import (
+    approx,
+    cleaning,
+    explore,
+    participation,
+    populations,
+    report,
+    rollups,
+    saved_views,
+    trends,
+)
 from payout_analytics.operators.populations import (
     DATED_COLUMNS,
     DIMENSION_COLUMNS,
@@ -351,3 +361,35 @@ def income_export(spark: SparkSession, folder: str) -> DataFrame:
     )
     income.write_income_exports(dated, run_dir(spark, "income"))
     return trends.monthly_income(dated)
+
+
+# Saved dashboard selections -------------------------------------------------
+
+
+def _saved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    p = _pops(spark, folder)
+    return tables.view_requests(spark, folder), p.joined, p.dimension
+
+
+def saved_view_top_handles(spark: SparkSession, folder: str) -> DataFrame:
+    return saved_views.saved_view_top_handles(*_saved(spark, folder))
+
+
+def saved_view_month_top(spark: SparkSession, folder: str) -> DataFrame:
+    return saved_views.saved_view_month_top(*_saved(spark, folder))
+
+
+def saved_view_year_top(spark: SparkSession, folder: str) -> DataFrame:
+    return saved_views.saved_view_year_top(*_saved(spark, folder))
+
+
+def saved_view_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return saved_views.saved_view_kpis(*_saved(spark, folder))
+
+
+def saved_view_facets(spark: SparkSession, folder: str) -> DataFrame:
+    return saved_views.saved_view_facets(*_saved(spark, folder))
+
+
+def answer_view_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return saved_views.answer_view_requests(*_saved(spark, folder))

@@ -42,11 +42,14 @@ def payout_cells_exact(rows: DataFrame, keys: list[str] | None = None, with_coin
     with map-side partial aggregation, and only the handful of distinct
     coins of a cell are collected, then expanded with ``array_repeat``.  A
     cell holding a large share of all rows therefore never gathers its rows
-    in one task.
+    in one task.  ``rows`` may also be rows already aggregated to (cell,
+    coin) that carry a ``reports`` count instead of ``finding``.
     """
     keys = list(keys or [])
     cell = keys + CONTEST_KEYS + ["handle"]
-    prepared = rows.withColumn("reports", F.when(F.col("finding").isNotNull(), 1).otherwise(0))
+    prepared = rows
+    if "reports" not in rows.columns:
+        prepared = rows.withColumn("reports", F.when(F.col("finding").isNotNull(), 1).otherwise(0))
     if with_coins:
         per_coin = prepared.groupBy(*cell, "coin").agg(
             F.sum("native").alias("native"),
