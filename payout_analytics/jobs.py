@@ -33,6 +33,10 @@ from payout_analytics.plans import income, sync
 from payout_analytics.plans import report as report_plan
 from payout_analytics.session import run_dir
 from payout_analytics.sources import csv_export, snapshot, tables
+from payout_analytics.streaming import common as stream_common
+from payout_analytics.streaming import incremental_results as stream_results
+from payout_analytics.streaming import leaderboard as stream_leaderboard
+from payout_analytics.streaming import monthly_payout as stream_monthly
 
 
 def _pops(spark: SparkSession, folder: str, **kwargs) -> Populations:
@@ -393,3 +397,35 @@ def saved_view_facets(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_view_requests(spark: SparkSession, folder: str) -> DataFrame:
     return saved_views.answer_view_requests(*_saved(spark, folder))
+
+
+# Streaming ------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = run_dir(spark, purpose)
+    return f"{base}/store", f"{base}/checkpoint"
+
+
+def streaming_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the findings export through the leaderboard job until all rows arrived; read the result."""
+    store, checkpoint = _stream_dirs(spark, "streaming_leaderboard")
+    stream = stream_common.findings_stream(spark, folder, "finding_rows.parquet")
+    stream_leaderboard.start_streaming_leaderboard(stream, store, checkpoint).awaitTermination()
+    return stream_leaderboard.read_streaming_leaderboard(spark, store)
+
+
+def streaming_monthly_payout(spark: SparkSession, folder: str) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, "streaming_monthly_payout")
+    stream = stream_common.findings_stream(spark, folder, "finding_rows.parquet")
+    dimension = _pops(spark, folder).dimension
+    stream_monthly.start_streaming_monthly_payout(stream, dimension, store, checkpoint).awaitTermination()
+    return stream_monthly.read_streaming_monthly_payout(spark, store)
+
+
+def incremental_contest_results(spark: SparkSession, folder: str) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, "incremental_contest_results")
+    stream = stream_common.findings_stream(spark, folder, "finding_rows.parquet")
+    dimension = _pops(spark, folder).dimension
+    stream_results.start_incremental_results(stream, dimension, store, checkpoint).awaitTermination()
+    return stream_results.read_incremental_results(spark, store)

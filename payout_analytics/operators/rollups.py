@@ -40,13 +40,13 @@ def _report_measures() -> list[F.Column]:
     ]
 
 
-def contest_results_exact(eligible: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per (contest, exact handle) over ELIGIBLE, decorated with contest metadata.
+def attach_contest_meta(per_cell: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Decorate (contest, handle) totals with contest metadata; keeps ``prize_exact``.
 
-    Keeps ``prize_exact`` (the decimal rounded to cents) beside the output
-    columns so that re-aggregations stay exact.
+    ``per_cell`` has contest, handle, prize_exact (decimal, cents),
+    total_reports, high_all, med_all and gas_all.  The lookup runs after
+    aggregation, so the join sees one row per cell.
     """
-    per_cell = eligible.groupBy("contest", "handle").agg(*_report_measures())
     meta = dimension.select(
         F.col("contestid").alias("contest"),
         F.col("repo_slug").alias("contest_report_repo"),
@@ -77,6 +77,15 @@ def contest_results_exact(eligible: DataFrame, dimension: DataFrame) -> DataFram
     )
 
 
+def contest_results_exact(eligible: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per (contest, exact handle) over ELIGIBLE, decorated with contest metadata.
+
+    Keeps ``prize_exact`` (the decimal rounded to cents) beside the output
+    columns so that re-aggregations stay exact.
+    """
+    return attach_contest_meta(eligible.groupBy("contest", "handle").agg(*_report_measures()), dimension)
+
+
 def contest_results(eligible: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per (contest, exact handle): prize rounded to cents, reports and severity counts."""
     return contest_results_exact(eligible, dimension).select(*CONTEST_RESULTS_COLUMNS)
