@@ -59,7 +59,7 @@ def duplicate_contest_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contest_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return _pops(spark, folder).dimension.select(*DIMENSION_COLUMNS)
+    return _pops(spark, folder).parsed_contests.select(*DIMENSION_COLUMNS)
 
 
 def enriched_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +361,7 @@ def income_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monthly and yearly income CSV exports; return the monthly rows."""
     stored = _stored_cleaned(spark, folder)
     dated = populations.dated_findings(
-        populations.enriched_findings(stored["findings"], populations.contest_dimension(stored["contests"]))
+        populations.enriched_findings(stored["findings"], populations.joinable_dimension(stored["contests"]))
     )
     income.write_income_exports(dated, run_dir(spark, "income"))
     return trends.monthly_income(dated)

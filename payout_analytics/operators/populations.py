@@ -13,7 +13,7 @@ and falls back to a sort-merge join (with skew splitting) beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payout_analytics.functions import (
@@ -69,6 +69,24 @@ def contest_dimension(contests: DataFrame, org: str = DEFAULT_REPO_ORG) -> DataF
     )
 
 
+def unique_contests(dimension: DataFrame) -> DataFrame:
+    """One dimension row per contest id, so that joins never multiply findings.
+
+    The export does not promise unique ids.  Exact repeats collapse; among
+    conflicting rows the one whose parsed fields compare greatest (title,
+    sponsor, repo, start, dates, pool, slug; nulls lowest) is kept, which
+    prefers complete rows and does not depend on row order.
+    """
+    order = [F.col(c).desc_nulls_last() for c in DIMENSION_COLUMNS[1:]]
+    window = Window.partitionBy("contestid").orderBy(*order)
+    return dimension.withColumn("__rank", F.row_number().over(window)).filter(F.col("__rank") == 1).drop("__rank")
+
+
+def joinable_dimension(contests: DataFrame, org: str = DEFAULT_REPO_ORG) -> DataFrame:
+    """Parsed contests with one row per id: the side every findings join uses."""
+    return unique_contests(contest_dimension(contests, org))
+
+
 def enriched_findings(findings: DataFrame, dimension: DataFrame) -> DataFrame:
     """The JOINED population: findings whose contest exists, with contest fields.
 
@@ -194,7 +212,8 @@ class Populations:
         self.min_year = min_year
         self.findings = clean_findings(raw_findings)
         self.contests = clean_contests(raw_contests)
-        self.dimension = contest_dimension(self.contests, org)
+        self.parsed_contests = contest_dimension(self.contests, org)
+        self.dimension = unique_contests(self.parsed_contests)
 
     @classmethod
     def from_tables(cls, spark, folder: str, **kwargs) -> "Populations":
@@ -225,7 +244,7 @@ class Populations:
 
 # Expected results stated in DuckDB SQL over the raw export tables ------------
 
-CONTEST_DIMENSION_SQL = _sql.with_populations("SELECT * FROM dim")
+CONTEST_DIMENSION_SQL = _sql.with_populations("SELECT * FROM parsed_contests")
 
 ENRICHED_FINDINGS_SQL = _sql.with_populations("SELECT * FROM joined")
 

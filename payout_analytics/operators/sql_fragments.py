@@ -152,13 +152,23 @@ clean_contests AS (
     FROM contest_rows) t
   WHERE contestid IS NOT NULL
 ),
-dim AS (
+parsed_contests AS (
   SELECT contestid, title, sponsor, repo, {wall_clock('start_time')} AS start_ts,
          cast({wall_clock('start_time')} AS date) AS start_date,
          cast({wall_clock('end_time')} AS date) AS end_date,
          {pool_usd('amount')} AS pool_usd, {repo_slug('repo')} AS repo_slug
   FROM clean_contests
 ),
+dim AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY contestid
+      ORDER BY title DESC NULLS LAST, sponsor DESC NULLS LAST, repo DESC NULLS LAST, start_ts DESC NULLS LAST,
+               start_date DESC NULLS LAST, end_date DESC NULLS LAST, pool_usd DESC NULLS LAST,
+               repo_slug DESC NULLS LAST) AS rk
+    FROM parsed_contests) t
+  WHERE rk = 1
+),
 joined AS (
   SELECT a.contest, a.handle, {lower_unicode('a.handle')} AS handle_norm, a.finding,
          coalesce(a.award_usd, 0)::decimal(18,6) AS usd, coalesce(a.award, 0)::decimal(28,6) AS native,

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from payout_analytics.operators.cleaning import clean_contests, clean_findings, duplicate_contest_ids
-from payout_analytics.operators.populations import DEFAULT_MIN_YEAR, contest_dimension, eligible_findings
+from payout_analytics.operators.populations import DEFAULT_MIN_YEAR, eligible_findings, joinable_dimension
 from payout_analytics.operators.rollups import contest_results, leaderboard_snapshot
 from payout_analytics.sources import snapshot
 
@@ -61,7 +61,7 @@ def sync_snapshot(
     clean_findings(raw_findings).write.mode("errorifexists").parquet(findings_path)
     contests = spark.read.parquet(contests_path)
     findings = spark.read.parquet(findings_path)
-    dimension = contest_dimension(contests)
+    dimension = joinable_dimension(contests)
     eligible = eligible_findings(findings, dimension, min_year)
     rest = {
         "contest_results": contest_results(eligible, dimension),
