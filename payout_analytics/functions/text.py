@@ -22,7 +22,7 @@ def normalize_text(col: Column | str) -> Column:
     and, unlike plain ``trim``, also removes tabs, newlines and Unicode spaces.
     """
     trimmed = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
-    return F.when(trimmed != F.lit(""), trimmed)
+    return F.nullif(trimmed, F.lit(""))
 
 
 def normalize_handle(col: Column | str) -> Column:

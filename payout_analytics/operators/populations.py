@@ -13,6 +13,8 @@ and falls back to a sort-merge join (with skew splitting) beyond it.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -186,6 +188,33 @@ def complete_contest_fields(df: DataFrame) -> DataFrame:
     )
 
 
+def filter_date_range(df, start, end, whole_end_day: bool = False) -> DataFrame:
+    """Keep rows whose contest start lies from ``start`` 00:00 to ``end`` 00:00, inclusive.
+
+    Applied only when both bounds are given.  The end bound is midnight, so
+    contests starting later on the end date drop, as the dashboard does;
+    ``whole_end_day=True`` keeps the whole end date instead.
+    """
+    if start is None or end is None:
+        return df
+    low = F.lit(start).cast("date").cast("timestamp_ntz")
+    high = F.lit(end).cast("date").cast("timestamp_ntz")
+    if whole_end_day:
+        return df.filter((F.col("contest_start") >= low) & (F.col("contest_start") < F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")))
+    return df.filter(F.col("contest_start").between(low, high))
+
+
+def filter_members(df: DataFrame, sponsors=None, handles=None, coins=None) -> DataFrame:
+    """Three ANDed membership filters on sponsor, lower-cased handle and coin; an empty list filters nothing.
+
+    Applied per finding, before any grouping.  Matching is exact.
+    """
+    for column, values in (("contest_sponsor", sponsors), ("handle_norm", handles), ("coin", coins)):
+        if values:
+            df = df.filter(F.col(column).isin(sorted(set(values))))
+    return df
+
+
 def explore_population(dated: DataFrame, date_range: DataFrame) -> DataFrame:
     """The EXPLORE population: DATED rows in the default range with complete contest fields."""
     return complete_contest_fields(within_default_range(dated, date_range))
@@ -205,15 +234,30 @@ class Populations:
         min_year: int = DEFAULT_MIN_YEAR,
         org: str = DEFAULT_REPO_ORG,
     ):
-        from payout_analytics.operators.cleaning import clean_contests, clean_findings
-
         self.raw_findings = raw_findings
         self.raw_contests = raw_contests
         self.min_year = min_year
-        self.findings = clean_findings(raw_findings)
-        self.contests = clean_contests(raw_contests)
-        self.parsed_contests = contest_dimension(self.contests, org)
-        self.dimension = unique_contests(self.parsed_contests)
+        self.org = org
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        from payout_analytics.operators.cleaning import clean_findings
+
+        return clean_findings(self.raw_findings)
+
+    @cached_property
+    def contests(self) -> DataFrame:
+        from payout_analytics.operators.cleaning import clean_contests
+
+        return clean_contests(self.raw_contests)
+
+    @cached_property
+    def parsed_contests(self) -> DataFrame:
+        return contest_dimension(self.contests, self.org)
+
+    @cached_property
+    def dimension(self) -> DataFrame:
+        return unique_contests(self.parsed_contests)
 
     @classmethod
     def from_tables(cls, spark, folder: str, **kwargs) -> "Populations":

@@ -33,9 +33,25 @@ def contest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "contest_rows")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the cluster has cores.
+
+    A Parquet row group is the smallest unit a scan can split, so a file
+    written as one row group is read by one task, and all parsing fused into
+    that stage runs on one core.  When the scan has fewer partitions than
+    the default parallelism, rows are dealt round-robin to that many
+    partitions first.  A large input has many splits and is left as it is,
+    with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def finding_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw findings export, one row per CSV record (the largest table)."""
-    return read_table(spark, folder, "finding_rows")
+    return spread(read_table(spark, folder, "finding_rows"))
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
