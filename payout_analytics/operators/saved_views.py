@@ -16,14 +16,21 @@ equi-join:
 
 This is the bucketed range join pattern: no request is ever paired with the
 whole table unless its own filters select the whole table.  The request side
-is small and bounded (requests × months × list values), and AQE splits a hot
-month on the data side if one occurs.  The per-request views then reuse the
-dashboard view functions with ``keys=["request_id", ...]``.
+is small and bounded (selections × months × list values), and AQE splits a
+hot month on the data side if one occurs.
+
+Requests are first reduced to their distinct *selections* (date range and
+the three lists, lists sorted and deduplicated): many saved requests share a
+selection (for example all requests without any filter), and each selection
+is matched and aggregated once.  The per-selection answers reuse the
+dashboard view functions with ``keys=["selection", ...]``, keep the largest
+possible list length (100) and are then joined back to every request, which
+keeps its own first ``n`` rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payout_analytics.functions import iso_week_label, month_label, year_label
@@ -42,22 +49,44 @@ MAX_N = 100
 NO_START = "0001-01-01"
 # Filter lists in order of selectivity: (request column, key kind, data column).
 LIST_FILTERS = [("handles", "h", "handle_norm"), ("sponsors", "s", "contest_sponsor"), ("coins", "c", "coin")]
-REQUEST_COLUMNS = ["request_id", "view_name", "n", "period_label", "range_start", "range_end", "sponsors", "handles", "coins"]
+FILTER_COLUMNS = ["range_start", "range_end", "sponsors", "handles", "coins"]
+SELECTION_COLUMNS = ["selection", *FILTER_COLUMNS]
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
-    """Requests with ``n`` clamped to [5, 100] (null as 20), a range only when both dates are set, distinct lists."""
+    """Requests with ``n`` clamped to [5, 100] (null as 20), a range only when both dates are set,
+    sorted distinct lists, and ``selection``: a key equal for requests with the same filters."""
     both = F.col("date_start").isNotNull() & F.col("date_end").isNotNull()
     empty = F.array().cast("array<string>")
-    return requests.select(
+    normalized = requests.select(
         "request_id",
         "view_name",
         F.least(F.greatest(F.coalesce(F.col("top_n"), F.lit(DEFAULT_N)), F.lit(MIN_N)), F.lit(MAX_N)).alias("n"),
         F.when(both, F.col("date_start").cast("timestamp_ntz")).alias("range_start"),
         F.when(both, F.col("date_end").cast("timestamp_ntz")).alias("range_end"),
-        *[F.array_distinct(F.coalesce(F.col(c), empty)).alias(c) for c in ("sponsors", "handles", "coins")],
+        *[F.array_sort(F.array_distinct(F.coalesce(F.col(c), empty))).alias(c) for c in ("sponsors", "handles", "coins")],
         "period_label",
     )
+    return normalized.withColumn("filters_key", F.sha2(F.to_json(F.struct(*FILTER_COLUMNS)), 256))
+
+
+def with_selection_ids(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct selections; returns (requests with ``selection``, selections).
+
+    The selections table (one row per distinct filter set, with a compact
+    ``long`` id that later aggregations group by) is checkpointed to the
+    shared checkpoint folder, so its ids stay fixed wherever it is reused.
+    It has at most one row per saved request.
+    """
+    shared_dir(normalized.sparkSession)
+    selections = (
+        normalized.select("filters_key", *FILTER_COLUMNS)
+        .dropDuplicates(["filters_key"])
+        .withColumn("selection", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    requests = normalized.join(selections.select("filters_key", "selection"), "filters_key").drop("filters_key")
+    return requests, selections.drop("filters_key")
 
 
 def _with_bucket(df: DataFrame) -> DataFrame:
@@ -104,15 +133,16 @@ def month_span(dimension: DataFrame) -> DataFrame:
 
 
 def match_requests(
-    requests: DataFrame,
+    selections: DataFrame,
     grain: DataFrame,
     span: DataFrame,
     lists: tuple[str, ...] = ("sponsors", "handles", "coins"),
 ) -> DataFrame:
-    """Pairs of (normalized request, grain row) where the row passes the request's filters.
+    """Pairs of (selection, grain row) where the row passes the selection's filters.
 
-    ``span`` is :func:`month_span` of the contests; ``lists`` names the list
-    filters that apply (all three by default).
+    ``selections`` has the columns of :func:`with_selection_ids`; ``span``
+    is :func:`month_span` of the contests; ``lists`` names the list filters
+    that apply (all three by default).
     """
     filters = [f for f in LIST_FILTERS if f[0] in lists]
     first = F.when(F.col("range_start").isNull(), F.col("data_first")).otherwise(
@@ -132,10 +162,11 @@ def match_requests(
     for column, key, _ in reversed(filters):
         kind = F.when(F.size(column) > 0, F.lit(key)).otherwise(kind)
         values = F.when(F.size(column) > 0, F.col(column)).otherwise(values)
-    request_keys = (
-        requests.crossJoin(F.broadcast(span))
-        .select(*REQUEST_COLUMNS, F.explode(months).alias("bucket"), kind.alias("kind"), values.alias("key_values"))
-        .select(*REQUEST_COLUMNS, "bucket", "kind", F.explode("key_values").alias("key_value"))
+    selection_keys = (
+        selections.select(*SELECTION_COLUMNS)
+        .crossJoin(F.broadcast(span))
+        .select(*SELECTION_COLUMNS, F.explode(months).alias("bucket"), kind.alias("kind"), values.alias("key_values"))
+        .select(*SELECTION_COLUMNS, "bucket", "kind", F.explode("key_values").alias("key_value"))
     )
     grain_keys = grain.withColumn(
         "key",
@@ -146,76 +177,210 @@ def match_requests(
             )
         ),
     ).select("*", "key.kind", "key.key_value").drop("key")
-    matched = grain_keys.join(request_keys, ["bucket", "kind", "key_value"], "inner")
+    matched = grain_keys.join(selection_keys, ["bucket", "kind", "key_value"], "inner")
     condition = F.col("range_start").isNull() | F.col("contest_start").between(
         F.col("range_start"), F.col("range_end")
     )
     for column, _, data in filters:
         condition = condition & ((F.size(column) == 0) | F.array_contains(column, F.col(data)))
-    return matched.filter(condition).drop("bucket", "kind", "key_value")
+    return matched.filter(condition).drop("bucket", "kind", "key_value", *FILTER_COLUMNS)
 
 
 def _requests_of(requests: DataFrame, view: str) -> DataFrame:
     return normalize_requests(requests).filter(F.col("view_name") == view)
 
 
+def _matched(selections: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
+    return match_requests(selections, selection_grain(joined), month_span(dimension))
+
+
+def _per_request(answers: DataFrame, normalized: DataFrame, ranked: bool = False) -> DataFrame:
+    """Join per-selection answers back to every request; ranked answers keep each request's first n."""
+    joined = normalized.select("request_id", "n", "selection").join(answers, "selection")
+    if ranked:
+        joined = joined.filter(F.col("rank") <= F.col("n"))
+    return joined.drop("selection", "n")
+
+
 def _top_handles(matched: DataFrame) -> DataFrame:
-    per_handle = matched.groupBy("request_id", "n", "handle_norm").agg(
-        F.sum("usd").cast("double").alias("usd_amount")
-    )
-    ranked = top_n_per_group(per_handle, ["request_id"], [F.col("usd_amount").desc(), F.col("handle_norm")], F.col("n"))
-    return _share_within(ranked, "usd_amount", ["request_id"])
+    per_handle = matched.groupBy("selection", "handle_norm").agg(F.sum("usd").cast("double").alias("usd_amount"))
+    ranked = top_n_per_group(per_handle, ["selection"], [F.col("usd_amount").desc(), F.col("handle_norm")], MAX_N)
+    return _share_within(ranked, "usd_amount", ["selection"])
 
 
 def saved_view_top_handles(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every 'top_handles' request: its top n lower-cased handles by USD under its own filters."""
-    matched = match_requests(_requests_of(requests, "top_handles"), selection_grain(joined), month_span(dimension))
-    return _top_handles(matched).select("request_id", "rank", "handle_norm", "usd_amount", "share_pct")
+    normalized, selections = with_selection_ids(_requests_of(requests, "top_handles"))
+    answers = _top_handles(_matched(selections, joined, dimension))
+    return _per_request(answers, normalized, ranked=True).select(
+        "request_id", "rank", "handle_norm", "usd_amount", "share_pct"
+    )
 
 
-def _period_top(matched: DataFrame, period: str) -> DataFrame:
-    per_handle = matched.groupBy("request_id", "n", "period_label", period, "handle_norm").agg(
+def _period_top(matched: DataFrame, normalized: DataFrame, period: str) -> DataFrame:
+    """Per request: the top n handles of its chosen period (its label, else the latest with rows)."""
+    per_handle = matched.groupBy("selection", period, "handle_norm").agg(
         F.sum("usd").cast("double").alias("usd_amount")
     )
-    latest = per_handle.groupBy("request_id").agg(F.max(period).alias("__latest"))
-    chosen = per_handle.join(latest, "request_id").filter(
-        F.col(period) == F.coalesce(F.col("period_label"), F.col("__latest"))
+    ranked = top_n_per_group(
+        per_handle, ["selection", period], [F.col("usd_amount").desc(), F.col("handle_norm")], MAX_N
+    )
+    shared = _share_within(ranked, "usd_amount", ["selection", period])
+    latest = per_handle.groupBy("selection").agg(F.max(period).alias("latest"))
+    chosen = (
+        normalized.select("request_id", "n", "selection", "period_label")
+        .join(latest, "selection")
+        .select("request_id", "n", "selection", F.coalesce("period_label", "latest").alias(period))
     )
-    ranked = top_n_per_group(chosen, ["request_id"], [F.col("usd_amount").desc(), F.col("handle_norm")], F.col("n"))
-    return _share_within(ranked, "usd_amount", ["request_id"]).select(
-        "request_id", period, "rank", "handle_norm", "usd_amount", "share_pct"
+    return (
+        chosen.join(shared, ["selection", period])
+        .filter(F.col("rank") <= F.col("n"))
+        .select("request_id", period, "rank", "handle_norm", "usd_amount", "share_pct")
     )
 
 
 def saved_view_month_top(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every 'monthly_income' request: top n handles of its chosen (or latest) month."""
-    matched = match_requests(_requests_of(requests, "monthly_income"), selection_grain(joined), month_span(dimension))
-    return _period_top(matched, "month")
+    normalized, selections = with_selection_ids(_requests_of(requests, "monthly_income"))
+    return _period_top(_matched(selections, joined, dimension), normalized, "month")
 
 
 def saved_view_year_top(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every 'yearly_income' request: top n handles of its chosen (or latest) year."""
-    matched = match_requests(_requests_of(requests, "yearly_income"), selection_grain(joined), month_span(dimension))
-    return _period_top(matched, "year")
+    normalized, selections = with_selection_ids(_requests_of(requests, "yearly_income"))
+    return _period_top(_matched(selections, joined, dimension), normalized, "year")
+
+
+def _contest_totals(rows: DataFrame) -> DataFrame:
+    """Per contest with rows: start, cells (distinct exact handles) and USD; about one row per contest."""
+    return _with_bucket(
+        rows.groupBy("contest", "contest_start").agg(
+            F.countDistinct("handle").alias("cells"), F.sum("usd").alias("usd")
+        )
+    )
+
+
+def _handle_starts(rows: DataFrame) -> DataFrame:
+    """Distinct (handle_norm, contest start) points with the handle's previous start and both months.
+
+    A handle is active in a range [lo, hi] exactly once through its first
+    start inside the range, i.e. the one point with lo <= start <= hi and
+    previous start < lo.  The per-handle window sorts distinct starts, which
+    are bounded by the number of contests even for the busiest handle.
+    """
+    points = rows.select("handle_norm", "contest_start").distinct()
+    previous = F.lag("contest_start").over(Window.partitionBy("handle_norm").orderBy("contest_start"))
+    return points.withColumn("prev_start", previous).withColumns(
+        {
+            "start_month": F.trunc("contest_start", "month"),
+            "prev_month": F.coalesce(F.trunc("prev_start", "month"), F.lit(NO_START).cast("date")),
+        }
+    )
+
+
+def _open_selection_kpis(selections: DataFrame, rows: DataFrame, span: DataFrame) -> DataFrame:
+    """KPIs of selections without any list filter, without pairing them with every row.
+
+    Cells, contests and USD add up over contests, so they come from one row
+    per contest matched by month buckets.  Distinct participants in [lo, hi]
+    are counted as points (start, previous start) with lo <= start <= hi and
+    previous < lo, which is A - B with A = #(start <= hi, previous < lo) and
+    B = #(start < lo).  Whole months are read from a (start month, previous
+    month) histogram of at most months² rows; only the boundary months (the
+    month of hi for A, the month of lo for the previous start in A and for B)
+    are matched point by point.  An open range counts every handle once.
+    """
+    contests = match_requests(selections, _contest_totals(rows), span, lists=()).groupBy("selection").agg(
+        F.sum("cells").alias("cells"), F.count(F.lit(1)).alias("contests"), F.sum("usd").alias("usd")
+    )
+    points = _handle_starts(rows)
+    histogram = points.groupBy("start_month", "prev_month").agg(F.count(F.lit(1)).alias("points"))
+    ranged = selections.filter(F.col("range_start").isNotNull()).select(
+        "selection",
+        F.col("range_start").alias("lo"),
+        F.col("range_end").alias("hi"),
+        F.trunc("range_start", "month").alias("lo_month"),
+        F.trunc("range_end", "month").alias("hi_month"),
+    )
+    months = ranged.crossJoin(F.broadcast(span)).select(
+        "*",
+        F.explode(
+            F.when(
+                F.col("data_first") <= F.col("data_last"),
+                F.sequence("data_first", "data_last", F.expr("INTERVAL 1 MONTH")),
+            ).otherwise(F.array().cast("array<date>"))
+        ).alias("start_month"),
+    )
+    a_whole = (
+        months.filter(F.col("start_month") < F.col("hi_month"))
+        .join(histogram, "start_month")
+        .filter(F.col("prev_month") < F.col("lo_month"))
+        .select("selection", F.col("points").alias("count"))
+    )
+    b_whole = (
+        months.filter(F.col("start_month") < F.col("lo_month"))
+        .join(histogram, "start_month")
+        .select("selection", (-F.col("points")).alias("count"))
+    )
+    before_lo = F.col("prev_start").isNull() | (F.col("prev_start") < F.col("lo"))
+    a_last_month = (
+        ranged.join(points, F.col("start_month") == F.col("hi_month"))
+        .filter((F.col("contest_start") <= F.col("hi")) & before_lo)
+        .select("selection", F.lit(1).cast("bigint").alias("count"))
+    )
+    a_previous_in_lo = (
+        ranged.join(points, F.col("prev_month") == F.col("lo_month"))
+        .filter((F.col("start_month") < F.col("hi_month")) & (F.col("prev_start") < F.col("lo")))
+        .select("selection", F.lit(1).cast("bigint").alias("count"))
+    )
+    b_first_month = (
+        ranged.join(points, F.col("start_month") == F.col("lo_month"))
+        .filter(F.col("contest_start") < F.col("lo"))
+        .select("selection", F.lit(-1).cast("bigint").alias("count"))
+    )
+    signed = a_whole.unionByName(b_whole).unionByName(a_last_month).unionByName(a_previous_in_lo).unionByName(
+        b_first_month
+    )
+    in_range = (
+        signed.groupBy("selection")
+        .agg(F.sum("count").alias("unique_handles"))
+        .join(ranged.select("selection", "lo", "hi"), "selection")
+        .select("selection", F.when(F.col("hi") >= F.col("lo"), F.col("unique_handles")).otherwise(0).alias("unique_handles"))
+    )
+    everyone = points.filter(F.col("prev_start").isNull()).agg(F.count(F.lit(1)).alias("unique_handles"))
+    unranged = selections.filter(F.col("range_start").isNull()).select("selection").crossJoin(F.broadcast(everyone))
+    handles = in_range.unionByName(unranged)
+    return contests.join(handles, "selection", "full_outer").select(
+        "selection", "cells", "unique_handles", "contests", F.col("usd").cast("double").alias("total_usd")
+    )
 
 
 def saved_view_kpis(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Cells, participants, contests and USD for every request; zeros when nothing matches."""
-    normalized = normalize_requests(requests)
-    matched = match_requests(normalized, selection_grain(joined), month_span(dimension))
-    cells = matched.groupBy("request_id", "contest", "handle", "handle_norm").agg(F.sum("usd").alias("usd"))
-    per_request = cells.groupBy("request_id").agg(
+    """Cells, participants, contests and USD for every request; zeros when nothing matches.
+
+    Selections with a list filter are matched row by row (the list makes the
+    match selective); selections with only a date range, or none, take the
+    additive and histogram path of :func:`_open_selection_kpis`.
+    """
+    normalized, selections = with_selection_ids(normalize_requests(requests))
+    rows = complete_contest_fields(joined)
+    span = month_span(dimension)
+    no_lists = (F.size("sponsors") == 0) & (F.size("handles") == 0) & (F.size("coins") == 0)
+    matched = match_requests(selections.filter(~no_lists), selection_grain(joined), span)
+    cells = matched.groupBy("selection", "contest", "handle", "handle_norm").agg(F.sum("usd").alias("usd"))
+    listed = cells.groupBy("selection").agg(
         F.count(F.lit(1)).alias("cells"),
         F.countDistinct("handle_norm").alias("unique_handles"),
         F.countDistinct("contest").alias("contests"),
         F.sum("usd").cast("double").alias("total_usd"),
     )
+    per_selection = listed.unionByName(_open_selection_kpis(selections.filter(no_lists), rows, span))
     zero = F.lit(0).cast("bigint")
-    return normalized.select("request_id").join(per_request, "request_id", "left").select(
+    return normalized.select("request_id", "selection").join(per_selection, "selection", "left").select(
         "request_id",
-        F.coalesce("cells", zero).alias("cells"),
-        F.coalesce("unique_handles", zero).alias("unique_handles"),
-        F.coalesce("contests", zero).alias("contests"),
+        F.coalesce("cells", zero).cast("bigint").alias("cells"),
+        F.coalesce("unique_handles", zero).cast("bigint").alias("unique_handles"),
+        F.coalesce("contests", zero).cast("bigint").alias("contests"),
         F.coalesce("total_usd", F.lit(0.0)).alias("total_usd"),
     )
 
@@ -225,37 +390,41 @@ def saved_view_facets(requests: DataFrame, joined: DataFrame, dimension: DataFra
 
     Each facet is matched against the coarsest grain that still carries the
     columns its filters read: sponsors need only (start, sponsor), which is
-    about one row per contest; coins of requests without a handle list need
-    only (start, sponsor, coin).  The finest grain is checkpointed once (to
-    the shared checkpoint folder) and the coarser ones are derived from it.
+    about one row per contest; coins of selections without a handle list
+    need only (start, sponsor, coin).  The finest grain is checkpointed once
+    (to the shared checkpoint folder) and the coarser ones are derived from it.
     """
-    normalized = normalize_requests(requests)
-    shared_dir(joined.sparkSession)
+    normalized, selections = with_selection_ids(normalize_requests(requests))
     fine = facet_grain(joined).checkpoint()
     span = month_span(dimension)
 
     def coarse(*columns: str) -> DataFrame:
         return fine.select("bucket", "contest_start", *columns).distinct()
 
-    sponsors = match_requests(normalized, coarse("contest_sponsor"), span, lists=()).select(
-        "request_id", F.lit("sponsor").alias("facet"), F.col("contest_sponsor").alias("value")
+    sponsors = match_requests(selections, coarse("contest_sponsor"), span, lists=()).select(
+        "selection", F.lit("sponsor").alias("facet"), F.col("contest_sponsor").alias("value")
     )
-    handles = match_requests(normalized, coarse("contest_sponsor", "handle_norm"), span, lists=("sponsors",)).select(
-        "request_id", F.lit("handle").alias("facet"), F.col("handle_norm").alias("value")
+    handles = match_requests(selections, coarse("contest_sponsor", "handle_norm"), span, lists=("sponsors",)).select(
+        "selection", F.lit("handle").alias("facet"), F.col("handle_norm").alias("value")
     )
     with_handles = F.size("handles") > 0
     coins_by_handle = match_requests(
-        normalized.filter(with_handles), fine, span, lists=("sponsors", "handles")
-    ).select("request_id", F.lit("coin").alias("facet"), F.col("coin").alias("value"))
+        selections.filter(with_handles), fine, span, lists=("sponsors", "handles")
+    ).select("selection", F.lit("coin").alias("facet"), F.col("coin").alias("value"))
     coins_open = match_requests(
-        normalized.filter(~with_handles), coarse("contest_sponsor", "coin"), span, lists=("sponsors",)
-    ).select("request_id", F.lit("coin").alias("facet"), F.col("coin").alias("value"))
-    return (
+        selections.filter(~with_handles), coarse("contest_sponsor", "coin"), span, lists=("sponsors",)
+    ).select("selection", F.lit("coin").alias("facet"), F.col("coin").alias("value"))
+    per_selection = (
         sponsors.unionByName(handles)
         .unionByName(coins_by_handle)
         .unionByName(coins_open)
         .filter(F.col("value").isNotNull() & (F.col("value") != ""))
         .distinct()
+    )
+    return (
+        normalized.select("request_id", "selection")
+        .join(per_selection, "selection")
+        .select("request_id", "facet", "value")
         .orderBy("request_id", "facet", "value")
     )
 
@@ -264,33 +433,50 @@ def answer_view_requests(requests: DataFrame, joined: DataFrame, dimension: Data
     """Every saved selection answered with its own view's rows, as JSON payloads.
 
     One row per answer row: ``request_id``, ``view_name`` and ``payload`` (the
-    view's columns as a JSON object).  All requests share one match join;
-    each view is the dashboard's own view function applied per request.
-    The matched pairs feed eleven views, so they are checkpointed once (to
-    the shared checkpoint folder) and every view reads them back.
+    view's columns as a JSON object).  All distinct selections share one
+    match join, checkpointed once (to the shared checkpoint folder); each view
+    is the dashboard's own view function applied per selection, for the
+    selections that requests of that view use, and is then joined back to
+    those requests.
     """
-    shared_dir(joined.sparkSession)
-    matched = match_requests(normalize_requests(requests), selection_grain(joined), month_span(dimension)).checkpoint()
-    keys = ["request_id", "view_name", "n"]
-    cells = explore.payout_cells_exact(matched, keys=keys + ["period_label"], with_coins=False)
+    normalized, selections = with_selection_ids(normalize_requests(requests))
+    matched = _matched(selections, joined, dimension).checkpoint()
+    cells = explore.payout_cells_exact(matched, keys=["selection"], with_coins=False)
+    keys = ["selection"]
 
     def of(view: str, df: DataFrame) -> DataFrame:
-        return df.filter(F.col("view_name") == view) if "view_name" in df.columns else df
+        used = normalized.filter(F.col("view_name") == view).select("selection")
+        return df.join(used.distinct(), "selection", "left_semi")
+
+    def back(view: str, answers: DataFrame, ranked: bool = False) -> DataFrame:
+        return _per_request(answers, normalized.filter(F.col("view_name") == view), ranked)
 
     answers = {
-        "top_handles": _top_handles(of("top_handles", matched)).select(
-            "request_id", "rank", "handle_norm", "usd_amount", "share_pct"
+        "top_handles": back("top_handles", _top_handles(of("top_handles", matched)), ranked=True),
+        "top_contests": back(
+            "top_contests", explore.top_contests(of("top_contests", cells), n=MAX_N, keys=keys), ranked=True
+        ),
+        "payout_table": back("payout_table", explore.payout_table(of("payout_table", cells), keys=keys)),
+        "monthly_income": _period_top(
+            of("monthly_income", matched), normalized.filter(F.col("view_name") == "monthly_income"), "month"
+        ),
+        "yearly_income": _period_top(
+            of("yearly_income", matched), normalized.filter(F.col("view_name") == "yearly_income"), "year"
+        ),
+        "monthly_total": back("monthly_total", trends.period_total(of("monthly_total", matched), "month", keys=keys)),
+        "yearly_total": back("yearly_total", trends.period_total(of("yearly_total", matched), "year", keys=keys)),
+        "monthly_participants": back(
+            "monthly_participants", trends.period_participants(of("monthly_participants", matched), "month", keys=keys)
+        ),
+        "yearly_participants": back(
+            "yearly_participants", trends.period_participants(of("yearly_participants", matched), "year", keys=keys)
+        ),
+        "weekly_participants": back(
+            "weekly_participants", trends.period_participants(of("weekly_participants", matched), "week", keys=keys)
+        ),
+        "participation_span": back(
+            "participation_span", participation.participation_span(of("participation_span", cells), keys=keys)
         ),
-        "top_contests": explore.top_contests(of("top_contests", cells), n=F.col("n"), keys=["request_id", "n"]).drop("n"),
-        "payout_table": explore.payout_table(of("payout_table", cells), keys=["request_id"]),
-        "monthly_income": _period_top(of("monthly_income", matched), "month"),
-        "yearly_income": _period_top(of("yearly_income", matched), "year"),
-        "monthly_total": trends.period_total(of("monthly_total", matched), "month", keys=["request_id"]),
-        "yearly_total": trends.period_total(of("yearly_total", matched), "year", keys=["request_id"]),
-        "monthly_participants": trends.period_participants(of("monthly_participants", matched), "month", keys=["request_id"]),
-        "yearly_participants": trends.period_participants(of("yearly_participants", matched), "year", keys=["request_id"]),
-        "weekly_participants": trends.period_participants(of("weekly_participants", matched), "week", keys=["request_id"]),
-        "participation_span": participation.participation_span(of("participation_span", cells), keys=["request_id"]),
     }
     outputs = [
         df.select(
