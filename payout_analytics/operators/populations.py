@@ -285,6 +285,23 @@ class Populations:
     def explore(self) -> DataFrame:
         return explore_population(self.dated, self.date_range)
 
+    def explore_with(
+        self,
+        start=None,
+        end=None,
+        sponsors=None,
+        handles=None,
+        coins=None,
+        whole_end_day: bool = False,
+    ) -> DataFrame:
+        """EXPLORE under explicit dashboard filters instead of the defaults.
+
+        ``start``/``end`` (dates) apply only when both are given; the lists
+        are exact membership filters, an empty list filtering nothing.
+        """
+        rows = filter_date_range(self.dated, start, end, whole_end_day)
+        return complete_contest_fields(filter_members(rows, sponsors, handles, coins))
+
 
 # Expected results stated in DuckDB SQL over the raw export tables ------------
 

@@ -43,10 +43,12 @@ def spread(df: DataFrame) -> DataFrame:
     partitions first.  A large input has many splits and is left as it is,
     with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def finding_rows(spark: SparkSession, folder: str) -> DataFrame:
