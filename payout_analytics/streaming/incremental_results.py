@@ -3,11 +3,17 @@
 A streaming aggregation over ELIGIBLE findings holds the exact totals of
 every (contest, handle) pair in its state store and, in ``update`` mode,
 emits each batch's touched pairs with their full current totals.  Each batch
-is upserted into the stored table: a new version is written as the previous
-version without the touched pairs plus their recomputed rows, then committed.
-Versions are numbered by batch id, so a batch replayed after a failure finds
-its version already committed and is skipped; an uncommitted version folder
-is simply rewritten.
+is upserted into the stored table, which is partitioned by the contest's
+start month: only the months the batch touches are read and rewritten (the
+old rows of those months without the touched pairs, plus the recomputed
+rows), through a staging folder and a dynamic partition overwrite.  Findings
+arrive roughly in contest order, so a batch touches few months and the cost
+of a batch follows the batch, not the table.
+
+Every upserted row carries full current totals, so applying a batch twice
+gives the same table: a batch replayed after a failure (even one that had
+already rewritten some months) leaves no double counts.  Readers running
+during an upsert may see some months already replaced.
 """
 
 from __future__ import annotations
@@ -20,7 +26,6 @@ from payout_analytics.functions import severity_flags
 from payout_analytics.operators.cleaning import clean_findings
 from payout_analytics.operators.populations import DEFAULT_MIN_YEAR, eligible_findings
 from payout_analytics.operators.rollups import CONTEST_RESULTS_COLUMNS, CONTEST_RESULTS_SQL, attach_contest_meta
-from payout_analytics.sources import snapshot
 from payout_analytics.streaming.common import use_rocksdb_state
 
 TABLE = "contest_results"
@@ -40,19 +45,26 @@ def results_state(raw_findings: DataFrame, dimension: DataFrame, min_year: int =
     )
 
 
-def version_of(batch_id: int) -> str:
-    return f"{batch_id:020d}"
+PARTITION = "start_month"
+
+
+def table_dir(store_dir: str) -> str:
+    return f"{store_dir}/{TABLE}"
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
 
 
 def upsert_writer(store_dir: str, dimension: DataFrame):
-    """A ``foreachBatch`` function upserting touched pairs into the stored results table."""
+    """A ``foreachBatch`` function upserting touched pairs into the month-partitioned results table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = version_of(batch_id)
-        current = snapshot.latest_version(spark, store_dir)
-        if current is not None and current >= version:
-            return
         fresh = attach_contest_meta(
             batch.select(
                 "contest",
@@ -64,15 +76,22 @@ def upsert_writer(store_dir: str, dimension: DataFrame):
                 F.col("gas").cast("bigint").alias("gas_all"),
             ),
             dimension,
-        ).select(*CONTEST_RESULTS_COLUMNS)
-        if current is None:
-            table = fresh
+        ).select(*CONTEST_RESULTS_COLUMNS, F.date_format("start_date", "yyyy-MM").alias(PARTITION))
+        staging = f"{store_dir}/staging/batch_id={batch_id}"
+        fresh.write.mode("overwrite").parquet(staging)
+        fresh = spark.read.parquet(staging)
+        table = table_dir(store_dir)
+        if _table_exists(spark, table):
+            # The touched months: at most one value per calendar month, so a small list.
+            months = [r[0] for r in fresh.select(PARTITION).distinct().collect()]
+            previous = spark.read.parquet(table).filter(F.col(PARTITION).isin(months))
+            rows = previous.join(fresh.select(*KEYS), KEYS, "left_anti").unionByName(fresh)
+            rewritten = f"{store_dir}/staging/batch_id={batch_id}-months"
+            rows.write.mode("overwrite").partitionBy(PARTITION).parquet(rewritten)
+            rows = spark.read.parquet(rewritten)
         else:
-            previous = spark.read.parquet(snapshot.table_dir(store_dir, current, TABLE))
-            touched = batch.select(*KEYS)
-            table = previous.join(touched, KEYS, "left_anti").unionByName(fresh)
-        table.write.mode("overwrite").parquet(snapshot.table_dir(store_dir, version, TABLE))
-        snapshot.commit(spark, store_dir, version, [TABLE])
+            rows = fresh
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table)
 
     return upsert
 
@@ -98,11 +117,8 @@ def start_incremental_results(
 
 
 def read_incremental_results(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored per-contest results after the last committed batch."""
-    version = snapshot.latest_version(spark, store_dir)
-    if version is None:
-        raise FileNotFoundError(f"no committed results under {store_dir}")
-    return spark.read.parquet(snapshot.table_dir(store_dir, version, TABLE)).select(*CONTEST_RESULTS_COLUMNS)
+    """The stored per-contest results after the last applied batch."""
+    return spark.read.parquet(table_dir(store_dir)).select(*CONTEST_RESULTS_COLUMNS)
 
 
 # Expected result (after every row has arrived) in DuckDB SQL -----------------

@@ -106,7 +106,9 @@ def test_incremental_results_upsert(spark, parts, small_dir):
     arrive(source, parts[:2])
     stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=1)
     incremental_results.start_incremental_results(stream, dimension, f"{work}/s", f"{work}/c").awaitTermination()
-    before = incremental_results.read_incremental_results(spark, f"{work}/s")
+    stored = incremental_results.read_incremental_results(spark, f"{work}/s")
+    # The stored table changes in place; keep this state for the comparison below.
+    before = spark.createDataFrame(stored.collect(), stored.schema)
     first = Populations(all_rows(spark, parts[:2]), contests)
     assert same_rows(before, rollups.contest_results(first.eligible, first.dimension))
 
