@@ -7,6 +7,11 @@ replacing that batch's folder if the batch is replayed after a failure, so
 replays never double count.  The checkpoint (offsets, commits and state)
 makes the query resume where it stopped.  Readers take, for every key, the
 row of its latest batch.
+
+The log grows with every batch; :func:`compact_update_log` folds it into a
+base (one row per key as of a batch id) so that readers combine the latest
+base with only the batches written after it.  Compaction writes a new base
+folder and removes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from payout_analytics.sources.tables import FINDING_ROWS_SCHEMA
 
@@ -63,8 +69,49 @@ def start_update_log(
     return writer.start()
 
 
-def latest_per_key(spark: SparkSession, store_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """For every key, the values written by its latest batch."""
+def _latest_base(spark: SparkSession, store_dir: str) -> int | None:
+    try:
+        bases = spark.read.parquet(f"{store_dir}/base")
+    except AnalysisException:
+        return None
+    return bases.agg(F.max("upto")).collect()[0][0]
+
+
+def _log_since_base(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The latest base (as batch ``upto``) and every update batch written after it."""
     updates = spark.read.parquet(f"{store_dir}/updates")
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    upto = _latest_base(spark, store_dir)
+    if upto is None:
+        return updates
+    base = (
+        spark.read.parquet(f"{store_dir}/base")
+        .filter(F.col("upto") == upto)
+        .withColumnRenamed("upto", "batch_id")
+    )
+    return base.unionByName(updates.filter(F.col("batch_id") > upto))
+
+
+def latest_per_key(spark: SparkSession, store_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    """For every key, the values written by its latest batch (or carried in the latest base)."""
+    log = _log_since_base(spark, store_dir)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
     return latest.select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
+
+
+def compact_update_log(spark: SparkSession, store_dir: str, keys: list[str], values: list[str]) -> int | None:
+    """Fold the update log into a new base holding one row per key; returns its batch id.
+
+    Safe to run beside the stream: the base covers batches up to the
+    greatest batch id present when it starts, and readers keep reading later
+    batches from the log.
+    """
+    updates = spark.read.parquet(f"{store_dir}/updates")
+    upto = updates.agg(F.max("batch_id")).collect()[0][0]
+    if upto is None:
+        return None
+    log = _log_since_base(spark, store_dir).filter(F.col("batch_id") <= upto)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    latest.select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values]).write.mode("overwrite").parquet(
+        f"{store_dir}/base/upto={upto}"
+    )
+    return upto

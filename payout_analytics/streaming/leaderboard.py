@@ -10,7 +10,7 @@ from payout_analytics.functions import normalize_handle, round_cents
 from payout_analytics.operators import sql_fragments as _sql
 from payout_analytics.operators.cleaning import clean_findings
 from payout_analytics.operators.populations import usd_or_zero
-from payout_analytics.streaming.common import latest_per_key, start_update_log, use_rocksdb_state
+from payout_analytics.streaming.common import compact_update_log, latest_per_key, start_update_log, use_rocksdb_state
 
 KEYS = ["handle", "contest"]
 
@@ -36,6 +36,11 @@ def start_streaming_leaderboard(
     return start_update_log(leaderboard_state(raw_stream), store_dir, checkpoint_dir, available_now)
 
 
+def compact_streaming_leaderboard(spark: SparkSession, store_dir: str) -> int | None:
+    """Fold the leaderboard's update log into a base; returns the batch id it covers."""
+    return compact_update_log(spark, store_dir, KEYS, ["usd", "rows"])
+
+
 def read_streaming_leaderboard(spark: SparkSession, store_dir: str) -> DataFrame:
     """Current leaderboard: per handle, rounded payout, findings and distinct contests (no limit)."""
     state = latest_per_key(spark, store_dir, KEYS, ["usd", "rows"])

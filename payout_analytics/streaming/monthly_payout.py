@@ -10,7 +10,7 @@ from payout_analytics.functions import round_cents
 from payout_analytics.operators.cleaning import clean_findings
 from payout_analytics.operators.populations import dated_findings, enriched_findings
 from payout_analytics.operators.report import MONTHLY_TREND_SQL
-from payout_analytics.streaming.common import latest_per_key, start_update_log, use_rocksdb_state
+from payout_analytics.streaming.common import compact_update_log, latest_per_key, start_update_log, use_rocksdb_state
 
 KEYS = ["month", "handle_norm"]
 
@@ -29,6 +29,11 @@ def start_streaming_monthly_payout(
     return start_update_log(monthly_state(raw_stream, dimension), store_dir, checkpoint_dir, available_now)
 
 
+def compact_streaming_monthly_payout(spark: SparkSession, store_dir: str) -> int | None:
+    """Fold the monthly payout's update log into a base; returns the batch id it covers."""
+    return compact_update_log(spark, store_dir, KEYS, ["usd", "rows"])
+
+
 def read_streaming_monthly_payout(spark: SparkSession, store_dir: str) -> DataFrame:
     """Current monthly trend: payout rounded to cents, findings and distinct participants per month."""
     state = latest_per_key(spark, store_dir, KEYS, ["usd", "rows"])

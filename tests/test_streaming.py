@@ -60,6 +60,9 @@ def test_leaderboard_survives_restart_and_counts_repeats(spark, parts):
     partial = leaderboard.read_streaming_leaderboard(spark, store)
     assert same_rows(partial, report.handle_leaderboard(clean_findings(all_rows(spark, parts[:2]))))
 
+    assert leaderboard.compact_streaming_leaderboard(spark, store) == 1
+    assert same_rows(leaderboard.read_streaming_leaderboard(spark, store), partial)
+
     arrive(source, parts[2:])
     stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=1)
     leaderboard.start_streaming_leaderboard(stream, store, checkpoint).awaitTermination()
@@ -68,6 +71,8 @@ def test_leaderboard_survives_restart_and_counts_repeats(spark, parts):
     assert same_rows(result, expected)
     batches = spark.read.parquet(f"{store}/updates").select("batch_id").distinct().count()
     assert batches == 4
+    assert leaderboard.compact_streaming_leaderboard(spark, store) == 3
+    assert same_rows(leaderboard.read_streaming_leaderboard(spark, store), expected)
 
 
 def test_replayed_batch_is_not_counted_twice(spark, parts):
