@@ -202,16 +202,150 @@ def _per_request(answers: DataFrame, normalized: DataFrame, ranked: bool = False
     return joined.drop("selection", "n")
 
 
-def _top_handles(matched: DataFrame) -> DataFrame:
-    per_handle = matched.groupBy("selection", "handle_norm").agg(F.sum("usd").cast("double").alias("usd_amount"))
-    ranked = top_n_per_group(per_handle, ["selection"], [F.col("usd_amount").desc(), F.col("handle_norm")], MAX_N)
+def _top_handles(per_handle: DataFrame) -> DataFrame:
+    """Top 100 handles of every selection from (selection, handle_norm, usd) totals, with shares."""
+    ranked = top_n_per_group(
+        per_handle.select("selection", "handle_norm", F.col("usd").cast("double").alias("usd_amount")),
+        ["selection"],
+        [F.col("usd_amount").desc(), F.col("handle_norm")],
+        MAX_N,
+    )
     return _share_within(ranked, "usd_amount", ["selection"])
 
 
+def _handle_totals_by_match(matched: DataFrame) -> DataFrame:
+    return matched.groupBy("selection", "handle_norm").agg(F.sum("usd").alias("usd"))
+
+
+def _handle_prefix(per_contest: DataFrame, span: DataFrame) -> DataFrame:
+    """Running USD and row totals per handle through every month from its first month to the data's last.
+
+    One row per (handle, month) of the handle's active life; the running
+    sums are windows partitioned by handle (at most one row per month).
+    """
+    monthly = per_contest.groupBy("handle_norm", "month_start").agg(
+        F.sum("usd").alias("usd"), F.sum("rows").alias("rows")
+    )
+    first = monthly.groupBy("handle_norm").agg(F.min("month_start").alias("first_month"))
+    dense = first.crossJoin(F.broadcast(span)).select(
+        "handle_norm",
+        F.explode(F.sequence("first_month", "data_last", F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
+    )
+    running = Window.partitionBy("handle_norm").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    filled = dense.join(monthly, ["handle_norm", "month_start"], "left")
+    return filled.select(
+        "handle_norm",
+        "month_start",
+        F.sum(F.coalesce("usd", F.lit(0))).over(running).alias("usd_to"),
+        F.sum(F.coalesce("rows", F.lit(0))).over(running).alias("rows_to"),
+    )
+
+
+def _open_selection_handle_totals(selections: DataFrame, per_contest: DataFrame, span: DataFrame) -> DataFrame:
+    """Per (selection, handle_norm) USD of selections without list filters, from running totals.
+
+    The whole months inside a selection's range are the difference of two
+    running totals per handle; only the boundary months (the month of the
+    range end, and the month of the range start unless the range starts on
+    its first day) are read contest by contest.  Each selection touches
+    about two rows per handle instead of every row in its range.
+    ``per_contest`` holds (handle_norm, contest_start, month_start, usd, rows).
+    """
+    prefix = _handle_prefix(per_contest, span)
+    lo_month = F.trunc("range_start", "month")
+    hi_month = F.trunc("range_end", "month")
+    lo_is_month_start = F.col("range_start") == lo_month.cast("timestamp_ntz")
+    bounds = selections.crossJoin(F.broadcast(span)).select(
+        "selection",
+        "range_start",
+        "range_end",
+        F.when(F.col("range_start").isNull(), F.col("data_first"))
+        .otherwise(
+            F.greatest(F.when(lo_is_month_start, lo_month).otherwise(F.add_months(lo_month, 1)), F.col("data_first"))
+        )
+        .alias("first_whole"),
+        F.when(F.col("range_start").isNull(), F.col("data_last"))
+        .otherwise(F.least(F.add_months(hi_month, -1), F.col("data_last")))
+        .alias("last_whole"),
+        F.when(
+            F.col("range_start").isNotNull(),
+            F.array_distinct(F.when(lo_is_month_start, F.array(hi_month)).otherwise(F.array(lo_month, hi_month))),
+        )
+        .otherwise(F.array().cast("array<date>"))
+        .alias("edge_months"),
+    )
+    whole = bounds.filter(F.col("first_whole") <= F.col("last_whole"))
+    upper = whole.join(prefix, F.col("month_start") == F.col("last_whole")).select(
+        "selection",
+        "handle_norm",
+        F.add_months("first_whole", -1).alias("before_month"),
+        F.col("usd_to").alias("usd_hi"),
+        F.col("rows_to").alias("rows_hi"),
+    )
+    lower = prefix.select(
+        "handle_norm",
+        F.col("month_start").alias("before_month"),
+        F.col("usd_to").alias("usd_lo"),
+        F.col("rows_to").alias("rows_lo"),
+    )
+    interior = upper.join(lower, ["handle_norm", "before_month"], "left").select(
+        "selection",
+        "handle_norm",
+        (F.col("usd_hi") - F.coalesce("usd_lo", F.lit(0))).alias("usd"),
+        (F.col("rows_hi") - F.coalesce("rows_lo", F.lit(0))).alias("rows"),
+    )
+    edges = (
+        bounds.select("selection", "range_start", "range_end", F.explode("edge_months").alias("month_start"))
+        .join(per_contest, "month_start")
+        .filter(F.col("contest_start").between(F.col("range_start"), F.col("range_end")))
+        .select("selection", "handle_norm", "usd", "rows")
+    )
+    totals = interior.unionByName(edges).groupBy("selection", "handle_norm").agg(
+        F.sum("usd").alias("usd"), F.sum("rows").alias("rows")
+    )
+    return totals.filter(F.col("rows") > 0).select("selection", "handle_norm", "usd")
+
+
+# Below this many open selections, matching rows directly costs less than
+# building running totals for every handle.
+RUNNING_TOTALS_MIN_SELECTIONS = 64
+
+
+def _handle_totals(selections: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per (selection, handle_norm) USD of every selection.
+
+    Selections with list filters are matched row by row (their lists make
+    the match selective).  Selections without lists each select a whole
+    range of months; when there are many of them they are answered from
+    running per-handle totals, built from a (handle, contest start) table
+    that is checkpointed once, so every selection costs about two rows per
+    handle rather than every row in its range.
+    """
+    span = month_span(dimension)
+    no_lists = (F.size("sponsors") == 0) & (F.size("handles") == 0) & (F.size("coins") == 0)
+    open_selections = selections.filter(no_lists)
+    if open_selections.count() < RUNNING_TOTALS_MIN_SELECTIONS:
+        return _handle_totals_by_match(match_requests(selections, selection_grain(joined), span))
+    listed = _handle_totals_by_match(match_requests(selections.filter(~no_lists), selection_grain(joined), span))
+    per_contest = (
+        complete_contest_fields(joined)
+        .groupBy("handle_norm", "contest_start")
+        .agg(F.sum("usd").alias("usd"), F.count(F.lit(1)).alias("rows"))
+        .withColumn("month_start", F.trunc("contest_start", "month"))
+        .checkpoint()
+    )
+    return listed.unionByName(_open_selection_handle_totals(open_selections, per_contest, span))
+
+
 def saved_view_top_handles(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Every 'top_handles' request: its top n lower-cased handles by USD under its own filters."""
+    """Every 'top_handles' request: its top n lower-cased handles by USD under its own filters.
+
+    Selections without list filters are answered from running per-handle
+    totals (see :func:`_open_selection_handle_totals`); the others by row
+    matching.
+    """
     normalized, selections = with_selection_ids(_requests_of(requests, "top_handles"))
-    answers = _top_handles(_matched(selections, joined, dimension))
+    answers = _top_handles(_handle_totals(selections, joined, dimension))
     return _per_request(answers, normalized, ranked=True).select(
         "request_id", "rank", "handle_norm", "usd_amount", "share_pct"
     )
@@ -452,7 +586,9 @@ def answer_view_requests(requests: DataFrame, joined: DataFrame, dimension: Data
         return _per_request(answers, normalized.filter(F.col("view_name") == view), ranked)
 
     answers = {
-        "top_handles": back("top_handles", _top_handles(of("top_handles", matched)), ranked=True),
+        "top_handles": back(
+            "top_handles", _top_handles(_handle_totals_by_match(of("top_handles", matched))), ranked=True
+        ),
         "top_contests": back(
             "top_contests", explore.top_contests(of("top_contests", cells), n=MAX_N, keys=keys), ranked=True
         ),
