@@ -50,6 +50,9 @@ NO_START = "0001-01-01"
 # Filter lists in order of selectivity: (request column, key kind, data column).
 LIST_FILTERS = [("handles", "h", "handle_norm"), ("sponsors", "s", "contest_sponsor"), ("coins", "c", "coin")]
 FILTER_COLUMNS = ["range_start", "range_end", "sponsors", "handles", "coins"]
+# Below this many selections without list filters, matching rows directly
+# costs less than building running totals and histograms over all handles.
+RUNNING_TOTALS_MIN_SELECTIONS = 64
 SELECTION_COLUMNS = ["selection", *FILTER_COLUMNS]
 
 
@@ -306,11 +309,6 @@ def _open_selection_handle_totals(selections: DataFrame, per_contest: DataFrame,
     return totals.filter(F.col("rows") > 0).select("selection", "handle_norm", "usd")
 
 
-# Below this many open selections, matching rows directly costs less than
-# building running totals for every handle.
-RUNNING_TOTALS_MIN_SELECTIONS = 64
-
-
 def _handle_totals(selections: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per (selection, handle_norm) USD of every selection.
 
@@ -493,13 +491,17 @@ def saved_view_kpis(requests: DataFrame, joined: DataFrame, dimension: DataFrame
     """Cells, participants, contests and USD for every request; zeros when nothing matches.
 
     Selections with a list filter are matched row by row (the list makes the
-    match selective); selections with only a date range, or none, take the
-    additive and histogram path of :func:`_open_selection_kpis`.
+    match selective); when there are many selections with only a date range,
+    or none, they take the additive and histogram path of
+    :func:`_open_selection_kpis`.
     """
     normalized, selections = with_selection_ids(normalize_requests(requests))
     rows = complete_contest_fields(joined)
     span = month_span(dimension)
     no_lists = (F.size("sponsors") == 0) & (F.size("handles") == 0) & (F.size("coins") == 0)
+    open_selections = selections.filter(no_lists)
+    if open_selections.count() < RUNNING_TOTALS_MIN_SELECTIONS:
+        no_lists = F.lit(False)
     matched = match_requests(selections.filter(~no_lists), selection_grain(joined), span)
     cells = matched.groupBy("selection", "contest", "handle", "handle_norm").agg(F.sum("usd").alias("usd"))
     listed = cells.groupBy("selection").agg(

@@ -59,10 +59,11 @@ def folder(request):
     return path
 
 
+@pytest.mark.parametrize("name", ["saved_view_top_handles", "saved_view_kpis"])
 @pytest.mark.parametrize("threshold", [0, 10**9], ids=["running_totals", "row_matching"])
-def test_top_handles_strategies(spark, folder, threshold, monkeypatch):
+def test_strategies(spark, folder, name, threshold, monkeypatch):
     monkeypatch.setattr(saved_views, "RUNNING_TOTALS_MIN_SELECTIONS", threshold)
-    assert_same(jobs.saved_view_top_handles(spark, folder), saved_views.SAVED_VIEW_TOP_HANDLES_SQL, folder)
+    assert_same(getattr(jobs, name)(spark, folder), getattr(saved_views, name.upper() + "_SQL"), folder)
 
 
 @pytest.mark.parametrize("name", ["saved_view_kpis", "saved_view_month_top", "saved_view_year_top", "saved_view_facets"])
