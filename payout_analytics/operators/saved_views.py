@@ -529,6 +529,8 @@ def saved_view_facets(requests: DataFrame, joined: DataFrame, dimension: DataFra
     about one row per contest; coins of selections without a handle list
     need only (start, sponsor, coin).  The finest grain is checkpointed once
     (to the shared checkpoint folder) and the coarser ones are derived from it.
+    Handles of many ranged selections without a sponsor list come from
+    running per-handle row counts instead of row matching.
     """
     normalized, selections = with_selection_ids(normalize_requests(requests))
     fine = facet_grain(joined).checkpoint()
@@ -540,7 +542,25 @@ def saved_view_facets(requests: DataFrame, joined: DataFrame, dimension: DataFra
     sponsors = match_requests(selections, coarse("contest_sponsor"), span, lists=()).select(
         "selection", F.lit("sponsor").alias("facet"), F.col("contest_sponsor").alias("value")
     )
-    handles = match_requests(selections, coarse("contest_sponsor", "handle_norm"), span, lists=("sponsors",)).select(
+    # The handle facet reads only the range and the sponsor list.  Many
+    # selections with a range and no sponsor list are answered from running
+    # per-handle row counts (a handle is offered when it has rows in range).
+    by_range = (F.size("sponsors") == 0) & F.col("range_start").isNotNull()
+    if selections.filter(by_range).count() < RUNNING_TOTALS_MIN_SELECTIONS:
+        by_range = F.lit(False)
+    handles_matched = match_requests(
+        selections.filter(~by_range), coarse("contest_sponsor", "handle_norm"), span, lists=("sponsors",)
+    ).select("selection", "handle_norm")
+    per_contest = (
+        fine.filter(F.col("contest_start").isNotNull())
+        .groupBy("handle_norm", "contest_start")
+        .agg(F.lit(0).cast("decimal(18,6)").alias("usd"), F.count(F.lit(1)).alias("rows"))
+        .withColumn("month_start", F.trunc("contest_start", "month"))
+    )
+    handles_ranged = _open_selection_handle_totals(selections.filter(by_range), per_contest, span).select(
+        "selection", "handle_norm"
+    )
+    handles = handles_matched.unionByName(handles_ranged).select(
         "selection", F.lit("handle").alias("facet"), F.col("handle_norm").alias("value")
     )
     with_handles = F.size("handles") > 0

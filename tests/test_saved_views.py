@@ -59,7 +59,7 @@ def folder(request):
     return path
 
 
-@pytest.mark.parametrize("name", ["saved_view_top_handles", "saved_view_kpis"])
+@pytest.mark.parametrize("name", ["saved_view_top_handles", "saved_view_kpis", "saved_view_facets"])
 @pytest.mark.parametrize("threshold", [0, 10**9], ids=["running_totals", "row_matching"])
 def test_strategies(spark, folder, name, threshold, monkeypatch):
     monkeypatch.setattr(saved_views, "RUNNING_TOTALS_MIN_SELECTIONS", threshold)
