@@ -12,11 +12,7 @@ batches.
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,47 +27,54 @@ BYTE_ORDER_MARK = "\ufeff"
 HEADER_NAMES = {"findings_repo": "findingsRepo", "award_coin": "awardCoin", "award_usd": "awardUSD"}
 
 
-def split_records(text: str) -> Iterator[list[str]]:
-    """Records of one CSV text: a leading byte-order mark dropped, empty lines skipped."""
-    if text.startswith(BYTE_ORDER_MARK):
-        text = text[len(BYTE_ORDER_MARK):]
-    for record in csv.reader(io.StringIO(text, newline="")):
-        if record:
-            yield record
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out: dict[str, list] = {"file_id": [], "kind": [], "record_no": [], "header": [], "fields": []}
-
-    def flush() -> pd.DataFrame:
-        frame = pd.DataFrame(out)
-        for key in out:
-            out[key] = []
-        return frame
-
-    for batch in batches:
-        for file_id, kind, content in zip(batch["file_id"], batch["kind"], batch["content"]):
-            header = None
-            record_no = 0
-            for record in split_records(content or ""):
-                if header is None:
-                    header = record
-                    continue
-                record_no += 1
-                out["file_id"].append(file_id)
-                out["kind"].append(kind)
-                out["record_no"].append(record_no)
-                out["header"].append(header)
-                out["fields"].append(record)
-                if len(out["file_id"]) >= BATCH_RECORDS:
-                    yield flush()
-    if out["file_id"]:
-        yield flush()
+def _record_parser(batch_records: int = BATCH_RECORDS, mark: str = BYTE_ORDER_MARK):
+    """The ``mapInPandas`` function, self-contained so that Python workers need not import this package."""
+
+    def parse(batches):
+        import csv as csv_module
+        import io as io_module
+
+        import pandas as pandas_module
+
+        columns = ("file_id", "kind", "record_no", "header", "fields")
+        out = {key: [] for key in columns}
+
+        def flush():
+            frame = pandas_module.DataFrame(out)
+            for key in columns:
+                out[key] = []
+            return frame
+
+        for batch in batches:
+            for file_id, kind, content in zip(batch["file_id"], batch["kind"], batch["content"]):
+                text = content or ""
+                if text.startswith(mark):
+                    text = text[len(mark):]
+                header = None
+                record_no = 0
+                for record in csv_module.reader(io_module.StringIO(text, newline="")):
+                    if not record:
+                        continue
+                    if header is None:
+                        header = record
+                        continue
+                    record_no += 1
+                    out["file_id"].append(file_id)
+                    out["kind"].append(kind)
+                    out["record_no"].append(record_no)
+                    out["header"].append(header)
+                    out["fields"].append(record)
+                    if len(out["file_id"]) >= batch_records:
+                        yield flush()
+        if out["file_id"]:
+            yield flush()
+
+    return parse
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
     """One row per data record: file id, kind, 1-based record number, header and raw fields."""
-    return files.select("file_id", "kind", "content").mapInPandas(_parse_batches, RECORD_SCHEMA)
+    return files.select("file_id", "kind", "content").mapInPandas(_record_parser(), RECORD_SCHEMA)
 
 
 def export_file_fields(records: DataFrame) -> DataFrame:
