@@ -70,3 +70,21 @@ def test_strategies(spark, folder, name, threshold, monkeypatch):
 def test_edge_ranges(spark, name):
     folder = edge_requests(os.path.join(data_root(), "sf0.001"))
     assert_same(getattr(jobs, name)(spark, folder), getattr(saved_views, name.upper() + "_SQL"), folder)
+
+
+def test_answers_agree_with_dedicated_views(spark):
+    import json
+
+    folder = os.path.join(data_root(), "sf0.001")
+    answers = jobs.answer_view_requests(spark, folder).collect()
+    top = {
+        (r["request_id"], json.loads(r["payload"])["handle_norm"]): json.loads(r["payload"])["usd_amount"]
+        for r in answers
+        if r["view_name"] == "top_handles"
+    }
+    expected = {(r["request_id"], r["handle_norm"]): r["usd_amount"] for r in jobs.saved_view_top_handles(spark, folder).collect()}
+    assert top.keys() == expected.keys()
+    assert all(abs(top[k] - expected[k]) < 1e-6 for k in top)
+    months = {(r["request_id"], json.loads(r["payload"])["handle_norm"]) for r in answers if r["view_name"] == "monthly_income"}
+    expected_months = {(r["request_id"], r["handle_norm"]) for r in jobs.saved_view_month_top(spark, folder).collect()}
+    assert months == expected_months
