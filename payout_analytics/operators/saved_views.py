@@ -371,15 +371,42 @@ def _period_top(matched: DataFrame, normalized: DataFrame, period: str) -> DataF
     )
 
 
+def narrow_to_period(normalized: DataFrame, period: str) -> DataFrame:
+    """Shrink the range of requests that name a period label to that period.
+
+    Such a request only reads rows of its period, so matching the rest of
+    its range is wasted work.  A label that names no valid period gives an
+    empty range.  Requests without a label keep their range: their period is
+    the latest one with rows, which needs the whole range.
+    """
+    pattern = r"^[0-9]{4}-[0-9]{2}$" if period == "month" else r"^[0-9]{4}$"
+    first_day = F.concat(F.col("period_label"), F.lit("-01" if period == "month" else "-01-01"))
+    start = F.when(F.col("period_label").rlike(pattern), first_day.try_cast("date").cast("timestamp_ntz"))
+    months = 1 if period == "month" else 12
+    last_instant = F.add_months(start.cast("date"), months).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")
+    labelled = F.col("period_label").isNotNull()
+    valid = start.isNotNull()
+    low = F.greatest(F.coalesce("range_start", start), start)
+    high = F.least(F.coalesce("range_end", last_instant), last_instant)
+    empty_low = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    empty_high = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    return normalized.withColumns(
+        {
+            "range_start": F.when(labelled, F.when(valid, low).otherwise(empty_low)).otherwise(F.col("range_start")),
+            "range_end": F.when(labelled, F.when(valid, high).otherwise(empty_high)).otherwise(F.col("range_end")),
+        }
+    ).withColumn("filters_key", F.sha2(F.to_json(F.struct(*FILTER_COLUMNS)), 256))
+
+
 def saved_view_month_top(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every 'monthly_income' request: top n handles of its chosen (or latest) month."""
-    normalized, selections = with_selection_ids(_requests_of(requests, "monthly_income"))
+    normalized, selections = with_selection_ids(narrow_to_period(_requests_of(requests, "monthly_income"), "month"))
     return _period_top(_matched(selections, joined, dimension), normalized, "month")
 
 
 def saved_view_year_top(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every 'yearly_income' request: top n handles of its chosen (or latest) year."""
-    normalized, selections = with_selection_ids(_requests_of(requests, "yearly_income"))
+    normalized, selections = with_selection_ids(narrow_to_period(_requests_of(requests, "yearly_income"), "year"))
     return _period_top(_matched(selections, joined, dimension), normalized, "year")
 
 

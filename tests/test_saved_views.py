@@ -28,6 +28,11 @@ def edge_requests(folder: str) -> str:
         (d(2023, 5, 10), d(2022, 1, 1)), (d(1990, 1, 1), d(1991, 1, 1)), (d(2021, 1, 1), d(2030, 1, 1)),
         (d(2024, 2, 29), d(2025, 2, 1)), (d(2022, 6, 1), None), (None, d(2022, 6, 1)),
     ]
+    labels = {
+        ("monthly_income", 1): "2022-03", ("monthly_income", 2): "2022-13", ("monthly_income", 3): "1999-01",
+        ("monthly_income", 0): "2023-07", ("yearly_income", 0): "2022", ("yearly_income", 2): "2023",
+        ("yearly_income", 4): "20x2", ("yearly_income", 6): "2024",
+    }
     rows = []
     for i, (start, end) in enumerate(ranges):
         for view in ("top_handles", "monthly_income", "yearly_income", "payout_table"):
@@ -36,7 +41,7 @@ def edge_requests(folder: str) -> str:
                     "request_id": 1000 + len(rows), "requested_at": datetime.datetime(2026, 1, 1), "view_name": view,
                     "top_n": [None, 3, 7, 200][i % 4], "date_start": start, "date_end": end,
                     "sponsors": [], "handles": [], "coins": ["USD"] if i == 3 else [],
-                    "period_label": None,
+                    "period_label": labels.get((view, i)),
                 }
             )
     schema = pa.schema(
