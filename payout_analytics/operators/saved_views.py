@@ -620,9 +620,17 @@ def answer_view_requests(requests: DataFrame, joined: DataFrame, dimension: Data
     match join, checkpointed once (to the shared checkpoint folder); each view
     is the dashboard's own view function applied per selection, for the
     selections that requests of that view use, and is then joined back to
-    those requests.
+    those requests.  Income requests that name a period are matched only
+    within it.
     """
-    normalized, selections = with_selection_ids(normalize_requests(requests))
+    requested = normalize_requests(requests)
+    view = F.col("view_name")
+    requested = (
+        requested.filter(~view.isin("monthly_income", "yearly_income"))
+        .unionByName(narrow_to_period(requested.filter(view == "monthly_income"), "month"))
+        .unionByName(narrow_to_period(requested.filter(view == "yearly_income"), "year"))
+    )
+    normalized, selections = with_selection_ids(requested)
     matched = _matched(selections, joined, dimension).checkpoint()
     cells = explore.payout_cells_exact(matched, keys=["selection"], with_coins=False)
     keys = ["selection"]

@@ -77,10 +77,13 @@ def test_edge_ranges(spark, name):
     assert_same(getattr(jobs, name)(spark, folder), getattr(saved_views, name.upper() + "_SQL"), folder)
 
 
-def test_answers_agree_with_dedicated_views(spark):
+@pytest.mark.parametrize("where", ["sf0.001", "edges"])
+def test_answers_agree_with_dedicated_views(spark, where):
     import json
 
     folder = os.path.join(data_root(), "sf0.001")
+    if where == "edges":
+        folder = edge_requests(folder)
     answers = jobs.answer_view_requests(spark, folder).collect()
     top = {
         (r["request_id"], json.loads(r["payload"])["handle_norm"]): json.loads(r["payload"])["usd_amount"]
@@ -93,3 +96,6 @@ def test_answers_agree_with_dedicated_views(spark):
     months = {(r["request_id"], json.loads(r["payload"])["handle_norm"]) for r in answers if r["view_name"] == "monthly_income"}
     expected_months = {(r["request_id"], r["handle_norm"]) for r in jobs.saved_view_month_top(spark, folder).collect()}
     assert months == expected_months
+    years = {(r["request_id"], json.loads(r["payload"])["handle_norm"]) for r in answers if r["view_name"] == "yearly_income"}
+    expected_years = {(r["request_id"], r["handle_norm"]) for r in jobs.saved_view_year_top(spark, folder).collect()}
+    assert years == expected_years
