@@ -185,26 +185,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b")).distinct()
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """Each row's doc_id, text_hash and fingerprint, and a component that all rows of its group share."""
+def _first_of_group(documents: DataFrame, first: Column, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row, and for each fingerprint its component and the smallest ``first`` of its whole group.
+
+    Rows are summed up by fingerprint before groups are formed, so a group's copies never meet.
+    """
     prints = stored(document_fingerprints(documents, shingle_words), "fingerprints")
-    nodes = stored(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "nodes")
-    components = connected_components(near_links(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
-    return prints.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min(first).alias("first")).withColumn("node", F.col("fingerprint")), "nodes")
+    components = connected_components(near_links(nodes, max_bits))
+    return prints, nodes.join(components, "node", "left").select("fingerprint", "first", F.coalesce("component", "node").alias("component"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id among all that links lead to."""
-    rows = _grouped(documents, shingle_words, max_bits)
-    smallest = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "component").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    prints, nodes = _first_of_group(documents, F.col("doc_id"), shingle_words, max_bits)
+    smallest = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
+    classes = nodes.join(smallest, "component").select("fingerprint", "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with all its columns."""
-    rows = _grouped(documents, shingle_words, max_bits)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")).alias("first")
-    chosen = rows.groupBy("component").agg(first).select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_hash").alias("chosen_hash"))
+    first = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")
+    _, nodes = _first_of_group(documents, first, shingle_words, max_bits)
+    firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
+    chosen = firsts.select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_hash").alias("chosen_hash"))
     given = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     kept = given.join(chosen, (F.col("own_hash") == F.col("chosen_hash")) & F.col("own_id").eqNullSafe(F.col("chosen_id")), "left_semi")
     # Repeated rows have the same id and text; one of them stays.
