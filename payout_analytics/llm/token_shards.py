@@ -17,7 +17,9 @@ other in the order of their texts; null ids come first.  An empty table gives no
 from __future__ import annotations
 
 import functools
+import json
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,13 +40,21 @@ DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return array("I", ids).tobytes()
+
+
+def _drops_space_and_case(definition: str) -> bool:
+    """Whether a tokenizer lower-cases texts and leaves white space out of its pieces."""
+    settings = json.loads(definition)
+    steps = (settings["normalizer"] or {}).get("normalizers", [])
+    cuts = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    return any(step["type"] == "Lowercase" for step in steps) and cuts[0].get("behavior") == "Removed"
 
 
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str) -> UnitEncoder:
     """One per worker process, which keeps it from task to task."""
-    return UnitEncoder(definition, _packed)
+    return UnitEncoder(definition, _packed, words_only=_drops_space_and_case(definition))
 
 
 def write_shards(documents: DataFrame, tokenizer_file: str, path: str, end_token: int = END_TOKEN, shard_tokens: int = SHARD_TOKENS) -> None:

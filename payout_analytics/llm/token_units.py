@@ -3,7 +3,8 @@
 A text is cut before every run of spaces, tabs and line ends.  None of the supported
 tokenizers joins characters over such a cut: a space belongs to the word behind it, and
 the tokens of a part don't depend on its neighbours.  Rare white space of other kinds
-could join over a cut, so texts that have it are encoded whole.
+could join over a cut, so texts that have it are encoded whole.  A tokenizer that drops all
+white space and letter case needs neither in its parts, so more of them are the same.
 """
 
 from __future__ import annotations
@@ -17,32 +18,56 @@ from tokenizers import Tokenizer
 _UNIT = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 _OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
 
+# White space for Python's split() only.
+_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+# Marks that are never joined with an ASCII letter before them.
+_MARKS = frozenset(".,;:!?")
+
 # Parts that a worker remembers at most; beyond that it starts anew.
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 800_000
 
 
 class UnitEncoder:
     """What ``value`` makes of the token ids of each part of a text, remembered by part.
 
-    ``frequent`` holds parts known beforehand.
+    Values of parts must add up to the value of the text.  ``frequent`` holds parts known
+    beforehand; ``words_only`` says that the tokenizer drops white space and letter case.
     """
 
-    def __init__(self, definition: str, value: Callable[[list[int]], object], frequent: dict[str, object] | None = None):
+    def __init__(self, definition: str, value: Callable[[list[int]], object], frequent: dict[str, object] | None = None, words_only: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already has a task for each core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.value, self.frequent, self.seen = value, frequent or {}, {}
+        self.value, self.frequent, self.words_only = value, frequent or {}, words_only
+        self.seen = dict(self.frequent)
 
     def encode(self, parts: list[str]) -> list[object]:
         return [self.value(found.ids) for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
+    def _cut(self, text: str) -> list[str]:
+        if not self.words_only:
+            return [text] if _OTHER_SPACE.search(text) else _UNIT.findall(text)
+        if any(separator in text for separator in _SEPARATORS):
+            return [text]
+        return (text.lower() if text.isascii() else text).split()
+
+    def _learn(self, parts: set[str]) -> None:
+        marked = [part for part in parts if part[-1] in _MARKS and "A" <= part[-2:-1] <= "z" and part[-2].isalpha()]
+        seen, plain = self.seen, parts.difference(marked)
+        plain.update({part for whole in marked for part in (whole[:-1], whole[-1])} - seen.keys())
+        if self.words_only:  # a word of ASCII letters is one piece already, which saves preparing it
+            tokenize, value = self.tokenizer.model.tokenize, self.value
+            words = [part for part in plain if part.isascii() and part.isalpha()]
+            seen.update((word, value([token.id for token in tokenize(word.lower())])) for word in words)
+            plain.difference_update(words)
+        plain = list(plain)
+        seen.update(zip(plain, self.encode(plain), strict=True))
+        seen.update((part, seen[part[:-1]] + seen[part[-1]]) for part in marked)
+
     def __call__(self, texts: list[str]) -> list[list[object]]:
         """The values of each text's parts, in order."""
-        cut = [[text] if _OTHER_SPACE.search(text) else _UNIT.findall(text) for text in texts]
+        cut = [self._cut(text) for text in texts]
         if len(self.seen) > REMEMBERED_PARTS:
-            self.seen = {}
-        new = list({part for parts in cut for part in parts if part not in self.frequent} - self.seen.keys())
-        self.seen.update(zip(new, self.encode(new), strict=True))
-        frequent, seen = self.frequent.get, self.seen.get
-        if not self.frequent:
-            return [list(map(seen, parts)) for parts in cut]
-        return [[found if (found := frequent(part)) is not None else seen(part) for part in parts] for parts in cut]
+            self.seen = dict(self.frequent)
+        self._learn(set().union(*cut) - self.seen.keys() - {""})
+        look = self.seen.__getitem__
+        return [list(map(look, parts)) if parts != [""] else [] for parts in cut]

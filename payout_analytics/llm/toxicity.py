@@ -97,10 +97,12 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
     if not len(labels) or labels.min() == labels.max():
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-6, 1 - 1e-6))
         return Model(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    every, shares = (np.concatenate([bag[side] for bag in bags]) for side in (0, 1))
-    frequent = np.bincount(every, minlength=BUCKETS) >= max(3, LEAST_TEXTS * len(bags))
-    usual = np.sqrt(np.bincount(every, shares**2, BUCKETS) / len(bags)) + LEAST_SHARE
-    bags = [(buckets[frequent[buckets]], (own / usual[buckets])[frequent[buckets]]) for buckets, own in bags]
+    texts, usual = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for buckets, own in bags:  # a bucket comes once in a bag
+        texts[buckets] += 1
+        usual[buckets] += own**2
+    usual = np.sqrt(usual / len(bags)) + LEAST_SHARE
+    weighs = (texts >= max(3, LEAST_TEXTS * len(bags))) / usual  # 0 for rare n-grams
     random = np.random.default_rng(0)
     parts = [random.normal(0, 1e-3, (BUCKETS, DIMENSIONS)), random.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)]
     speeds = [np.zeros_like(part) for part in parts]
@@ -110,6 +112,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
         for start in range(0, len(order), BATCH):
             rows = order[start : start + BATCH]
             buckets, shares = (np.concatenate([bags[r][side] for r in rows]) for side in (0, 1))
+            shares = shares * weighs[buckets]
             row = np.repeat(np.arange(len(rows)), [len(bags[r][0]) for r in rows])
             vectors, softmax, bias = parts
             hidden = np.stack([np.bincount(row, vectors[buckets, d] * shares, len(rows)) for d in range(DIMENSIONS)], axis=1)
@@ -124,9 +127,10 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
                 part += speed
     vectors, softmax, bias = parts
     odds = vectors @ (softmax[:, 1] - softmax[:, 0])
+    odds *= weighs
     found = np.array([odds[buckets] @ shares for buckets, shares in bags]) + bias[1] - bias[0]
     slope, shift = calibrated(found, labels)
-    return Model((slope * odds / usual).astype(np.float32), float(slope * (bias[1] - bias[0]) + shift))
+    return Model((slope * odds).astype(np.float32), float(slope * (bias[1] - bias[0]) + shift))
 
 
 def calibrated(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -181,7 +185,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> M
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = sample.select("doc_id", "text", "toxic").mapInArrow(bags, "doc_id long, toxic int, buckets array<int>, shares array<float>").toArrow()
     found = found.sort_by("doc_id")
-    pairs = [(np.asarray(b.values), np.asarray(s.values, dtype=np.float64)) for b, s in zip(found["buckets"], found["shares"], strict=True)]
+    pairs = [(np.asarray(b.values), np.asarray(s.values)) for b, s in zip(found["buckets"], found["shares"], strict=True)]
     return train(pairs, found["toxic"].to_numpy().astype(np.int64))
 
 

@@ -59,6 +59,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         planes, n_bits = [], int(values.max()).bit_length() if len(values) else 0
+        values = values.astype(np.uint16) if n_bits <= 16 else values
         for shift in reversed(range(n_bits)):
             ones = (values >> shift & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
@@ -75,11 +76,12 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, from the lowest plane up."""
-        result = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        result = np.zeros(self.size, kind)
         for shift, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones, above = plane.unpacked(), np.empty_like(result)
             above[~ones] = result[:zeros]
-            above[ones] = result[zeros:] | np.uint32(1 << shift)
+            above[ones] = result[zeros:] | kind(1 << shift)
             result = above
         return result
 
