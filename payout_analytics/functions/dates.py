@@ -37,9 +37,8 @@ def _month_numbers() -> Column:
 
 
 def _date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws(
-        "-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0")
-    )
+    # Null when any part is, as for an unknown month name.
+    text = F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"), F.lpad(day.cast("string"), 2, "0"))
     return text.try_cast("date")
 
 

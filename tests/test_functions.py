@@ -160,3 +160,9 @@ def test_share_of_max(spark, values, expected):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
     rows = with_share_of_max(df, "v").orderBy("i").collect()
     assert [r["share_pct"] for r in rows] == expected
+
+
+def test_unknown_month_words_give_no_date(spark):
+    texts = ["Sept 5, 2023", "Round 3, 2023", "sep 5, 2023", "March 31, 2023", "February 30, 2023", "13/12/2023", "2/3/2023"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_wall_clock(F.col("t")).cast("string").alias("ts")).collect()
+    assert [r.ts for r in rows] == [None, None, "2023-09-05 00:00:00", "2023-03-31 00:00:00", None, "2023-12-13 00:00:00", "2023-02-03 00:00:00"]
