@@ -32,9 +32,13 @@ def _record_parser(batch_records: int = BATCH_RECORDS, mark: str = BYTE_ORDER_MA
     def parse(batches):
         import csv as csv_module
         import io as io_module
+        import re as re_module
+        import sys as sys_module
 
         import pandas as pandas_module
 
+        csv_module.field_size_limit(sys_module.maxsize)
+        lone_return = re_module.compile(r"\r(?!\n)")
         columns = ("file_id", "kind", "record_no", "header", "fields")
         out = {key: [] for key in columns}
 
@@ -49,11 +53,19 @@ def _record_parser(batch_records: int = BATCH_RECORDS, mark: str = BYTE_ORDER_MA
                 text = content or ""
                 if text.startswith(mark):
                     text = text[len(mark):]
+                # A carriage return without a line feed is text, but the CSV reader would end the
+                # record there; a private-use character that the file lacks stands in for it.
+                stand_in = None
+                if lone_return.search(text):
+                    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+                    text = lone_return.sub(stand_in, text)
                 header = None
                 record_no = 0
                 for record in csv_module.reader(io_module.StringIO(text, newline="")):
                     if not record:
                         continue
+                    if stand_in:
+                        record = [field.replace(stand_in, "\r") for field in record]
                     if header is None:
                         header = record
                         continue

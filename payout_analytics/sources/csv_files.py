@@ -4,7 +4,8 @@ The export's quoting rules (fields in double quotes may hold commas, line
 ends and doubled quotes) need ``multiLine`` parsing, which cannot split a
 file across tasks; large files can turn it off when they hold no quoted line
 ends.  Header names are mapped to this library's column names; a column the
-header lacks reads as null and unknown columns are ignored.
+header lacks reads as null and unknown columns are ignored.  All files of a
+folder must have the same header; reading fails where one differs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def read_export(spark: SparkSession, path: str, kind: str, multi_line: bool = Tr
         .option("mode", "PERMISSIVE")
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
+        .option("enforceSchema", False)
         .csv(path)
     )
     renamed = {c: EXPORT_HEADER_NAMES.get(c.lstrip("\ufeff"), c.lstrip("\ufeff")) for c in raw.columns}

@@ -68,3 +68,10 @@ def test_contests_from_files(records):
     assert rows[1]["contestid"] == "7" and rows[1]["findings_repo"] == "https://example.org/f"
     assert rows[1]["hide"] == "" and rows[1]["amount"] is None
     assert rows[3]["title"] == "Beta\nPart 2" and rows[3]["hide"] == ""
+
+
+def test_lone_carriage_returns_and_long_fields_are_text(spark):
+    content = "contest,handle,finding\r\n1,a\rb,H-01\r\n2," + "x" * 200_000 + ',"M\r-02"\n'
+    files = spark.createDataFrame([(1, "findings", content)], "file_id bigint, kind string, content string")
+    rows = csv_export.parse_export_files(files).orderBy("record_no").collect()
+    assert [r["fields"] for r in rows] == [["1", "a\rb", "H-01"], ["2", "x" * 200_000, "M\r-02"]]
