@@ -31,7 +31,7 @@ from payout_analytics.operators.populations import (
 )
 from payout_analytics.plans import income, sync
 from payout_analytics.plans import report as report_plan
-from payout_analytics.session import run_dir
+from payout_analytics.session import job_dir, run_dir
 from payout_analytics.sources import csv_export, snapshot, tables
 from payout_analytics.streaming import common as stream_common
 from payout_analytics.streaming import incremental_results as stream_results
@@ -116,9 +116,9 @@ def severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payout_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    p = _pops(spark, folder)
-    leaders = report.top_handles(p.findings, max(report.CONCENTRATION_KS))
-    return report.payout_concentration(leaders, report.dataset_overview(p.findings, p.contests))
+    findings = cleaning.clean_findings(tables.finding_rows(spark, folder))
+    leaders = report.top_handles(findings, max(report.CONCENTRATION_KS))
+    return report.payout_concentration(leaders, report.total_payout(findings))
 
 
 def top_handles_display(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,19 +313,24 @@ def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def findings_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_export.findings_from_files(csv_export.parse_export_files(tables.export_files(spark, folder)))
+    files = tables.export_files(spark, folder).filter("kind = 'findings'")
+    return csv_export.findings_from_files(csv_export.parse_export_files(files))
 
 
 def contests_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_export.contests_from_files(csv_export.parse_export_files(tables.export_files(spark, folder)))
+    files = tables.export_files(spark, folder).filter("kind = 'contests'")
+    return csv_export.contests_from_files(csv_export.parse_export_files(files))
 
 
 # Multi-output jobs ----------------------------------------------------------
 
 
 def sync_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh a snapshot from the two export tables and return its stored contest results."""
-    root = run_dir(spark, "snapshots")
+    """Refresh the folder's snapshot from the two export tables and return its stored contest results.
+
+    Another run over the same folder replaces the snapshot.
+    """
+    root = job_dir(spark, "snapshots", folder)
     sources = {
         "findings": tables.table_path(folder, "finding_rows"),
         "contests": tables.table_path(folder, "contest_rows"),
@@ -363,7 +368,7 @@ def income_export(spark: SparkSession, folder: str) -> DataFrame:
     dated = populations.dated_findings(
         populations.enriched_findings(stored["findings"], populations.joinable_dimension(stored["contests"]))
     )
-    income.write_income_exports(dated, run_dir(spark, "income"))
+    income.write_income_exports(dated, job_dir(spark, "income", folder))
     return trends.monthly_income(dated)
 
 
@@ -402,30 +407,31 @@ def answer_view_requests(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming ------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    base = run_dir(spark, purpose)
+def _stream_dirs(spark: SparkSession, purpose: str, folder: str) -> tuple[str, str]:
+    """Store and checkpoint of a job over a folder; the next run of the job resumes from them."""
+    base = job_dir(spark, purpose, folder)
     return f"{base}/store", f"{base}/checkpoint"
 
 
 def streaming_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the findings export through the leaderboard job until all rows arrived; read the result."""
-    store, checkpoint = _stream_dirs(spark, "streaming_leaderboard")
-    stream = stream_common.findings_stream(spark, folder, "finding_rows.parquet")
+    store, checkpoint = _stream_dirs(spark, "streaming_leaderboard", folder)
+    stream = stream_common.table_stream(spark, tables.table_path(folder, "finding_rows"))
     stream_leaderboard.start_streaming_leaderboard(stream, store, checkpoint).awaitTermination()
     return stream_leaderboard.read_streaming_leaderboard(spark, store)
 
 
 def streaming_monthly_payout(spark: SparkSession, folder: str) -> DataFrame:
-    store, checkpoint = _stream_dirs(spark, "streaming_monthly_payout")
-    stream = stream_common.findings_stream(spark, folder, "finding_rows.parquet")
+    store, checkpoint = _stream_dirs(spark, "streaming_monthly_payout", folder)
+    stream = stream_common.table_stream(spark, tables.table_path(folder, "finding_rows"))
     dimension = _pops(spark, folder).dimension
     stream_monthly.start_streaming_monthly_payout(stream, dimension, store, checkpoint).awaitTermination()
     return stream_monthly.read_streaming_monthly_payout(spark, store)
 
 
 def incremental_contest_results(spark: SparkSession, folder: str) -> DataFrame:
-    store, checkpoint = _stream_dirs(spark, "incremental_contest_results")
-    stream = stream_common.findings_stream(spark, folder, "finding_rows.parquet")
+    store, checkpoint = _stream_dirs(spark, "incremental_contest_results", folder)
+    stream = stream_common.table_stream(spark, tables.table_path(folder, "finding_rows"))
     dimension = _pops(spark, folder).dimension
     stream_results.start_incremental_results(stream, dimension, store, checkpoint).awaitTermination()
     return stream_results.read_incremental_results(spark, store)

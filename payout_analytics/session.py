@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -35,13 +37,15 @@ def build_session(master: str | None = None, app_name: str = "payout-analytics",
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a distributed file system folder.  Only
-    when it is unset (a local session) is a fresh local folder created and
-    registered as the checkpoint folder.
+    On a cluster the setting must name a distributed file system folder.  Only a
+    local session may leave it unset and then gets a fresh local folder, which
+    is registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
@@ -50,3 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder that every run of a job over the same source uses.
+
+    It lies directly in the folder of ``spark.checkpoint.dir``, which, unlike the
+    session's own checkpoint folder, is the same for later sessions.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{shared.rstrip('/')}/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:20]}"

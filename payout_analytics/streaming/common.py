@@ -40,6 +40,20 @@ def findings_stream(
     return reader.parquet(source_dir)
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A findings table as a stream of its files, whether it is a folder of Parquet files or a single one."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return findings_stream(spark, path)
+    return findings_stream(spark, str(location.getParent()), location.getName())
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is no data yet; any other failure must stop the job."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
@@ -72,7 +86,9 @@ def start_update_log(
 def _latest_base(spark: SparkSession, store_dir: str) -> int | None:
     try:
         bases = spark.read.parquet(f"{store_dir}/base")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     return bases.agg(F.max("upto")).collect()[0][0]
 

@@ -21,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from payout_analytics.functions import severity_flags
 from payout_analytics.operators.cleaning import clean_findings
 from payout_analytics.operators.populations import DEFAULT_MIN_YEAR, eligible_findings
 from payout_analytics.operators.rollups import CONTEST_RESULTS_COLUMNS, CONTEST_RESULTS_SQL, attach_contest_meta
-from payout_analytics.streaming.common import use_rocksdb_state
+from payout_analytics.streaming.common import is_missing, use_rocksdb_state
 
 TABLE = "contest_results"
 KEYS = ["contest", "handle"]
@@ -56,7 +57,9 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return False
 
 

@@ -3,14 +3,17 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from payout_analytics import jobs
 from payout_analytics.operators import report, rollups
 from payout_analytics.operators.cleaning import clean_findings
 from payout_analytics.operators.populations import Populations
 from payout_analytics.sources import tables
 from payout_analytics.streaming import common, incremental_results, leaderboard, monthly_payout
+from tests.oracle import assert_same
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +132,33 @@ def test_incremental_results_upsert(spark, parts, small_dir):
     untouched_before = before.join(touched, ["contest", "handle"], "left_anti")
     untouched_after = after.join(touched, ["contest", "handle"], "left_anti")
     assert same_rows(untouched_before, untouched_after)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_jobs_resume_over_a_growing_folder(spark, small_dir, files):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    os.symlink(os.path.join(small_dir, "contest_rows.parquet"), os.path.join(folder, "contest_rows.parquet"))
+    findings = spark.read.parquet(os.path.join(small_dir, "finding_rows.parquet"))
+    path = os.path.join(folder, "finding_rows.parquet")
+    findings.repartition(files).write.parquet(path)
+    first = jobs.streaming_leaderboard(spark, folder).agg({"findings_count": "sum"}).first()[0]
+    findings.limit(500).write.mode("append").parquet(path)
+    assert jobs.streaming_leaderboard(spark, folder).agg({"findings_count": "sum"}).first()[0] > first
+    assert_same(jobs.streaming_leaderboard(spark, folder), leaderboard.STREAMING_LEADERBOARD_SQL, path_as_files(folder))
+
+
+def path_as_files(folder):
+    """The same tables with the findings in one file, as the comparison reads them."""
+    out = tempfile.mkdtemp(prefix="tables-")
+    os.symlink(os.path.join(folder, "contest_rows.parquet"), os.path.join(out, "contest_rows.parquet"))
+    pq.write_table(pq.read_table(os.path.join(folder, "finding_rows.parquet")), os.path.join(out, "finding_rows.parquet"))
+    return out
+
+
+def test_an_unreadable_table_stops_the_upsert(spark):
+    folder = tempfile.mkdtemp(prefix="damaged-")
+    assert not incremental_results._table_exists(spark, os.path.join(folder, "absent"))
+    with open(os.path.join(folder, "part-0.parquet"), "w", encoding="utf-8") as file:
+        file.write("these bytes are no Parquet file, made up for the test")
+    with pytest.raises(Exception, match="part-0"):
+        incremental_results._table_exists(spark, folder)
