@@ -148,7 +148,7 @@ def eligible_findings(findings: DataFrame, dimension: DataFrame, min_year: int =
 
 def contests_with_findings(findings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Dimension rows of contests that at least one finding names."""
-    named = findings.select(F.col("contest").alias("contestid"))
+    named = findings.select(F.col("contest").alias("contestid")).distinct()
     return dimension.join(named, "contestid", "left_semi")
 
 

@@ -50,9 +50,6 @@ NO_START = "0001-01-01"
 # Filter lists in order of selectivity: (request column, key kind, data column).
 LIST_FILTERS = [("handles", "h", "handle_norm"), ("sponsors", "s", "contest_sponsor"), ("coins", "c", "coin")]
 FILTER_COLUMNS = ["range_start", "range_end", "sponsors", "handles", "coins"]
-# Below this many selections without list filters, matching rows directly
-# costs less than building running totals and histograms over all handles.
-RUNNING_TOTALS_MIN_SELECTIONS = 64
 SELECTION_COLUMNS = ["selection", *FILTER_COLUMNS]
 
 
@@ -314,16 +311,13 @@ def _handle_totals(selections: DataFrame, joined: DataFrame, dimension: DataFram
 
     Selections with list filters are matched row by row (their lists make
     the match selective).  Selections without lists each select a whole
-    range of months; when there are many of them they are answered from
-    running per-handle totals, built from a (handle, contest start) table
+    range of months and are answered from running per-handle totals, built from a (handle, contest start) table
     that is checkpointed once, so every selection costs about two rows per
     handle rather than every row in its range.
     """
     span = month_span(dimension)
     no_lists = (F.size("sponsors") == 0) & (F.size("handles") == 0) & (F.size("coins") == 0)
     open_selections = selections.filter(no_lists)
-    if open_selections.count() < RUNNING_TOTALS_MIN_SELECTIONS:
-        return _handle_totals_by_match(match_requests(selections, selection_grain(joined), span))
     listed = _handle_totals_by_match(match_requests(selections.filter(~no_lists), selection_grain(joined), span))
     per_contest = (
         complete_contest_fields(joined)
@@ -518,17 +512,13 @@ def saved_view_kpis(requests: DataFrame, joined: DataFrame, dimension: DataFrame
     """Cells, participants, contests and USD for every request; zeros when nothing matches.
 
     Selections with a list filter are matched row by row (the list makes the
-    match selective); when there are many selections with only a date range,
-    or none, they take the additive and histogram path of
+    match selective); selections with only a date range, or none, take the additive and histogram path of
     :func:`_open_selection_kpis`.
     """
     normalized, selections = with_selection_ids(normalize_requests(requests))
     rows = complete_contest_fields(joined)
     span = month_span(dimension)
     no_lists = (F.size("sponsors") == 0) & (F.size("handles") == 0) & (F.size("coins") == 0)
-    open_selections = selections.filter(no_lists)
-    if open_selections.count() < RUNNING_TOTALS_MIN_SELECTIONS:
-        no_lists = F.lit(False)
     matched = match_requests(selections.filter(~no_lists), selection_grain(joined), span)
     cells = matched.groupBy("selection", "contest", "handle", "handle_norm").agg(F.sum("usd").alias("usd"))
     listed = cells.groupBy("selection").agg(
@@ -556,7 +546,7 @@ def saved_view_facets(requests: DataFrame, joined: DataFrame, dimension: DataFra
     about one row per contest; coins of selections without a handle list
     need only (start, sponsor, coin).  The finest grain is checkpointed once
     (to the shared checkpoint folder) and the coarser ones are derived from it.
-    Handles of many ranged selections without a sponsor list come from
+    Handles of ranged selections without a sponsor list come from
     running per-handle row counts instead of row matching.
     """
     normalized, selections = with_selection_ids(normalize_requests(requests))
@@ -569,12 +559,10 @@ def saved_view_facets(requests: DataFrame, joined: DataFrame, dimension: DataFra
     sponsors = match_requests(selections, coarse("contest_sponsor"), span, lists=()).select(
         "selection", F.lit("sponsor").alias("facet"), F.col("contest_sponsor").alias("value")
     )
-    # The handle facet reads only the range and the sponsor list.  Many
-    # selections with a range and no sponsor list are answered from running
+    # The handle facet reads only the range and the sponsor list.  Selections
+    # with a range and no sponsor list are answered from running
     # per-handle row counts (a handle is offered when it has rows in range).
     by_range = (F.size("sponsors") == 0) & F.col("range_start").isNotNull()
-    if selections.filter(by_range).count() < RUNNING_TOTALS_MIN_SELECTIONS:
-        by_range = F.lit(False)
     handles_matched = match_requests(
         selections.filter(~by_range), coarse("contest_sponsor", "handle_norm"), span, lists=("sponsors",)
     ).select("selection", "handle_norm")

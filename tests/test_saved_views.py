@@ -1,4 +1,4 @@
-"""Saved selections: both strategies agree with the brute-force statements, on edge ranges too.
+"""Saved selections agree with the brute-force statements, on edge ranges too.
 
 The saved requests built below are made up for the test.
 """
@@ -65,9 +65,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", ["saved_view_top_handles", "saved_view_kpis", "saved_view_facets"])
-@pytest.mark.parametrize("threshold", [0, 10**9], ids=["running_totals", "row_matching"])
-def test_strategies(spark, folder, name, threshold, monkeypatch):
-    monkeypatch.setattr(saved_views, "RUNNING_TOTALS_MIN_SELECTIONS", threshold)
+def test_equals_plain_statements(spark, folder, name):
     assert_same(getattr(jobs, name)(spark, folder), getattr(saved_views, name.upper() + "_SQL"), folder)
 
 
