@@ -14,6 +14,7 @@ from payout_analytics.operators import (
     approx,
     cleaning,
     explore,
+    history,
     participation,
     populations,
     report,
@@ -305,6 +306,23 @@ def approx_contest_participants(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_participants(_pops(spark, folder).joined, "contest")
 
 
+# Over time ------------------------------------------------------------------
+
+
+def league_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return history.league_breakdown(p.findings, p.contests)
+
+
+def handle_first_contest(spark: SparkSession, folder: str) -> DataFrame:
+    return history.handle_first_contest(_pops(spark, folder).dated)
+
+
+def contest_pool_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pops(spark, folder)
+    return history.contest_pool_coverage(p.findings, p.dimension)
+
+
 # Landed CSV files -----------------------------------------------------------
 
 
@@ -341,6 +359,20 @@ def sync_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.read_version(spark, root)["contest_results"]
 
 
+ALL_TIME_INCOME_SQL = """
+SELECT handle_norm, sum(prize_money_usd) AS total_usd FROM contest_results GROUP BY handle_norm ORDER BY total_usd DESC
+"""
+
+
+def snapshot_sql(spark: SparkSession, folder: str, text: str = ALL_TIME_INCOME_SQL) -> DataFrame:
+    """Refresh the folder's snapshot and answer an SQL query over its stored tables.
+
+    They are contests, findings, contest_results, leaderboard_snapshots and import_meta.
+    """
+    sync_snapshot(spark, folder)
+    return snapshot.query(spark, job_dir(spark, "snapshots", folder), text, {"leaderboard_snapshot": "leaderboard_snapshots"})
+
+
 def _stored_cleaned(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Store cleaned findings and contests as one snapshot version and read them back."""
     root = run_dir(spark, "cleaned")

@@ -55,8 +55,11 @@ def usd_or_zero(col: str = "award_usd") -> F.Column:
     return F.coalesce(F.col(col), F.lit(0).cast(USD_TYPE))
 
 
-def contest_dimension(contests: DataFrame, org: str = DEFAULT_REPO_ORG) -> DataFrame:
-    """Parse each cleaned contest once: start, dates, USD pool and repository slug."""
+def contest_dimension(contests: DataFrame, org: str = DEFAULT_REPO_ORG, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each cleaned contest once: start, dates, USD pool and repository slug.
+
+    ``extra`` names further cleaned columns to carry along unparsed.
+    """
     start_ts = parse_wall_clock(F.col("start_time"))
     return contests.select(
         "contestid",
@@ -68,6 +71,7 @@ def contest_dimension(contests: DataFrame, org: str = DEFAULT_REPO_ORG) -> DataF
         F.to_date(parse_wall_clock(F.col("end_time"))).alias("end_date"),
         extract_pool_usd(F.col("amount")).alias("pool_usd"),
         repo_slug(F.col("repo"), org).alias("repo_slug"),
+        *extra,
     )
 
 
@@ -79,7 +83,8 @@ def unique_contests(dimension: DataFrame) -> DataFrame:
     sponsor, repo, start, dates, pool, slug; nulls lowest) is kept, which
     prefers complete rows and does not depend on row order.
     """
-    order = [F.col(c).desc_nulls_last() for c in DIMENSION_COLUMNS[1:]]
+    further = [c for c in dimension.columns if c not in DIMENSION_COLUMNS]
+    order = [F.col(c).desc_nulls_last() for c in [*DIMENSION_COLUMNS[1:], *further]]
     window = Window.partitionBy("contestid").orderBy(*order)
     return dimension.withColumn("__rank", F.row_number().over(window)).filter(F.col("__rank") == 1).drop("__rank")
 
