@@ -23,6 +23,9 @@ _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 # Marks that are never joined with an ASCII letter before them.
 _MARKS = frozenset(".,;:!?")
 
+# Byte-level vocabularies write bytes as letters.  Of those in Latin letters, 0x80 to 0xA0 and 0xAD have stand-ins.
+_BYTE_LETTERS = {byte: 290 + n for n, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
+
 # Parts that a worker remembers at most; beyond that it starts anew.
 REMEMBERED_PARTS = 800_000
 
@@ -54,10 +57,11 @@ class UnitEncoder:
         marked = [part for part in parts if part[-1] in _MARKS and "A" <= part[-2:-1] <= "z" and part[-2].isalpha()]
         seen, plain = self.seen, parts.difference(marked)
         plain.update({part for whole in marked for part in (whole[:-1], whole[-1])} - seen.keys())
-        if self.words_only:  # a word of ASCII letters is one piece already, which saves preparing it
+        if self.words_only:  # a word of Latin letters is one piece already, which saves preparing it
             tokenize, value = self.tokenizer.model.tokenize, self.value
-            words = [part for part in plain if part.isascii() and part.isalpha()]
-            seen.update((word, value([token.id for token in tokenize(word.lower())])) for word in words)
+            words = [part for part in plain if part.isalpha() and max(part) <= "\xff"]
+            spelled = ((word, word.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)) for word in words)
+            seen.update((word, value([token.id for token in tokenize(letters)])) for word, letters in spelled)
             plain.difference_update(words)
         plain = list(plain)
         seen.update(zip(plain, self.encode(plain), strict=True))
