@@ -32,7 +32,7 @@ from payout_analytics.operators.populations import (
 )
 from payout_analytics.plans import income, sync
 from payout_analytics.plans import report as report_plan
-from payout_analytics.session import job_dir, run_dir
+from payout_analytics.session import job_dir, run_dir, shared_dir
 from payout_analytics.sources import csv_export, snapshot, tables
 from payout_analytics.streaming import common as stream_common
 from payout_analytics.streaming import incremental_results as stream_results
@@ -93,11 +93,11 @@ def time_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return report.yearly_trend(_pops(spark, folder).dated)
+    return report.yearly_trend(_pops(spark, folder).dated_totals)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return report.monthly_trend(_pops(spark, folder).dated)
+    return report.monthly_trend(_pops(spark, folder).dated_totals)
 
 
 def top_handles(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,11 +105,11 @@ def top_handles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_sponsors(spark: SparkSession, folder: str) -> DataFrame:
-    return report.top_sponsors(_pops(spark, folder).joined)
+    return report.top_sponsors(_pops(spark, folder).joined_totals)
 
 
 def top_spans(spark: SparkSession, folder: str) -> DataFrame:
-    return report.top_spans(_pops(spark, folder).dated)
+    return report.top_spans(_pops(spark, folder).dated_totals)
 
 
 def severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,32 +144,32 @@ def population_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def contest_results(spark: SparkSession, folder: str) -> DataFrame:
     p = _pops(spark, folder)
-    return rollups.contest_results(p.eligible, p.dimension)
+    return rollups.contest_results(p.eligible_totals, p.dimension)
 
 
 def leaderboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.leaderboard_snapshot(_pops(spark, folder).eligible)
+    return rollups.leaderboard_snapshot(_pops(spark, folder).eligible_totals)
 
 
 def handle_totals(spark: SparkSession, folder: str) -> DataFrame:
     p = _pops(spark, folder)
-    return rollups.handle_totals(rollups.contest_results_exact(p.eligible, p.dimension))
+    return rollups.handle_totals(rollups.contest_results_exact(p.eligible_totals, p.dimension))
 
 
 def results_by_recency(spark: SparkSession, folder: str) -> DataFrame:
     p = _pops(spark, folder)
-    return rollups.results_by_recency(rollups.contest_results(p.eligible, p.dimension))
+    return rollups.results_by_recency(rollups.contest_results(p.eligible_totals, p.dimension))
 
 
 def leaderboard_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     p = _pops(spark, folder)
     return rollups.leaderboard_reconciliation(
-        rollups.leaderboard_snapshot_exact(p.eligible), rollups.contest_results_exact(p.eligible, p.dimension)
+        rollups.leaderboard_snapshot_exact(p.eligible_totals), rollups.contest_results_exact(p.eligible_totals, p.dimension)
     )
 
 
 def contest_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.contest_standings(_pops(spark, folder).joined)
+    return rollups.contest_standings(_pops(spark, folder).joined_totals)
 
 
 def contest_pool_payout(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,11 +195,11 @@ def handle_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, folder: str, with_coins: bool = False) -> DataFrame:
-    return explore.payout_cells_exact(_pops(spark, folder).explore, with_coins=with_coins)
+    return explore.payout_cells_exact(_pops(spark, folder).explore_totals, with_coins=with_coins)
 
 
 def payout_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.payout_cells(_pops(spark, folder).explore)
+    return explore.payout_cells(_pops(spark, folder).explore_totals)
 
 
 def explore_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,48 +231,47 @@ def payout_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
-    p = _pops(spark, folder)
-    return explore.facet_values(populations.within_default_range(p.dated, p.date_range))
+    return explore.facet_values(_pops(spark, folder).in_range_totals)
 
 
 def monthly_income(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.monthly_income(_pops(spark, folder).dated)
+    return trends.monthly_income(_pops(spark, folder).dated_totals)
 
 
 def yearly_income(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.yearly_income(_pops(spark, folder).dated)
+    return trends.yearly_income(_pops(spark, folder).dated_totals)
 
 
 def latest_month_top(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.latest_month_top(_pops(spark, folder).dated)
+    return trends.latest_month_top(_pops(spark, folder).dated_totals)
 
 
 def income_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.income_summary(_pops(spark, folder).dated)
+    return trends.income_summary(_pops(spark, folder).dated_totals)
 
 
 def monthly_total(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.period_total(_pops(spark, folder).explore, "month")
+    return trends.period_total(_pops(spark, folder).explore_totals, "month")
 
 
 def yearly_total(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.period_total(_pops(spark, folder).explore, "year")
+    return trends.period_total(_pops(spark, folder).explore_totals, "year")
 
 
 def monthly_participants(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.period_participants(_pops(spark, folder).explore, "month")
+    return trends.period_participants(_pops(spark, folder).explore_totals, "month")
 
 
 def yearly_participants(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.period_participants(_pops(spark, folder).explore, "year")
+    return trends.period_participants(_pops(spark, folder).explore_totals, "year")
 
 
 def weekly_participants(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.period_participants(_pops(spark, folder).explore, "week")
+    return trends.period_participants(_pops(spark, folder).explore_totals, "week")
 
 
 def available_periods(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.available_periods(_pops(spark, folder).explore)
+    return trends.available_periods(_pops(spark, folder).explore_totals)
 
 
 def participation_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,15 +279,15 @@ def participation_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def span_payout_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return participation.span_payout_histogram(participation.participation_span(_cells(spark, folder)))
+    return participation.span_payout_histogram(participation.handle_spans(_cells(spark, folder)))
 
 
 def span_payout_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return participation.span_payout_grid(participation.participation_span(_cells(spark, folder)))
+    return participation.span_payout_grid(participation.handle_spans(_cells(spark, folder)))
 
 
 def top_span_payout_combos(spark: SparkSession, folder: str) -> DataFrame:
-    return participation.top_span_payout_combos(participation.participation_span(_cells(spark, folder)))
+    return participation.top_span_payout_combos(participation.handle_spans(_cells(spark, folder)))
 
 
 # Approximate distinct counts ------------------------------------------------
@@ -299,11 +298,11 @@ def approx_unique_handles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_participants(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_participants(_pops(spark, folder).explore, "month")
+    return approx.approx_participants(_pops(spark, folder).explore_totals, "month")
 
 
 def approx_contest_participants(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_participants(_pops(spark, folder).joined, "contest")
+    return approx.approx_participants(_pops(spark, folder).joined_totals, "contest")
 
 
 # Over time ------------------------------------------------------------------
@@ -315,7 +314,7 @@ def league_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def handle_first_contest(spark: SparkSession, folder: str) -> DataFrame:
-    return history.handle_first_contest(_pops(spark, folder).dated)
+    return history.handle_first_contest(_pops(spark, folder).dated_totals)
 
 
 def contest_pool_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,8 +396,9 @@ def report_tables(spark: SparkSession, folder: str) -> DataFrame:
 def income_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monthly and yearly income CSV exports; return the monthly rows."""
     stored = _stored_cleaned(spark, folder)
+    totals = populations.finding_totals(stored["findings"])
     dated = populations.dated_findings(
-        populations.enriched_findings(stored["findings"], populations.joinable_dimension(stored["contests"]))
+        populations.with_contests(totals, populations.joinable_dimension(stored["contests"]))
     )
     income.write_income_exports(dated, job_dir(spark, "income", folder))
     return trends.monthly_income(dated)
@@ -408,8 +408,10 @@ def income_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _saved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Saved selections, joined totals and contests; the totals are stored, so that findings are read once."""
     p = _pops(spark, folder)
-    return tables.view_requests(spark, folder), p.joined, p.dimension
+    shared_dir(spark)
+    return tables.view_requests(spark, folder), p.joined_totals.checkpoint(), p.dimension
 
 
 def saved_view_top_handles(spark: SparkSession, folder: str) -> DataFrame:

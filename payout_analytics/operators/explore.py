@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from payout_analytics.functions import clip_share, iso_week_label, month_label, share_denominator, year_label
 from payout_analytics.operators import sql_fragments as sql
+from payout_analytics.operators.populations import MEASURES
 from payout_analytics.operators.ranking import top_n, top_n_per_group, with_share_of_max
 
 DEFAULT_TOP_N = 20
@@ -22,53 +23,41 @@ CELL_COLUMNS = [
 ]
 
 
-def _cell_measures(prefix: str = "") -> list[Column]:
+def _cell_measures() -> list[Column]:
     return [
-        F.sum(f"{prefix}native").alias("native_exact"),
-        F.sum(f"{prefix}usd").alias("usd_exact"),
-        F.sum(f"{prefix}reports").cast("bigint").alias("total_reports"),
-        F.sum(f"{prefix}high").cast("bigint").alias("high_all"),
-        F.sum(f"{prefix}med_low").cast("bigint").alias("med_all"),
-        F.sum(f"{prefix}gas").cast("bigint").alias("gas_all"),
+        F.sum("native").alias("native_exact"),
+        F.sum("usd").alias("usd_exact"),
+        F.sum("reports").alias("total_reports"),
+        F.sum("high").alias("high_all"),
+        F.sum("med_low").alias("med_all"),
+        F.sum("gas").alias("gas_all"),
     ]
 
 
 def payout_cells_exact(rows: DataFrame, keys: list[str] | None = None, with_coins: bool = True) -> DataFrame:
-    """Aggregate EXPLORE rows to cells, keeping exact decimal sums (``usd_exact``, ``native_exact``).
+    """Aggregate EXPLORE findings or totals to cells, keeping exact decimal sums (``usd_exact``, ``native_exact``).
 
     The contest attributes depend on the contest alone and ride along as
-    grouping keys.  ``coins`` (every row's coin, duplicates kept, sorted) is
-    built from per-coin counts: rows are first aggregated per (cell, coin)
-    with map-side partial aggregation, and only the handful of distinct
-    coins of a cell are collected, then expanded with ``array_repeat``.  A
-    cell holding a large share of all rows therefore never gathers its rows
-    in one task.  ``rows`` may also be rows already aggregated to (cell,
-    coin) that carry a ``reports`` count instead of ``finding``.
+    grouping keys.  ``coins`` (every finding's coin, duplicates kept, sorted) is
+    built from per-coin counts: only the handful of distinct coins of a cell
+    are collected, then expanded with ``array_repeat``.  Totals have one row
+    per coin already; findings are summed up to that first.
     """
     keys = list(keys or [])
     cell = keys + CONTEST_KEYS + ["handle"]
-    prepared = rows
-    if "reports" not in rows.columns:
-        prepared = rows.withColumn("reports", F.when(F.col("finding").isNotNull(), 1).otherwise(0))
     if with_coins:
-        per_coin = prepared.groupBy(*cell, "coin").agg(
-            F.sum("native").alias("native"),
-            F.sum("usd").alias("usd"),
-            F.sum("reports").alias("reports"),
-            F.sum("high").alias("high"),
-            F.sum("med_low").alias("med_low"),
-            F.sum("gas").alias("gas"),
-            F.count(F.lit(1)).alias("coin_rows"),
-        )
+        per_coin = rows
+        if "finding" in rows.columns:
+            per_coin = rows.groupBy(*cell, "coin").agg(*[F.sum(m).alias(m) for m in MEASURES])
         grouped = per_coin.groupBy(*cell).agg(
             *_cell_measures(),
-            F.array_sort(F.collect_list(F.struct("coin", F.col("coin_rows").cast("int").alias("n")))).alias("coin_counts"),
+            F.array_sort(F.collect_list(F.struct("coin", F.col("rows").cast("int").alias("n")))).alias("coin_counts"),
         )
         grouped = grouped.withColumn(
             "coins", F.flatten(F.transform("coin_counts", lambda x: F.array_repeat(x["coin"], x["n"])))
         ).drop("coin_counts")
     else:
-        grouped = prepared.groupBy(*cell).agg(*_cell_measures())
+        grouped = rows.groupBy(*cell).agg(*_cell_measures())
     return grouped.withColumnRenamed("repo", "contest_report_repo").withColumns(
         {
             "handle_norm": F.lower("handle"),

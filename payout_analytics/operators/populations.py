@@ -5,7 +5,8 @@ start parsed) -> ``EXPLORE`` (default dashboard range, complete contest
 fields); ``ELIGIBLE`` (start year >= ``min_year``) feeds the stored rollups.
 
 Contest fields are parsed once per contest in :func:`contest_dimension` and
-joined to findings afterwards.  The dimension is a small fraction of the
+joined afterwards, for aggregations to findings that are already summed up
+(:func:`finding_totals`).  The dimension is a small fraction of the
 findings (about one contest per hundred findings); the join is left to AQE,
 which broadcasts it while its measured size is under the broadcast threshold
 and falls back to a sort-merge join (with skew splitting) beyond it.
@@ -49,6 +50,7 @@ EXPLORE_COLUMNS = [
     "contest_sponsor", "repo", "contest_start", "year", "month", "week",
 ]
 ELIGIBLE_COLUMNS = ["contest", "handle", "finding", "usd"]
+MEASURES = ["usd", "native", "high", "med_low", "gas", "reports", "rows"]
 
 
 def usd_or_zero(col: str = "award_usd") -> F.Column:
@@ -94,37 +96,59 @@ def joinable_dimension(contests: DataFrame, org: str = DEFAULT_REPO_ORG) -> Data
     return unique_contests(contest_dimension(contests, org))
 
 
-def enriched_findings(findings: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The JOINED population: findings whose contest exists, with contest fields.
+def finding_measures(findings: DataFrame) -> DataFrame:
+    """Cleaned findings with what analyses sum up (``MEASURES``).
 
-    Adds the lower-cased ``handle_norm``, ``usd`` and ``native`` with null read
-    as 0, ``coin`` with null read as ``USD`` and the three severity flags.
-    Orphan findings drop; repeated rows stay.
+    ``usd`` and ``native`` read null as 0 and ``coin`` reads null as ``USD``;
+    ``high``, ``med_low`` and ``gas`` are severity flags, ``reports`` is 1 for
+    a finding with an id and ``rows`` is always 1.
     """
     flags = severity_flags(F.col("finding"))
-    contests = dimension.select(
-        F.col("contestid").alias("contest"),
-        F.col("title").alias("contest_title"),
-        F.col("sponsor").alias("contest_sponsor"),
-        "repo",
-        F.col("start_ts").alias("contest_start"),
-    )
-    return findings.join(contests, "contest", "inner").select(
+    return findings.select(
         "contest",
         "handle",
-        normalize_handle(F.col("handle")).alias("handle_norm"),
         "finding",
+        F.coalesce(F.col("award_coin"), F.lit("USD")).alias("coin"),
         usd_or_zero().alias("usd"),
         F.coalesce(F.col("award"), F.lit(0).cast(NATIVE_TYPE)).alias("native"),
-        F.coalesce(F.col("award_coin"), F.lit("USD")).alias("coin"),
-        "contest_title",
-        "contest_sponsor",
+        *[flag.alias(name) for name, flag in flags.items()],
+        F.when(F.col("finding").isNotNull(), 1).otherwise(0).alias("reports"),
+        F.lit(1).alias("rows"),
+    )
+
+
+def finding_totals(findings: DataFrame) -> DataFrame:
+    """The measures of cleaned findings summed up per contest, exact handle and coin.
+
+    Analyses join contests to these totals, not to findings: the sums are
+    partial before the shuffle, so a contest or handle with a large share of
+    all findings has few rows left by the time rows meet by contest.
+    """
+    return finding_measures(findings).groupBy("contest", "handle", "coin").agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
+def with_contests(measured: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Findings or totals whose contest exists, with contest fields, period labels and ``handle_norm``.
+
+    The labels are made once per contest.
+    """
+    contests = dimension.select(
+        F.col("contestid").alias("contest"),
+        F.col("title").alias("contest_title"),
+        F.col("sponsor").alias("contest_sponsor"),
         "repo",
-        "contest_start",
-        flags["high"].alias("high"),
-        flags["med_low"].alias("med_low"),
-        flags["gas"].alias("gas"),
+        F.col("start_ts").alias("contest_start"),
     )
+    joined = measured.join(with_period_labels(contests), "contest", "inner")
+    return joined.withColumn("handle_norm", normalize_handle(F.col("handle")))
+
+
+def enriched_findings(findings: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The JOINED population: findings whose contest exists, with measures and contest fields.
+
+    Orphan findings drop; repeated rows stay.
+    """
+    return with_contests(finding_measures(findings), dimension)
 
 
 def with_period_labels(df: DataFrame, ts: str = "contest_start") -> DataFrame:
@@ -139,16 +163,19 @@ def with_period_labels(df: DataFrame, ts: str = "contest_start") -> DataFrame:
 
 
 def dated_findings(joined: DataFrame) -> DataFrame:
-    """The DATED population: joined findings whose contest start parsed, with period labels."""
-    return with_period_labels(joined.filter(F.col("contest_start").isNotNull()))
+    """The DATED population: joined findings (or totals) whose contest start parsed."""
+    return joined.filter(F.col("contest_start").isNotNull())
 
 
-def eligible_findings(findings: DataFrame, dimension: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
-    """The ELIGIBLE population: findings of existing contests that started in or after ``min_year``."""
+def of_eligible_contests(measured: DataFrame, dimension: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    """Findings or totals of existing contests that started in or after ``min_year``."""
     allowed = dimension.filter(F.year("start_date") >= min_year).select(F.col("contestid").alias("contest"))
-    return findings.join(allowed, "contest", "left_semi").select(
-        "contest", "handle", "finding", usd_or_zero().alias("usd")
-    )
+    return measured.join(allowed, "contest", "left_semi")
+
+
+def eligible_findings(findings: DataFrame, dimension: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    """The ELIGIBLE population: findings, with measures, of contests that started in or after ``min_year``."""
+    return of_eligible_contests(finding_measures(findings), dimension, min_year)
 
 
 def contests_with_findings(findings: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -171,14 +198,14 @@ def default_date_range(findings: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def within_default_range(dated: DataFrame, date_range: DataFrame) -> DataFrame:
-    """DATED rows whose start lies between the default range's two midnights, inclusive.
+def within_default_range(dimension: DataFrame, date_range: DataFrame) -> DataFrame:
+    """Contests that started between the default range's two midnights, inclusive.
 
     The range is a one-row table, broadcast to every task.
     """
     return (
-        dated.crossJoin(F.broadcast(date_range))
-        .filter(F.col("contest_start").between(F.col("range_start"), F.col("range_end")))
+        dimension.crossJoin(F.broadcast(date_range))
+        .filter(F.col("start_ts").between(F.col("range_start"), F.col("range_end")))
         .drop("range_start", "range_end")
     )
 
@@ -212,7 +239,7 @@ def filter_date_range(df, start, end, whole_end_day: bool = False) -> DataFrame:
 def filter_members(df: DataFrame, sponsors=None, handles=None, coins=None) -> DataFrame:
     """Three ANDed membership filters on sponsor, lower-cased handle and coin; an empty list filters nothing.
 
-    Applied per finding, before any grouping.  Matching is exact.
+    Applied per contest, handle and coin, before any further grouping.  Matching is exact.
     """
     for column, values in (("contest_sponsor", sponsors), ("handle_norm", handles), ("coin", coins)):
         if values:
@@ -220,15 +247,17 @@ def filter_members(df: DataFrame, sponsors=None, handles=None, coins=None) -> Da
     return df
 
 
-def explore_population(dated: DataFrame, date_range: DataFrame) -> DataFrame:
-    """The EXPLORE population: DATED rows in the default range with complete contest fields."""
-    return complete_contest_fields(within_default_range(dated, date_range))
+def explore_population(measured: DataFrame, dimension: DataFrame, date_range: DataFrame) -> DataFrame:
+    """The EXPLORE population: findings or totals of contests in the default range with complete fields."""
+    return complete_contest_fields(with_contests(measured, within_default_range(dimension, date_range)))
 
 
 class Populations:
     """The populations of one input snapshot, built lazily from the raw exports.
 
     Every attribute is a lazy DataFrame; nothing is computed until an action.
+    Those named ``*_totals`` hold the same population summed up per contest,
+    exact handle and coin, which is what aggregations should start from.
     Jobs that produce several outputs from one snapshot share these plans.
     """
 
@@ -270,25 +299,49 @@ class Populations:
 
         return cls(finding_rows(spark, folder), contest_rows(spark, folder), **kwargs)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        return finding_totals(self.findings)
+
     @property
     def joined(self) -> DataFrame:
         return enriched_findings(self.findings, self.dimension)
 
+    @property
+    def joined_totals(self) -> DataFrame:
+        return with_contests(self.totals, self.dimension)
+
     @property
     def dated(self) -> DataFrame:
         return dated_findings(self.joined)
 
+    @property
+    def dated_totals(self) -> DataFrame:
+        return dated_findings(self.joined_totals)
+
     @property
     def eligible(self) -> DataFrame:
         return eligible_findings(self.findings, self.dimension, self.min_year)
 
+    @property
+    def eligible_totals(self) -> DataFrame:
+        return of_eligible_contests(self.totals, self.dimension, self.min_year)
+
     @property
     def date_range(self) -> DataFrame:
         return default_date_range(self.findings, self.dimension)
 
+    @property
+    def in_range_totals(self) -> DataFrame:
+        return with_contests(self.totals, within_default_range(self.dimension, self.date_range))
+
     @property
     def explore(self) -> DataFrame:
-        return explore_population(self.dated, self.date_range)
+        return explore_population(finding_measures(self.findings), self.dimension, self.date_range)
+
+    @property
+    def explore_totals(self) -> DataFrame:
+        return explore_population(self.totals, self.dimension, self.date_range)
 
     def explore_with(
         self,
@@ -299,12 +352,12 @@ class Populations:
         coins=None,
         whole_end_day: bool = False,
     ) -> DataFrame:
-        """EXPLORE under explicit dashboard filters instead of the defaults.
+        """EXPLORE totals under explicit dashboard filters instead of the defaults.
 
         ``start``/``end`` (dates) apply only when both are given; the lists
         are exact membership filters, an empty list filtering nothing.
         """
-        rows = filter_date_range(self.dated, start, end, whole_end_day)
+        rows = filter_date_range(self.dated_totals, start, end, whole_end_day)
         return complete_contest_fields(filter_members(rows, sponsors, handles, coins))
 
 

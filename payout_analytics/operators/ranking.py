@@ -50,15 +50,11 @@ def with_share_of_max(
 def with_shares_of_max(df: DataFrame, outputs: dict[str, str], keys: list[str] | None = None) -> DataFrame:
     """Several share-of-maximum columns at once (``{value column: output column}``).
 
-    Without keys all maxima come from one one-row aggregate, joined once.
+    All maxima come from one aggregate that is joined back, so a group of any
+    size never has to meet in one task.  Keys must not be null.
     """
-    if keys:
-        window = Window.partitionBy(*keys)
-        return df.withColumns(
-            {out: clip_share(F.col(v), share_denominator(F.max(v).over(window))) for v, out in outputs.items()}
-        )
-    maxima = df.agg(*[F.max(v).alias(f"__max_{i}") for i, v in enumerate(outputs)])
-    joined = df.crossJoin(F.broadcast(maxima))
+    maxima = df.groupBy(*keys or []).agg(*[F.max(v).alias(f"__max_{i}") for i, v in enumerate(outputs)])
+    joined = df.join(maxima, keys) if keys else df.crossJoin(F.broadcast(maxima))
     shared = joined.withColumns(
         {
             out: clip_share(F.col(v), share_denominator(F.col(f"__max_{i}")))

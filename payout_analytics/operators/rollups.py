@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payout_analytics.functions import normalize_handle, round_cents, severity_flags
+from payout_analytics.functions import normalize_handle, round_cents
 from payout_analytics.operators import sql_fragments as sql
 from payout_analytics.operators.populations import usd_or_zero
 
@@ -30,13 +30,12 @@ LEADERBOARD_COLUMNS = [
 
 
 def _report_measures() -> list[F.Column]:
-    flags = severity_flags(F.col("finding"))
     return [
         F.round(F.sum("usd"), 2).alias("prize_exact"),
-        F.count(F.lit(1)).alias("total_reports"),
-        F.sum(flags["high"]).cast("bigint").alias("high_all"),
-        F.sum(flags["med_low"]).cast("bigint").alias("med_all"),
-        F.sum(flags["gas"]).cast("bigint").alias("gas_all"),
+        F.sum("rows").alias("total_reports"),
+        F.sum("high").alias("high_all"),
+        F.sum("med_low").alias("med_all"),
+        F.sum("gas").alias("gas_all"),
     ]
 
 
@@ -166,10 +165,10 @@ def contest_standings(joined: DataFrame) -> DataFrame:
     # keep the aggregation buffers fixed-width (hash aggregation).
     per_cell = joined.groupBy("contest", "contest_title", "contest_sponsor", "handle_norm").agg(
         F.sum("usd").alias("usd_exact"),
-        F.count(F.lit(1)).alias("findings"),
-        F.sum("high").cast("bigint").alias("high"),
-        F.sum("med_low").cast("bigint").alias("med_low"),
-        F.sum("gas").cast("bigint").alias("gas"),
+        F.sum("rows").alias("findings"),
+        F.sum("high").alias("high"),
+        F.sum("med_low").alias("med_low"),
+        F.sum("gas").alias("gas"),
     )
     window = Window.partitionBy("contest").orderBy(F.col("usd_exact").desc(), F.col("handle_norm"))
     return per_cell.select(
@@ -187,10 +186,11 @@ def contest_standings(joined: DataFrame) -> DataFrame:
 
 
 def _per_contest_totals(findings: DataFrame) -> DataFrame:
-    return findings.groupBy("contest").agg(
-        F.sum(usd_or_zero()).alias("usd_exact"),
-        F.count(F.lit(1)).alias("findings"),
-        F.countDistinct(normalize_handle(F.col("handle"))).alias("handles"),
+    per_handle = findings.groupBy("contest", normalize_handle(F.col("handle")).alias("handle_norm")).agg(
+        F.sum(usd_or_zero()).alias("usd"), F.count(F.lit(1)).alias("rows")
+    )
+    return per_handle.groupBy("contest").agg(
+        F.sum("usd").alias("usd_exact"), F.sum("rows").alias("findings"), F.count(F.lit(1)).alias("handles")
     )
 
 

@@ -33,11 +33,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payout_analytics.functions import iso_week_label, month_label, year_label
 from payout_analytics.operators import explore, participation, trends
 from payout_analytics.operators import sql_fragments as sql
 from payout_analytics.operators.explore import _share_within
-from payout_analytics.operators.populations import complete_contest_fields
+from payout_analytics.operators.populations import MEASURES, complete_contest_fields
 from payout_analytics.operators.ranking import top_n_per_group
 from payout_analytics.session import shared_dir
 
@@ -94,25 +93,9 @@ def _with_bucket(df: DataFrame) -> DataFrame:
 
 
 def selection_grain(joined: DataFrame) -> DataFrame:
-    """JOINED rows of complete contests aggregated to (contest, exact handle, coin), with period labels."""
-    rows = complete_contest_fields(joined).withColumn(
-        "reports", F.when(F.col("finding").isNotNull(), 1).otherwise(0)
-    )
-    grain = rows.groupBy(*explore.CONTEST_KEYS, "handle", "handle_norm", "coin").agg(
-        F.sum("native").alias("native"),
-        F.sum("usd").alias("usd"),
-        F.sum("reports").alias("reports"),
-        F.sum("high").alias("high"),
-        F.sum("med_low").alias("med_low"),
-        F.sum("gas").alias("gas"),
-    )
-    return _with_bucket(grain).withColumns(
-        {
-            "month": month_label(F.col("contest_start")),
-            "year": year_label(F.col("contest_start")),
-            "week": iso_week_label(F.col("contest_start")),
-        }
-    )
+    """JOINED findings or totals of complete contests summed up per (contest, exact handle, coin), with period labels."""
+    keys = [*explore.CONTEST_KEYS, "month", "year", "week", "handle", "handle_norm", "coin"]
+    return _with_bucket(complete_contest_fields(joined).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
 def facet_grain(joined: DataFrame) -> DataFrame:
@@ -322,7 +305,7 @@ def _handle_totals(selections: DataFrame, joined: DataFrame, dimension: DataFram
     per_contest = (
         complete_contest_fields(joined)
         .groupBy("handle_norm", "contest_start")
-        .agg(F.sum("usd").alias("usd"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("usd").alias("usd"), F.sum("rows").alias("rows"))
         .withColumn("month_start", F.trunc("contest_start", "month"))
         .checkpoint()
     )

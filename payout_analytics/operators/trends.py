@@ -35,9 +35,8 @@ def yearly_income(dated: DataFrame) -> DataFrame:
 
 def latest_month_top(dated: DataFrame, n: int = LATEST_MONTH_TOP_N) -> DataFrame:
     """Top n earners of the greatest month that has dated findings."""
-    income = _income(dated, "month")
     latest = dated.agg(F.max("month").alias("month"))
-    in_latest = income.join(F.broadcast(latest), "month", "left_semi").select(
+    in_latest = _income(dated.join(F.broadcast(latest), "month", "left_semi"), "month").select(
         "handle_norm", "month", F.col("usd_exact").cast("double").alias("award_usd")
     )
     ranked = top_n(in_latest, [F.col("award_usd").desc(), F.col("handle_norm")], n)

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from payout_analytics.operators.cleaning import clean_contests, clean_findings, duplicate_contest_ids
-from payout_analytics.operators.populations import DEFAULT_MIN_YEAR, eligible_findings, joinable_dimension
+from payout_analytics.operators.populations import (
+    DEFAULT_MIN_YEAR,
+    finding_totals,
+    joinable_dimension,
+    of_eligible_contests,
+)
 from payout_analytics.operators.rollups import contest_results, leaderboard_snapshot
 from payout_analytics.sources import snapshot
 
@@ -62,13 +68,16 @@ def sync_snapshot(
     contests = spark.read.parquet(contests_path)
     findings = spark.read.parquet(findings_path)
     dimension = joinable_dimension(contests)
-    eligible = eligible_findings(findings, dimension, min_year)
+    eligible = of_eligible_contests(finding_totals(findings), dimension, min_year).persist(StorageLevel.MEMORY_AND_DISK)
     rest = {
         "contest_results": contest_results(eligible, dimension),
         "leaderboard_snapshot": leaderboard_snapshot(eligible),
         "import_meta": import_meta(spark, min_year, sources or {}, now),
     }
-    for name, df in rest.items():
-        df.write.mode("errorifexists").parquet(snapshot.table_dir(root, version, name))
+    try:
+        for name, df in rest.items():
+            df.write.mode("errorifexists").parquet(snapshot.table_dir(root, version, name))
+    finally:
+        eligible.unpersist()
     snapshot.commit(spark, root, version, SNAPSHOT_TABLES)
     return version

@@ -44,3 +44,20 @@ def test_explicit_filters(spark, small_dir):
     rows = pops.explore_with("2022-01-01", "2023-12-31", sponsors=[sponsor])
     assert rows.filter(f"contest_sponsor <> '{sponsor}'").count() == 0
     assert rows.filter("contest_start < timestamp_ntz'2022-01-01 00:00:00'").count() == 0
+
+
+@pytest.mark.parametrize("name", ["contest_results", "payout_cells", "contest_standings", "explore_kpis", "time_coverage", "approx_contest_participants"])
+def test_findings_are_summed_up_before_they_meet_by_contest(spark, small_dir, name):
+    """Without broadcasts, rows of the findings reach their first exchange only through a partial aggregate."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_text(getattr(jobs, name)(spark, small_dir)).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    scans = [n for n, line in enumerate(lines) if "finding_rows.parquet" in line]
+    assert scans
+    for scan in scans:
+        above = lines[: scan + 1]
+        exchange = max(n for n, line in enumerate(above) if "Exchange hashpartitioning" in line)
+        assert any("HashAggregate" in line and "partial_" in line or "HashAggregate(keys" in line for line in above[exchange + 1 :]), name
