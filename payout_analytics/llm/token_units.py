@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from tokenizers import Tokenizer
 
@@ -20,8 +20,9 @@ _OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
 
 # White space for Python's split() only.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-# Marks that are never joined with an ASCII letter before them.
-_MARKS = frozenset(".,;:!?")
+# Marks that are never joined with a Latin letter before them.  Special tokens don't end with them.
+_MARKS = ".,;:!?*#$%&"
+_LAST_LATIN = "\u024f"
 
 # Byte-level vocabularies write bytes as letters.  Of those in Latin letters, 0x80 to 0xA0 and 0xAD have stand-ins.
 _BYTE_LETTERS = {byte: 290 + n for n, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
@@ -54,24 +55,25 @@ class UnitEncoder:
         return (text.lower() if text.isascii() else text).split()
 
     def _learn(self, parts: set[str]) -> None:
-        marked = [part for part in parts if part[-1] in _MARKS and "A" <= part[-2:-1] <= "z" and part[-2].isalpha()]
-        seen, plain = self.seen, parts.difference(marked)
-        plain.update({part for whole in marked for part in (whole[:-1], whole[-1])} - seen.keys())
+        seen, bare = self.seen, ((part, part.rstrip(_MARKS)) for part in parts if part[-1] in _MARKS)
+        marked = {part: (word, part[len(word) :]) for part, word in bare if word and word[-1] <= _LAST_LATIN and word[-1].isalpha()}
+        plain = parts.difference(marked).union({piece for pieces in marked.values() for piece in pieces}.difference(seen))
         if self.words_only:  # a word of Latin letters is one piece already, which saves preparing it
             tokenize, value = self.tokenizer.model.tokenize, self.value
             words = [part for part in plain if part.isalpha() and max(part) <= "\xff"]
-            spelled = ((word, word.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)) for word in words)
+            spelled = ((word, word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)) for word in words)
             seen.update((word, value([token.id for token in tokenize(letters)])) for word, letters in spelled)
             plain.difference_update(words)
         plain = list(plain)
         seen.update(zip(plain, self.encode(plain), strict=True))
-        seen.update((part, seen[part[:-1]] + seen[part[-1]]) for part in marked)
+        seen.update((part, seen[word] + seen[marks]) for part, (word, marks) in marked.items())
 
-    def __call__(self, texts: list[str]) -> list[list[object]]:
+    def __call__(self, texts: list[str]) -> list[Iterator[object]]:
         """The values of each text's parts, in order."""
         cut = [self._cut(text) for text in texts]
         if len(self.seen) > REMEMBERED_PARTS:
             self.seen = dict(self.frequent)
-        self._learn(set().union(*cut) - self.seen.keys() - {""})
+        # Unlike "-" with the keys, difference() doesn't walk through all that is remembered.
+        self._learn(set().union(*cut).difference(self.seen))
         look = self.seen.__getitem__
-        return [list(map(look, parts)) if parts != [""] else [] for parts in cut]
+        return [map(look, parts) for parts in cut]

@@ -61,7 +61,7 @@ class WaveletMatrix:
         planes, n_bits = [], int(values.max()).bit_length() if len(values) else 0
         values = values.astype(np.uint16) if n_bits <= 16 else values
         for shift in reversed(range(n_bits)):
-            ones = (values >> shift & 1).astype(bool)
+            ones = values & values.dtype.type(1 << shift) != 0
             planes.append(np.packbits(ones, bitorder="little"))
             values = np.concatenate([values[~ones], values[ones]])
         return cls(len(values), planes)
