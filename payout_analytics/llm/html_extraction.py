@@ -40,14 +40,21 @@ FURNITURE_TAGS = {
     "aside", "button", "canvas", "datalist", "dialog", "fieldset", "footer", "form", "head", "iframe", "input", "menu", "nav",
     "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title",
 }
-# Words in class, id or role that name such parts of a page.
+# Classes, roles and ids that name such parts of a page.  Only whole names count: "with-sidebar" or "share-price" say something else.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo",
     "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "banner-ad", "comment-form", "comment-list", "comments-area", "comments-section", "cookie-banner",
+    "cookie-bar", "cookie-consent", "cookie-notice", "disqus-thread", "left-sidebar", "main-menu", "main-nav", "main-navigation", "nav-bar", "nav-menu",
+    "newsletter-signup", "page-footer", "related-articles", "related-links", "related-posts", "right-sidebar", "search-box", "search-form", "share-bar", "share-buttons",
+    "share-links", "sidebar-left", "sidebar-right", "site-footer", "site-nav", "site-navigation", "social-links", "social-share", "widget-area",
 }
 # Elements that are content whatever they are named.
 CONTENT_TAGS = {"html", "body", "main", "article"}
+# Elements that may also hold a whole page, unlike other furniture.
+WRAPPER_TAGS = {"fieldset", "form", "header"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements without an end tag.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that flow within a block; all others start a new one.
@@ -63,28 +70,82 @@ _RAW_TAGS = {"script", "style", "textarea", "title"}
 _LIMITS = {"table", "ul", "ol", "dl", "article", "section", "div", "body", "main"}
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[^<]+|<""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+
+
+def attributes_of(tag_text: str) -> dict[str, str]:
+    """Values by lower-case name; of an attribute that is repeated, the first one counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(tag_text):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    # Browsers show "until-found" text to whoever searches for it.
+    hidden = attributes.get("hidden", "until-found").strip().lower() != "until-found"
+    return hidden or attributes.get("aria-hidden", "").strip().lower() == "true" or bool(_NOT_SHOWN.search(attributes.get("style", "")))
+
+
+def _is_furniture(names: str) -> bool:
+    return not FURNITURE_NAMES.isdisjoint(names.lower().replace("_", "-").split())
 
 
 class Node:
-    """An element with its child elements; block elements also have their own text, piece by piece in ``items``."""
+    """An element with its child elements; block elements also have their own text, piece by piece in ``items``.
+
+    ``marks`` is "main" or "article" for an element that says so, ``within`` the last such mark on the way down
+    to it, and ``covers`` links the furniture around it.
+    """
 
-    __slots__ = ("furniture", "items", "label", "tag")
+    __slots__ = ("covers", "furniture", "items", "label", "marks", "named_by_id", "tag", "within")
 
-    def __init__(self, tag: str, attributes: str = ""):
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+    def __init__(self, tag: str, attributes: str = "", parent: Node | None = None):
+        found = attributes_of(attributes) if len(attributes) > 1 else {}
+        names = " ".join(found[key] for key in ("class", "id", "role") if key in found).lower()
         self.tag, self.label, self.items = tag, f"{tag} {names}".strip(), []
-        # "has-sidebar" and the like describe what else a page has.
-        words = {word for name in names.split() if not name.startswith(("has-", "no-", "with-")) for word in [name, *re.split(r"[-_]", name)]}
-        named = tag not in CONTENT_TAGS and (bool(words & FURNITURE_NAMES) or bool(attributes and _HIDDEN.search(attributes)))
-        self.furniture = tag in FURNITURE_TAGS or named
+        self.marks = "main" if tag == "main" or "main" in found.get("role", "").lower().split() else "article" if tag == "article" else ""
+        around = parent.within if parent else ""
+        self.within = self.marks or around
+        self.covers = None if parent is None else (parent, parent.covers) if parent.furniture else parent.covers
+        self.furniture, self.named_by_id = tag in FURNITURE_TAGS or (tag == "header" and not around), False
+        if found and not self.furniture and not self.marks and tag not in CONTENT_TAGS:
+            self.furniture = _is_furniture(f"{found.get('class', '')} {found.get('role', '')}") or _hidden(found)
+            if not self.furniture and tag not in HEADINGS:  # a heading's id repeats its words
+                self.furniture = self.named_by_id = _is_furniture(found.get("id", ""))
+
+
+def _text_size(node: Node) -> int:
+    work, size = [node], 0
+    while work:
+        for item in work.pop().items:
+            if isinstance(item, str):
+                size += len(item)
+            elif not item.furniture:
+                work.append(item)
+    return size
+
+
+def _uncover(marked: list[Node]) -> None:
+    """What holds the main element, or the longest article, is no furniture whatever it is named."""
+    mains = [node for node in marked if node.marks == "main"]
+    articles = [node for node in marked if node.marks == "article"]
+    for node in [*mains, *([max(articles, key=_text_size)] if any(node.covers for node in articles) else [])]:
+        covers, around = node.covers, []
+        while covers:
+            around.append(covers[0])
+            covers = covers[1]
+        if node.marks == "main" or all(cover.tag in WRAPPER_TAGS or cover.tag not in FURNITURE_TAGS for cover in around):
+            for cover in around:
+                cover.furniture = False
 
 
 def parse(page: str) -> Node:
     """The page's tree; end tags may lack, and tags that don't fit are skipped."""
     root = Node("html")
     stack, at, end = [root], 0, len(page)
+    marked: list[Node] = []
     while at < end:
         match = _TOKEN.match(page, at)
         at = match.end()
@@ -108,13 +169,21 @@ def parse(page: str) -> Node:
             place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in ends or stack[i].tag in _LIMITS), 0)
             if place and stack[place].tag in ends:
                 del stack[place:]
-        node = Node(tag, match[3])
+        node = Node(tag, match[3], stack[-1])
         stack[-1].items.append(node)
+        if node.marks and stack[-1].within != "article":  # articles in an article are parts of it
+            marked.append(node)
+        if tag in HEADINGS and node.within:  # so does the id of a section that has a heading
+            section = next((other for other in reversed(stack) if other.tag == "section"), None)
+            if section and section.named_by_id:
+                section.furniture = section.named_by_id = False
         if tag in _RAW_TAGS:
             stop = re.compile(f"</{tag}", re.I).search(page, at)
             at = stop.start() if stop else end
         if tag not in VOID_TAGS and not match[3].endswith("/"):
             stack.append(node)
+    if any(node.covers for node in marked):
+        _uncover(marked)
     return root
 
 
@@ -137,11 +206,11 @@ def text_blocks(node: Node, path: str = "", inside: bool = False) -> Iterator[tu
                 pieces.append(item)
             elif item.tag == "br":
                 pieces.append(" ")
-            elif not item.furniture and not (item.tag == "header" and not inside):
+            elif not item.furniture:
                 own = item.tag in INLINE_TAGS
                 if not own:
                     yield from done(path, inside)
-                work.append((iter(item.items), path if own else f"{path}/{item.label}", inside or item.tag in ("article", "main") or "role=main" in item.label, own))
+                work.append((iter(item.items), path if own else f"{path}/{item.label}", inside or bool(item.marks), own))
                 break
         else:
             if not inline:

@@ -11,6 +11,18 @@ def test_article_blocks_in_page_order():
     assert extract_text(ARTICLE) == "Title & more\nOne\nTwo inline x\nfirst\nsecond\na b"
 
 
+def test_names_that_only_contain_a_word_for_furniture_drop_nothing():
+    body = "<h2 id='share-price-history'>Prices</h2><section id='related-work'><p>Others</p></section><section id='search'><h3>Search</h3><p>Trees</p></section>"
+    for around in ("div class='content-with-sidebar'", "div class='sidebar'", "form id=search", "div class='widget' style='display:none'"):
+        page = f"<body><{around}><article>{body}<h2 id=comments>Last</h2></article></{around.split()[0]}><div class='sidebar'>Also</div></body>"
+        assert extract_text(page) == "Prices\nOthers\nSearch\nTrees\nLast", around
+
+
+def test_only_hidden_elements_are_hidden():
+    shown = "<p title='The hidden cost'>a</p><p class='relative hidden md:block'>b</p><p data-x='display:none'>c</p><p aria-hidden=false>d</p>"
+    assert extract_text(shown + "<p hidden>e</p><p aria-hidden='true'>f</p><p style='color:red; display: none'>g</p><p HIDDEN=''>h</p>") == "a\nb\nc\nd"
+
+
 def test_odd_pages():
     assert extract_text("") == "" and extract_text("<p") == "<p"
     assert extract_text("just text &lt;b&gt;") == "just text <b>"
