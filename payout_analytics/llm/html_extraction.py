@@ -9,7 +9,9 @@ only small trees of hashes are shuffled.
 
 Slots hold content, but also the menus, adverts and notices that change from page to page.
 These are told apart by the element that a slot lies in (``FURNITURE_TAGS``, ``FURNITURE_NAMES``).
-If the page marks its article, content is what lies inside it.
+If the page marks its main element, or an article with most of the text that varies, content is
+what lies in such elements.  Otherwise all text that varies is content, since articles may also be
+teasers beside an unmarked text.
 
 Blocks of the text follow each other in page order, one per line, with character references
 decoded and white space turned into single spaces.  Null, empty and content-less pages give an
@@ -22,6 +24,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -187,11 +190,17 @@ def parse(page: str) -> Node:
     return root
 
 
-def text_blocks(node: Node, path: str = "", inside: bool = False) -> Iterator[tuple[int, bool, str]]:
-    """Each block of text that isn't furniture: a hash of its place in the tree and its text, whether an article has it, the text."""
+# Numbers of the marked elements that blocks lie in; articles outside a main element count from 1.
+OUTSIDE, MAIN = 0, -1
+
+
+def text_blocks(node: Node, path: str = "", inside: int = OUTSIDE) -> Iterator[tuple[int, int, str]]:
+    """Each block of text that isn't furniture: a hash of its place in the tree and its text, the marked element that has it, the text."""
     pieces: list[str] = []
 
-    def done(path: str, inside: bool) -> Iterator[tuple[int, bool, str]]:
+    articles = 0
+
+    def done(path: str, inside: int) -> Iterator[tuple[int, int, str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
@@ -210,7 +219,12 @@ def text_blocks(node: Node, path: str = "", inside: bool = False) -> Iterator[tu
                 own = item.tag in INLINE_TAGS
                 if not own:
                     yield from done(path, inside)
-                work.append((iter(item.items), path if own else f"{path}/{item.label}", inside or bool(item.marks), own))
+                within = inside
+                if item.marks == "main":
+                    within = MAIN
+                elif item.marks and not inside:
+                    within = articles = articles + 1
+                work.append((iter(item.items), path if own else f"{path}/{item.label}", within, own))
                 break
         else:
             if not inline:
@@ -355,8 +369,14 @@ def host_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFram
 def extract_text(page: str, template: set[int] | frozenset[int] = frozenset()) -> str:
     """The page's main text without what its host's template has."""
     found = [(inside, text) for place, inside, text in text_blocks(parse(page)) if place not in template]
-    marked = any(inside for inside, _ in found)
-    return "\n".join(text for inside, text in found if inside or not marked)
+    sizes: Counter[int] = Counter()
+    for inside, text in found:
+        sizes[inside] += len(text)
+    if sizes[MAIN]:
+        found = [(inside, text) for inside, text in found if inside == MAIN]
+    elif 2 * max((size for inside, size in sizes.items() if inside != OUTSIDE), default=0) > sizes.total():
+        found = [(inside, text) for inside, text in found if inside != OUTSIDE]
+    return "\n".join(text for _, text in found)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,14 @@ def test_only_hidden_elements_are_hidden():
     assert extract_text(shown + "<p hidden>e</p><p aria-hidden='true'>f</p><p style='color:red; display: none'>g</p><p HIDDEN=''>h</p>") == "a\nb\nc\nd"
 
 
+def test_articles_beside_the_main_text_do_not_replace_it():
+    text, teasers = "The whole story, told at length. " * 9, "<article>One</article><article>Two</article>"
+    assert extract_text(f"<div class='content'><p>{text}</p></div>{teasers}") == f"{text.strip()}\nOne\nTwo"
+    assert extract_text(f"<div>More</div><main><p>{text}</p></main>{teasers}") == text.strip()
+    assert extract_text(f"<div>More</div><div role='main'><p>{text}</p></div>{teasers}") == text.strip()
+    assert extract_text(f"<div>More</div><article><p>{text}</p></article>") == text.strip()
+
+
 def test_odd_pages():
     assert extract_text("") == "" and extract_text("<p") == "<p"
     assert extract_text("just text &lt;b&gt;") == "just text <b>"
