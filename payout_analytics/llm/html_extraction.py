@@ -314,17 +314,24 @@ def _host(url: str) -> F.Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
 
 
-WRAPPER_SCHEMA = "host string, pages long, wrapper string"
+# ``pages`` has checksums of different pages that went into the wrapper, as many as it takes to have a template.
+WRAPPER_SCHEMA = "host string, pages array<long>, wrapper string"
 
 
-def _merged(batches: Iterator[pa.RecordBatch], wrappers) -> Iterator[pa.RecordBatch]:
+def checksum(page: list) -> int:
+    """The same for copies of a page, whatever its furniture holds."""
+    return xxhash.xxh64_intdigest(json.dumps(page, separators=(",", ":"))) >> 1
+
+
+def _merged(batches: Iterator[pa.RecordBatch], wrappers, least_pages: int) -> Iterator[pa.RecordBatch]:
     """One wrapper per host from all that the batches hold."""
-    found: dict[str, tuple[int, list]] = {}
+    found: dict[str, tuple[list[int], list]] = {}
     for batch in batches:
         for host, pages, wrapper in wrappers(batch):
             if host in found:
                 before, own = found[host]
-                found[host] = (before, own) if own == wrapper else (before + pages, align(own, wrapper)[1])
+                both = before if len(before) >= least_pages else sorted({*before, *pages})[:least_pages]
+                found[host] = both, own if own == wrapper else align(own, wrapper)[1]
             else:
                 found[host] = pages, wrapper
         if len(found) > 5000:  # the last host may go on in the next batch
@@ -335,10 +342,10 @@ def _merged(batches: Iterator[pa.RecordBatch], wrappers) -> Iterator[pa.RecordBa
         yield _wrapper_batch(found)
 
 
-def _wrapper_batch(found: dict[str, tuple[int, list]]) -> pa.RecordBatch:
+def _wrapper_batch(found: dict[str, tuple[list[int], list]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "host": pa.array(found, pa.string()),
-        "pages": pa.array([pages for pages, _ in found.values()], pa.int64()),
+        "pages": pa.array([pages for pages, _ in found.values()], pa.list_(pa.int64())),
         "wrapper": pa.array([json.dumps(wrapper, separators=(",", ":")) for _, wrapper in found.values()], pa.string()),
     })
 
@@ -346,23 +353,24 @@ def _wrapper_batch(found: dict[str, tuple[int, list]]) -> pa.RecordBatch:
 def host_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """host and the hashes of its template's texts."""
 
-    def of_pages(batch: pa.RecordBatch) -> Iterator[tuple[str, int, list]]:
+    def of_pages(batch: pa.RecordBatch) -> Iterator[tuple[str, list[int], list]]:
         for part in blocks([batch], "html"):
             for host, page in zip(part.column("host").to_pylist(), strings(part.column("html")), strict=True):
-                yield host, 1, skeleton(parse(page))
+                tree = skeleton(parse(page))
+                yield host, [checksum(tree)], tree
 
-    def of_wrappers(batch: pa.RecordBatch) -> Iterator[tuple[str, int, list]]:
-        for host, n_pages, wrapper in zip(*(batch.column(c).to_pylist() for c in ("host", "pages", "wrapper")), strict=True):
-            yield host, n_pages, json.loads(wrapper)
+    def of_wrappers(batch: pa.RecordBatch) -> Iterator[tuple[str, list[int], list]]:
+        for host, different, wrapper in zip(*(batch.column(c).to_pylist() for c in ("host", "pages", "wrapper")), strict=True):
+            yield host, different, json.loads(wrapper)
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _merged(batches, of_wrappers):
-            rows = [(host, constants(wrapper)) for host, n_pages, wrapper in of_wrappers(batch) if n_pages >= least_pages]
+        for batch in _merged(batches, of_wrappers, least_pages):
+            rows = [(host, constants(wrapper)) for host, different, wrapper in of_wrappers(batch) if len(different) >= least_pages]
             rows = [(host, texts) for host, texts in rows if texts]
             yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in rows], pa.string()), pa.array([t for _, t in rows], pa.list_(pa.int64()))], ["host", "template"])
 
     named = pages.select(_host("url").alias("host"), "html").filter("host <> '' and html <> ''")
-    partial = named.mapInArrow(lambda batches: _merged(batches, of_pages), WRAPPER_SCHEMA)
+    partial = named.mapInArrow(lambda batches: _merged(batches, of_pages, least_pages), WRAPPER_SCHEMA)
     return partial.repartition("host").sortWithinPartitions("host").mapInArrow(finished, "host string, template array<long>")
 
 

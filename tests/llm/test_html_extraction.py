@@ -59,3 +59,15 @@ def test_text_that_all_pages_of_a_host_share_goes(spark):
     assert found[100] == "Welcome to our site\nStory 100\nalone\nAll rights reserved"
     assert found[101].count("\n") == 3 and found[102] == found[103] == ""
     assert all("copy" in found[200 + n] for n in range(6))
+
+
+def test_templates_need_different_pages_however_they_are_dealt(spark):
+    shared = "Both stories have this passage"
+    rows = [(n, "http://copies.example.org/", page(shared, n % 2)) for n in range(8)]
+    # Each task sees the same few texts change, so its wrapper equals that of the others.
+    rows += [(100 + n, "http://dealt.example.org/", page(f"text {n}", n)) for n in range(8)]
+    given = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for parts in (1, 8):
+        found = {r.page_id: r.text for r in main_texts(given.coalesce(1) if parts == 1 else given.repartitionByRange(parts, "page_id")).collect()}
+        assert all(shared in found[n] for n in range(8))
+        assert all(found[100 + n] == f"Story {n}\ntext {n}" for n in range(8))
