@@ -4,7 +4,8 @@ Each word is the mean of the vectors of its character n-grams and of itself, eac
 the mean of its words, and a linear softmax tells toxic texts from others.  Vectors and
 softmax are trained jointly, with numpy, on a bounded sample of labelled texts, so a
 misspelt or inflected word that training never saw still shares most of its n-gram
-vectors with known ones.
+vectors with known ones.  Underscores part words.  Runs of more than ``LONGEST_WORD`` characters,
+as in scripts without spaces, count as several words, which together have all n-grams of the run.
 
 Scoring needs only what each n-gram adds to the difference of the two softmax inputs,
 so the model sent to the tasks is one number per n-gram bucket.
@@ -51,21 +52,47 @@ TOXIC_FROM = 0.7
 # Words whose scores a task remembers.
 REMEMBERED_WORDS = 1_000_000
 
-_WORD = re.compile(r"\w+")
+LONGEST_WORD = 64
+# Characters at which the n-grams of one piece of a longer run start.
+PIECE = 16
+
+_WORD = re.compile(r"[^\W_]+")
 _LOG = [0.0, *(1 + math.log(n) for n in range(1, 1000))]
 
 
+def _buckets(grams: list[str]) -> np.ndarray:
+    return np.array([zlib.crc32(gram.encode("utf-8", "surrogatepass")) % BUCKETS for gram in grams], np.int32)
+
+
 @functools.lru_cache(maxsize=200_000)
+def _word_buckets(word: str) -> np.ndarray:
+    marked = f"<{word}>"
+    return _buckets([*(marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1)), marked])
+
+
+def pieces(run: str) -> list[str]:
+    """A long run as pieces that start with a space; they overlap so that each n-gram starts in one of them."""
+    marked = f"<{run}>"
+    return [f" {marked[i : i + PIECE + max(NGRAMS) - 1]}" for i in range(0, len(marked) - min(NGRAMS) + 1, PIECE)]
+
+
 def subwords(word: str) -> np.ndarray:
-    """Buckets of a word's character n-grams, with marks for its ends, and of the whole word."""
-    marked = f"<{word[:64]}>"  # no word is longer; this only bounds the work on runs without spaces
-    grams = [marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
-    return np.array([zlib.crc32(gram.encode("utf-8", "surrogatepass")) % BUCKETS for gram in [*grams, marked]], np.int32)
+    """Buckets of a word's character n-grams, with marks for its ends, and of the whole word; of a piece, those of the n-grams that start in it."""
+    if word[0] != " ":
+        return _word_buckets(word)
+    piece = word[1:]
+    return _buckets([piece[i : i + n] for n in NGRAMS for i in range(min(PIECE, len(piece) - n + 1))])
 
 
 def damped(text: str) -> dict[str, float]:
     """The text's words; a word that comes n times weighs 1 + ln n, so a repeated word doesn't decide alone."""
-    return {word: _LOG[n] if n < len(_LOG) else 1 + math.log(n) for word, n in Counter(_WORD.findall(text.lower())).items()}
+    counts = Counter(_WORD.findall(text.lower()))
+    if counts and max(map(len, counts)) > LONGEST_WORD:
+        for run in [word for word in counts if len(word) > LONGEST_WORD]:
+            n = counts.pop(run)
+            for piece in pieces(run):
+                counts[piece] += n
+    return {word: _LOG[n] if n < len(_LOG) else 1 + math.log(n) for word, n in counts.items()}
 
 
 def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -152,9 +179,11 @@ class WordOdds(dict):
         self.weights = model.weights
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = result = float(self.weights[subwords(word)].mean())
+        result = float(self.weights[subwords(word)].mean())
+        if word[0] != " ":  # pieces of long runs hardly recur
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = result
         return result
 
 

@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import numpy as np
 
@@ -31,6 +32,24 @@ def test_finds_unseen_forms_in_held_out_texts(spark):
     assert (predicted == np.array(expected, bool)).mean() > 0.97
 
 
+def test_pieces_have_each_ngram_of_a_long_run_once():
+    run = "".join(chr(0x4E00 + n) for n in range(200))
+    marked, found = f"<{run}>", [bucket for piece in toxicity.pieces(run) for bucket in toxicity.subwords(piece)]
+    expected = [zlib.crc32(marked[i : i + n].encode()) % toxicity.BUCKETS for n in toxicity.NGRAMS for i in range(len(marked) - n + 1)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_toxic_words_count_wherever_they_stand_in_a_run():
+    texts, labels = labelled(600)
+    model = toxicity.train([toxicity.bag(text) for text in texts], np.array(labels))
+    insults = [f"{stem}{end}" for stem in STEMS for end in ("aei", "oua", "iio", "uea")] * 3
+    clean = made_up_text(1, 40).split()
+    given = ["_".join(clean + insults), "_".join(clean), "".join(clean + insults), "".join(clean)]
+    joined, joined_clean, run, run_clean = toxicity.toxicity(given, toxicity.WordOdds(model), model.bias)
+    assert joined >= toxicity.TOXIC_FROM > joined_clean
+    assert run >= toxicity.TOXIC_FROM > run_clean
+
+
 def test_odd_rows_have_scores_and_columns_stay(spark):
     texts, labels = labelled(90)
     given = documents(spark, [*texts, *ODD_TEXTS]).selectExpr("*", "'x' as score")
