@@ -4,7 +4,9 @@ A text is cut before every run of spaces, tabs and line ends.  None of the suppo
 tokenizers joins characters over such a cut: a space belongs to the word behind it, and
 the tokens of a part don't depend on its neighbours.  Rare white space of other kinds
 could join over a cut, so texts that have it are encoded whole.  A tokenizer that drops all
-white space and letter case needs neither in its parts, so more of them are the same.
+white space and letter case needs neither in its parts, so more of them are the same.  Added
+tokens such as "<|endoftext|>" are told by their letter case, so texts that have one in any
+case keep theirs.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ class UnitEncoder:
     def __init__(self, definition: str, value: Callable[[list[int]], object], frequent: dict[str, object] | None = None, words_only: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already has a task for each core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.value, self.frequent, self.words_only = value, frequent or {}, words_only
         self.seen = dict(self.frequent)
 
@@ -52,7 +55,8 @@ class UnitEncoder:
             return [text] if _OTHER_SPACE.search(text) else _UNIT.findall(text)
         if any(separator in text for separator in _SEPARATORS):
             return [text]
-        return (text.lower() if text.isascii() else text).split()
+        lower = text.lower() if text.isascii() else text
+        return (text if any(token in lower for token in self.added) else lower).split()
 
     def _learn(self, parts: set[str]) -> None:
         seen, bare = self.seen, ((part, part.rstrip(_MARKS)) for part in parts if part[-1] in _MARKS)

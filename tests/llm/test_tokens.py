@@ -1,5 +1,6 @@
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from tokenizers import Tokenizer
 
 from payout_analytics.llm import token_counts, token_shards
 from payout_analytics.llm.batches import tokenizer_path
+from payout_analytics.llm.token_units import UnitEncoder
 from payout_analytics.llm.wavelet import WaveletMatrix
 from payout_analytics.session import run_dir
 from tests.llm.rows import ODD_TEXTS, documents, made_up_text
@@ -41,6 +43,14 @@ def test_shards_hold_what_the_library_encodes(spark):
     assert shards.count() > 1
 
 
+def test_special_tokens_in_other_letter_case_are_plain_text():
+    path = tokenizer_path("word_bpe_49k.json")
+    plain, encoder = Tokenizer.from_file(path), UnitEncoder(Path(path).read_text(encoding="utf-8"), list, words_only=True)
+    texts = ["<|ENDOFTEXT|>", "A <|EndOfText|> b<|STARTOFTEXT|>. C", "<|endoftext|>", "Up <|endoftext|> and <|ENDOFTEXT|>"]
+    for text, parts in zip(texts, encoder(texts), strict=True):
+        assert [token for part in parts for token in part] == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_empty_table_gives_no_shards(spark):
     folder = run_dir(spark, "test-shards")
     token_shards.write_shards(documents(spark, []), tokenizer_path("word_bpe_49k.json"), folder)
