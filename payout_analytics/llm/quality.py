@@ -1,8 +1,8 @@
 """Document quality by co-training: one classifier reads the text, one its metadata.
 
 Both are logistic regressions trained with numpy on a bounded sample of labelled documents.
-Over several rounds each view labels the unlabelled documents of which it is most sure, and
-these join the training rows of the other view.  At the end each view's log odds are
+Over several rounds each view scores all unlabelled documents on Spark and labels those of which
+it is most sure; only these join the training rows of the other view.  Copies count once.  At the end each view's log odds are
 calibrated on the true labels, and a last regression weighs the two against each other.
 
 The text view has shares of kinds of characters, measures of repetition, and hashed shares of
@@ -16,10 +16,11 @@ If the labels hold one class only, or none, all documents get the share of good
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +28,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payout_analytics.llm.batches import blocks, strings
+from payout_analytics.llm.batches import blocks, stored, strings
 
-# Labelled and unlabelled documents that training uses at most.
+# Labelled documents that training uses at most.
 LABELLED_ROWS = 4000
-UNLABELLED_ROWS = 4000
 ROUNDS = 5
 # Documents of each class that a view labels for the other one in a round.
 NEW_LABELS = 100
+# Log odds from which a view is sure of a label.
+SURE_FROM = 1.0
 GOOD_FROM = 0.5
 HASHED = 64
+TEXT_WIDTH, METADATA_WIDTH = 10 + HASHED, 2 + 2 * HASHED
 
 _PART = re.compile(r"(\w+)|[^\w\s]+")
 
@@ -47,7 +50,7 @@ def text_view(text: str) -> np.ndarray:
     words = {run: n for run, n in runs.items() if run[0].isalnum() or run[0] == "_"}
     n_runs, n_words = max(runs.total(), 1), max(sum(words.values()), 1)
     lines = [line for line in text.split("\n") if line.strip()]
-    result = np.zeros(10 + HASHED)
+    result = np.zeros(TEXT_WIDTH)
     result[:10] = [
         np.log1p(n_words) / 10,
         len(words) / n_words,
@@ -67,7 +70,7 @@ def text_view(text: str) -> np.ndarray:
 
 
 def metadata_view(source: str | None, lang: str | None, text: str) -> np.ndarray:
-    result = np.zeros(2 + 2 * HASHED)
+    result = np.zeros(METADATA_WIDTH)
     result[0], result[1] = np.log1p(len(text)) / 10, np.log1p(text.count("\n")) / 5
     for place, value in enumerate((source, lang)):
         result[2 + place * HASHED + zlib.crc32(repr(value).encode()) % HASHED] = 1
@@ -106,25 +109,31 @@ class Model:
         return one, other, 1 / (1 + np.exp(-np.clip(odds(np.stack([one, other], axis=1), self.both), -50, 50)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, new_labels: int = NEW_LABELS) -> Model:
-    """Train on rows of both views; ``labels`` is 1, 0, or -1 for unlabelled rows."""
-    known = labels >= 0
-    if not known.any() or labels[known].min() == labels[known].max():
-        share = float(np.clip(labels[known].mean() if known.any() else 0.5, 1e-6, 1 - 1e-6))
-        return Model(np.zeros(views[0].shape[1] + 1), np.zeros(views[1].shape[1] + 1), np.array([0, 0, np.log(share / (1 - share))]))
-    own = [labels.copy(), labels.copy()]  # what each view takes for true
+def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, most_sure: Callable[[int, np.ndarray, set[bytes]], dict[bytes, int]], rounds: int = ROUNDS) -> Model:
+    """Train on labelled rows of both views.
+
+    ``most_sure`` takes the number of a view, its weights and packed rows to leave out, and returns
+    packed unlabelled rows with the labels that the view gives them.
+    """
+    if not len(labels) or labels.min() == labels.max():
+        share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6))
+        return Model(np.zeros(TEXT_WIDTH + 1), np.zeros(METADATA_WIDTH + 1), np.array([0, 0, np.log(share / (1 - share))]))
+    inputs, own, taken = list(views), [labels, labels], [set(), set()]  # what each view takes for true
     for _ in range(rounds):
         for view, other in ((0, 1), (1, 0)):
-            taught = own[view] >= 0
-            found = odds(views[view], regression(views[view][taught], own[view][taught]))
-            free = np.flatnonzero(own[other] < 0)
-            order = free[np.argsort(found[free], kind="stable")]
-            sure = min(new_labels, len(order) // 2)
-            own[other][order[:sure][found[order[:sure]] < -1]] = 0
-            own[other][order[len(order) - sure :][found[order[len(order) - sure :]] > 1]] = 1
-    weights = [regression(view[taken >= 0], taken[taken >= 0]) for view, taken in zip(views, own, strict=True)]
-    calibrated = np.stack([odds(view[known], w) for view, w in zip(views, weights, strict=True)], axis=1)
-    return Model(*weights, regression(calibrated, labels[known], pull=0.1))
+            found = most_sure(view, regression(inputs[view], own[view]), taken[other])
+            taken[other].update(found)
+            inputs[other] = np.vstack([inputs[other], unpacked(list(found))[other]])
+            own[other] = np.concatenate([own[other], np.array(list(found.values()), np.int64)])
+    weights = [regression(rows, taught) for rows, taught in zip(inputs, own, strict=True)]
+    calibrated = np.stack([odds(view, w) for view, w in zip(views, weights, strict=True)], axis=1)
+    return Model(*weights, regression(calibrated, labels, pull=0.1))
+
+
+def unpacked(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of packed rows."""
+    both = np.frombuffer(b"".join(rows), "<f4").reshape(-1, TEXT_WIDTH + METADATA_WIDTH)
+    return both[:, :TEXT_WIDTH], both[:, TEXT_WIDTH:]
 
 
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -133,24 +142,61 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([text_view(text) for text in texts]), np.stack([metadata_view(*row) for row in metadata])
 
 
-def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> Model:
-    """Train on bounded samples, taken in the order of a hash of the ids; ``labels`` has doc_id and quality (0 or 1)."""
-    chosen = labels.filter("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("label")).dropDuplicates(["doc_id"])
-    taught = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
-    ids = documents.select("doc_id").filter("doc_id is not null")
-    free = ids.join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled_rows)
-    sample = F.broadcast(taught.union(free.select("doc_id", F.lit(-1))))  # bounded by the two parameters
+def _packed_views(documents: DataFrame) -> DataFrame:
+    """doc_id and both views of every document, packed as four-byte numbers."""
 
-    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            text, metadata = _views(batch)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "label": batch.column("label"), "text": pa.array(list(text)), "metadata": pa.array(list(metadata))})
-
-    rows = documents.select("doc_id", "text", "source", "lang").join(sample, "doc_id")
-    found = rows.mapInArrow(views, "doc_id long, label int, text array<double>, metadata array<double>").toArrow().sort_by("doc_id")
-    width = {"text": 10 + HASHED, "metadata": 2 + 2 * HASHED}
-    text, metadata = (np.array(found[name].to_pylist(), np.float64).reshape(-1, width[name]) for name in ("text", "metadata"))
-    return co_train((text, metadata), found["label"].to_numpy().astype(np.int64))
+            both = np.hstack(_views(batch)).astype("<f4")
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "views": pa.array([row.tobytes() for row in both], pa.binary())})
+
+    return documents.select("doc_id", "text", "source", "lang").mapInArrow(pack, "doc_id long, views binary")
+
+
+def surest(unlabelled: DataFrame, view: int, weights: np.ndarray, taken: set[bytes], count: int = NEW_LABELS) -> dict[bytes, int]:
+    """Of all different rows but the ``taken`` ones, the ``count`` surest of each class with their labels."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[dict[bytes, float]] = [{}, {}]
+        for batch in batches:
+            rows = batch.column("views").to_pylist()
+            if not rows:
+                continue
+            found = np.round(odds(unpacked(rows)[view], weights), 6)  # copies must not differ by the order of sums
+            for label, sure in enumerate((-found, found)):
+                own = kept[label]
+                places = np.flatnonzero(sure >= (min(own.values()) if len(own) == count else SURE_FROM))
+                new: dict[bytes, float] = {}
+                for at in places[np.argsort(-sure[places])]:
+                    if len(new) >= count and sure[at] < least:
+                        break
+                    if rows[at] not in taken:
+                        new[rows[at]] = least = float(sure[at])
+                kept[label] = dict(heapq.nlargest(count, (own | new).items(), key=lambda item: item[::-1]))
+        signed = [(row, sure if label else -sure) for label, own in enumerate(kept) for row, sure in own.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([row for row, _ in signed], pa.binary()), pa.array([sure for _, sure in signed], pa.float64())], ["views", "odds"])
+
+    # Each task passes on its own surest rows only, and copies from several tasks become one.
+    found = unlabelled.mapInArrow(best, "views binary, odds double").groupBy("views").agg(F.max("odds").alias("odds"))
+    ends = found.orderBy("odds", "views").limit(count).union(found.orderBy(F.desc("odds"), "views").limit(count)).toArrow()
+    return dict(sorted((row, int(sure > 0)) for row, sure in zip(ends["views"].to_pylist(), ends["odds"].to_pylist(), strict=True)))
+
+
+def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Model:
+    """Train on a bounded sample of labels, in the order of a hash of the ids, and all unlabelled documents; ``labels`` has doc_id and quality (0 or 1)."""
+    chosen = labels.filter("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("label")).dropDuplicates(["doc_id"])
+    taught = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
+    sample = _packed_views(documents.join(taught.select("doc_id"), "doc_id", "left_semi")).join(taught, "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("views", "ascending")])
+    known = sample["label"].to_numpy().astype(np.int64)
+    unlabelled = None
+
+    def most_sure(view: int, weights: np.ndarray, taken: set[bytes]) -> dict[bytes, int]:
+        nonlocal unlabelled
+        if unlabelled is None:  # stored, since every round reads them
+            unlabelled = stored(_packed_views(documents).join(chosen.select("doc_id"), "doc_id", "left_anti").select("views"), "unlabelled-views")
+        return surest(unlabelled, view, weights, taken)
+
+    return co_train(unpacked(sample["views"].to_pylist()), known, most_sure)
 
 
 def quality_scores(documents: DataFrame, model: Model) -> DataFrame:

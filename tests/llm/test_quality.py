@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from payout_analytics.llm import quality
 from tests.llm.rows import ODD_TEXTS, documents, made_up_text
 
@@ -30,3 +32,16 @@ def test_odd_rows_and_missing_labels(spark):
     model = quality.fit(given, spark.createDataFrame([], "doc_id long, quality int"))
     rows = quality.quality_scores(given, model).collect()
     assert len(rows) == len(ODD_TEXTS) and all(abs(r.score - 0.5) < 1e-6 for r in rows)
+
+
+def test_the_surest_of_all_unlabelled_documents_are_found(spark):
+    random_rows = np.random.default_rng(0).normal(0, 1, (9000, quality.TEXT_WIDTH + quality.METADATA_WIDTH)).astype("<f4")
+    weights = np.zeros(quality.METADATA_WIDTH + 1)
+    weights[0] = 3
+    odds = 3 * random_rows[:, quality.TEXT_WIDTH]
+    order = np.argsort(odds)
+    packed = [row.tobytes() for row in random_rows]
+    copies = [packed[order[-1]]] * 500  # they must not crowd out others
+    table = spark.createDataFrame([(bytearray(row),) for row in packed + copies], "views binary").repartition(6)
+    found = quality.surest(table, 1, weights, {packed[order[0]]}, count=50)
+    assert found == {packed[n]: 0 for n in order[1:51]} | {packed[n]: 1 for n in order[-50:]}
