@@ -22,7 +22,8 @@ _OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
 
 # White space for Python's split() only.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-# Marks that are never joined with a Latin letter before them.  Special tokens don't end with them.
+# Marks that are never joined with a Latin letter before them, unless its lower case ends in a combining mark,
+# as that of U+0130 does.  Special tokens don't end with them.
 _MARKS = ".,;:!?*#$%&"
 _LAST_LATIN = "\u024f"
 
@@ -60,7 +61,7 @@ class UnitEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         seen, bare = self.seen, ((part, part.rstrip(_MARKS)) for part in parts if part[-1] in _MARKS)
-        marked = {part: (word, part[len(word) :]) for part, word in bare if word and word[-1] <= _LAST_LATIN and word[-1].isalpha()}
+        marked = {part: (word, part[len(word) :]) for part, word in bare if word and word[-1] <= _LAST_LATIN and word[-1].lower().isalpha()}
         plain = parts.difference(marked).union({piece for pieces in marked.values() for piece in pieces}.difference(seen))
         if self.words_only:  # a word of Latin letters is one piece already, which saves preparing it
             tokenize, value = self.tokenizer.model.tokenize, self.value

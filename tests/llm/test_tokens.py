@@ -1,6 +1,7 @@
 import os
 import zlib
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pytest
@@ -51,6 +52,20 @@ def test_special_tokens_in_other_letter_case_are_plain_text():
         assert [token for part in parts for token in part] == plain.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name, words_only", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_letters_before_marks_and_mixed_strings(name, words_only):
+    path = tokenizer_path(name)
+    plain, encoder = Tokenizer.from_file(path), UnitEncoder(Path(path).read_text(encoding="utf-8"), list, words_only=words_only)
+    letters = [chr(c) for c in range(0x250) if chr(c).isalpha()]
+    texts = [f"{word}{letter}{mark}" for letter in letters for mark in ".,;:!?*#$%&" for word in ("", "Ab")] + ["ANKARA BELEDİYESİ.", "İ!", "Ié.? Éİ.İ."]
+    random = Random(5)
+    alphabet = [*letters, *" .,;:!?*#$%&'-_0123456789\n\t", "\u0307", "\u0301", "\u00a0", "ß", "İ", "Σ", "я", "中", "👩", "\u200d"]
+    texts += ["".join(random.choices(alphabet, k=random.randrange(1, 40))) for _ in range(20_000)]
+    expected = plain.encode_batch(texts, add_special_tokens=False)
+    for text, parts, found in zip(texts, encoder(texts), expected, strict=True):
+        assert [token for part in parts for token in part] == found.ids, ascii(text)
+
+
 def test_empty_table_gives_no_shards(spark):
     folder = run_dir(spark, "test-shards")
     token_shards.write_shards(documents(spark, []), tokenizer_path("word_bpe_49k.json"), folder)
