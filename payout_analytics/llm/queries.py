@@ -13,13 +13,16 @@ from payout_analytics.llm import (
     chat_format,
     decontamination,
     html_extraction,
+    manifest,
     quality,
+    sentence_pieces,
     simhash_dedup,
     source_mixing,
     token_counts,
     token_shards,
     toxicity,
     vector_search,
+    whitening,
 )
 from payout_analytics.llm.batches import tokenizer_path
 from payout_analytics.session import run_dir
@@ -99,3 +102,23 @@ def encoded_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies that it belongs to."""
     return simhash_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in terms of the eight leading principal components."""
+    return whitening.whitened_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents as SentencePiece ids, decode them again, and give the checksums of both."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    decoded = sentence_pieces.decode(sentence_pieces.encode(read_table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest, a proof and the common root for every document, each checked against the root."""
+    return manifest.verified_documents(read_table(spark, folder, "documents"), F.col("text"))
