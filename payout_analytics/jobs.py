@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from payout_analytics.operators import (
     approx,
     cleaning,
+    community,
     explore,
     history,
+    issues,
     participation,
     populations,
     report,
     rollups,
     saved_views,
     trends,
+    unparsed,
 )
 from payout_analytics.operators.populations import (
     DATED_COLUMNS,
@@ -322,6 +325,55 @@ def contest_pool_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return history.contest_pool_coverage(p.findings, p.dimension)
 
 
+def sponsor_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return history.sponsor_trend(_pops(spark, folder).dated_totals)
+
+
+def same_period_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return history.same_period_trend(_pops(spark, folder).dated_totals)
+
+
+def leaderboard_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.leaderboard_history(_pops(spark, folder).dated_totals)
+
+
+def payout_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.payout_quantiles(_pops(spark, folder).dated_totals)
+
+
+# Issues and participants ----------------------------------------------------
+
+
+def solo_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return issues.solo_findings(cleaning.clean_findings(tables.finding_rows(spark, folder)))
+
+
+def shared_issue_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return issues.shared_issue_pairs(cleaning.clean_findings(tables.finding_rows(spark, folder)))
+
+
+def award_reproduction(spark: SparkSession, folder: str) -> DataFrame:
+    return issues.award_reproduction(cleaning.clean_findings(tables.finding_rows(spark, folder)))
+
+
+def participant_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return community.participant_retention(_pops(spark, folder).dated_totals)
+
+
+def active_participants_90d(spark: SparkSession, folder: str) -> DataFrame:
+    return community.active_participants(_pops(spark, folder).explore_totals)
+
+
+def talent_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Participants grouped by tenure, activity and income; the points are stored under the checkpoint folder."""
+    shared_dir(spark)
+    return community.talent_segments(participation.handle_spans(_cells(spark, folder)))
+
+
+def unparsed_values(spark: SparkSession, folder: str) -> DataFrame:
+    return unparsed.unparsed_values(tables.finding_rows(spark, folder), tables.contest_rows(spark, folder))
+
+
 # Landed CSV files -----------------------------------------------------------
 
 

@@ -9,6 +9,9 @@ from payout_analytics.operators import sql_fragments as sql
 from payout_analytics.operators.ranking import top_n, with_share_of_max
 
 LATEST_MONTH_TOP_N = 15
+QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 1000
 
 
 def _income(dated: DataFrame, period: str) -> DataFrame:
@@ -75,6 +78,19 @@ def period_participants(
     return shared.select(*keys, period, "participants", "share_pct").orderBy(*keys, order)
 
 
+def payout_quantiles(dated: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Quantiles of participants' monthly incomes per month, per year and over all.
+
+    Each task sums incomes up in sketches of bounded size, one per period, which are then merged.  Every value is an income that
+    occurs, and its rank is off by at most 1 / ``accuracy`` of the period's incomes.
+    """
+    incomes = _income(dated, "month").select(
+        F.explode(F.array("month", F.substring("month", 1, 4), F.lit("all"))).alias("period"), F.col("usd_exact").cast("double").alias("usd")
+    )
+    found = incomes.groupBy("period").agg(F.count("*").alias("incomes"), F.percentile_approx("usd", [*QUANTILES.values()], accuracy).alias("found"))
+    return found.select("period", "incomes", *(F.col("found")[at].alias(name) for at, name in enumerate(QUANTILES)))
+
+
 def available_periods(explore: DataFrame) -> DataFrame:
     """Months and years the income views offer, newest first within each grain.
 

@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 TABLES = ["contest_rows", "finding_rows", "export_files", "view_requests"]
 
@@ -56,3 +57,14 @@ def assert_same(df, sql: str, folder: str, ordered: bool = False) -> None:
     missing = list((e - a).items())[:5]
     extra = list((a - e).items())[:5]
     assert not missing and not extra, f"missing={missing} extra={extra}"
+
+
+def assert_close(df, sql: str, folder: str, keys: int) -> None:
+    """As ``assert_same``, but sums of doubles may differ by rounding; the first ``keys`` columns tell rows apart."""
+    names, expected = duckdb_rows(sql, folder)
+    assert list(df.columns) == names, (df.columns, names)
+    values = lambda row: tuple(math.nan if value is None else value for value in row[keys:])
+    found, wanted = ({tuple(row[:keys]): values(row) for row in rows} for rows in (df.collect(), expected))
+    assert found.keys() == wanted.keys() and len(wanted) == len(expected)
+    for key, row in wanted.items():
+        assert found[key] == pytest.approx(row, rel=1e-9, abs=1e-9, nan_ok=True), key
