@@ -116,7 +116,8 @@ def manifest(leaves: DataFrame) -> DataFrame:
     carried = [c for c in leaves.columns if c != "group"]
     # Named groups come behind the null one, in the order of their names.
     grouped = leaves.withColumn("group", F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit("")))
-    rows = _numbered(grouped).select("group", "position", "size", F.struct(F.col("leaf").alias("digest"), F.struct(*carried).alias("row")).alias("child"))
+    # Digests are stored first, since a sort by ranges reads its input twice.
+    rows = _numbered(stored(grouped, "manifest-leaves")).select("group", "position", "size", F.struct(F.col("leaf").alias("digest"), F.struct(*carried).alias("row")).alias("child"))
     levels = _levels(rows)
     subroots = _subroots(rows, levels).select(F.lit("").alias("group"), F.col("group").alias("key"), F.col("subroot").alias("leaf"))
     tops = _numbered(subroots).select("group", "position", "size", F.struct(F.col("leaf").alias("digest"), F.col("key").alias("row")).alias("child"))
