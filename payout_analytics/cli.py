@@ -1,8 +1,9 @@
-"""Command line: refresh the snapshot from CSV exports, write the report and income exports, run a job.
+"""Command line: refresh the snapshot from CSV exports, write the report, income exports and dashboards, run a job.
 
     python -m payout_analytics sync --contests contests.csv --findings findings.csv --root /data/snapshot
     python -m payout_analytics report --root /data/snapshot --out /data/report
     python -m payout_analytics income --root /data/snapshot --out /data/income
+    python -m payout_analytics dashboard --tables /data/exports --out /data/view --from 2023-01-01 --to 2023-12-31 --coin USDC
     python -m payout_analytics job top_handles --tables /data/exports --show 25
 
 The session comes from ``spark-submit`` (or a local session when run
@@ -12,16 +13,19 @@ directly); side outputs go where the arguments say.
 from __future__ import annotations
 
 import argparse
+import datetime
 import sys
 
 from payout_analytics import jobs
+from payout_analytics.operators import saved_views
 from payout_analytics.operators.populations import (
     DEFAULT_MIN_YEAR,
+    Populations,
     dated_findings,
     enriched_findings,
     joinable_dimension,
 )
-from payout_analytics.plans import income, report, sync
+from payout_analytics.plans import dashboard, income, report, sync
 from payout_analytics.session import build_session
 from payout_analytics.sources import snapshot
 from payout_analytics.sources.csv_files import read_export
@@ -45,6 +49,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--root", required=True, help="snapshot folder")
         sub.add_argument("--out", required=True, help="output folder")
 
+    board = commands.add_parser("dashboard", help="write every dashboard view of the findings that pass the filters")
+    board.add_argument("--tables", required=True, help="folder with contest_rows.parquet and finding_rows.parquet")
+    board.add_argument("--out", required=True, help="output folder")
+    board.add_argument("--from", dest="date_start", type=datetime.date.fromisoformat, help="first contest start (with --to)")
+    board.add_argument("--to", dest="date_end", type=datetime.date.fromisoformat, help="last contest start (with --from)")
+    for name in ("sponsor", "handle", "coin"):
+        board.add_argument(f"--{name}", dest=f"{name}s", action="append", default=[], help=f"only this {name}; may be repeated")
+    board.add_argument("--top", type=int, default=saved_views.DEFAULT_N, help="length of top lists, 5 to 100")
+
     run_job = commands.add_parser("job", help="run one job over a folder of export tables and show its rows")
     run_job.add_argument("name", help="job name, e.g. top_handles")
     run_job.add_argument("--tables", required=True, help="folder with contest_rows.parquet, finding_rows.parquet, ...")
@@ -75,6 +88,11 @@ def main(argv: list[str] | None = None) -> int:
             paths = income.write_income_exports(dated_findings(enriched_findings(stored["findings"], dimension)), args.out)
         for name, path in paths.items():
             print(f"{name}\t{path}")
+    elif args.command == "dashboard":
+        handles = tuple(handle.lower() for handle in args.handles)
+        selection = dashboard.Selection(args.date_start, args.date_end, tuple(args.sponsors), handles, tuple(args.coins), args.top)
+        for name, path in dashboard.write_dashboard(Populations.from_tables(spark, args.tables), selection, args.out).items():
+            print(f"{name}\t{path}")
     elif args.command == "job":
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):

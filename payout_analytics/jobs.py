@@ -8,7 +8,10 @@ outputs write them first, under the folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payout_analytics.operators import (
     approx,
@@ -33,16 +36,21 @@ from payout_analytics.operators.populations import (
     EXPLORE_COLUMNS,
     Populations,
 )
-from payout_analytics.plans import income, sync
+from payout_analytics.plans import changes, dashboard, income, sync
 from payout_analytics.plans import report as report_plan
 from payout_analytics.session import job_dir, run_dir, shared_dir
 from payout_analytics.sources import csv_export, snapshot, tables
 from payout_analytics.streaming import common as stream_common
+from payout_analytics.streaming import contest_board as stream_board
 from payout_analytics.streaming import incremental_results as stream_results
 from payout_analytics.streaming import leaderboard as stream_leaderboard
 from payout_analytics.streaming import monthly_payout as stream_monthly
 
 
+def _measured(spark: SparkSession, folder: str) -> DataFrame:
+    return populations.finding_measures(cleaning.clean_findings(tables.finding_rows(spark, folder)))
+
+
 def _pops(spark: SparkSession, folder: str, **kwargs) -> Populations:
     return Populations.from_tables(spark, folder, **kwargs)
 
@@ -87,7 +95,7 @@ def explore_population(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
     p = _pops(spark, folder)
-    return report.dataset_overview(p.findings, p.contests)
+    return report.dataset_overview(_measured(spark, folder), p.contests)
 
 
 def time_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +112,7 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_handles(spark: SparkSession, folder: str) -> DataFrame:
-    return report.top_handles(cleaning.clean_findings(tables.finding_rows(spark, folder)))
+    return report.top_handles(_measured(spark, folder))
 
 
 def top_sponsors(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,17 +124,25 @@ def top_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return report.severity_distribution(cleaning.clean_findings(tables.finding_rows(spark, folder)))
+    return report.severity_distribution(_measured(spark, folder))
 
 
 def payout_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    findings = cleaning.clean_findings(tables.finding_rows(spark, folder))
-    leaders = report.top_handles(findings, max(report.CONCENTRATION_KS))
-    return report.payout_concentration(leaders, report.total_payout(findings))
+    measured = _measured(spark, folder)
+    leaders = report.top_handles(measured, max(report.CONCENTRATION_KS))
+    return report.payout_concentration(leaders, report.total_payout(measured))
 
 
 def top_handles_display(spark: SparkSession, folder: str) -> DataFrame:
-    return report.top_handles_display(report.top_handles(cleaning.clean_findings(tables.finding_rows(spark, folder))))
+    return report.top_handles_display(report.top_handles(_measured(spark, folder)))
+
+
+def report_display(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's tables as text; findings are summed up and stored once for all of them."""
+    p = _pops(spark, folder)
+    shared_dir(spark)
+    totals = p.totals.checkpoint()
+    return report.report_display(totals, populations.with_contests(totals, p.dimension))
 
 
 def rejected_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,6 +440,35 @@ def snapshot_sql(spark: SparkSession, folder: str, text: str = ALL_TIME_INCOME_S
     return snapshot.query(spark, job_dir(spark, "snapshots", folder), text, {"leaderboard_snapshot": "leaderboard_snapshots"})
 
 
+def sync_from_files(spark: SparkSession, folder: str, min_year: int = populations.DEFAULT_MIN_YEAR) -> DataFrame:
+    """Refresh the snapshot of the folder's landed export files and return its stored contest results."""
+    root = job_dir(spark, "file-snapshots", folder)
+    version = sync.sync_from_files(spark, tables.export_files(spark, folder), root, min_year)
+    return snapshot.read_version(spark, root, version)["contest_results"]
+
+
+#: The last two weeks of downloads are compared with all before them.
+CHANGES_SINCE = datetime.datetime(2026, 5, 16)
+
+
+def snapshot_changes(spark: SparkSession, folder: str, since: datetime.datetime = CHANGES_SINCE) -> DataFrame:
+    """Store the snapshot without and with the files downloaded ``since`` then; return what changed in the contest results.
+
+    The differences in the other tables are written beside them, and both snapshots stay readable.
+    """
+    root, files = job_dir(spark, "compared-snapshots", folder), tables.export_files(spark, folder)
+    old = sync.sync_from_files(spark, files.filter(F.col("fetched_at") < F.lit(since).cast("timestamp_ntz")), root)
+    new = sync.sync_from_files(spark, files, root)
+    paths = changes.write_snapshot_changes(spark, root, old, new, run_dir(spark, "snapshot-changes"))
+    return changes.result_changes(spark.read.parquet(paths["contest_results"]))
+
+
+def selection_dashboard(spark: SparkSession, folder: str, selection: dashboard.Selection = dashboard.STABLECOINS_2023_2024) -> DataFrame:
+    """Write every dashboard view of a selection; return its cells."""
+    paths = dashboard.write_dashboard(_pops(spark, folder), selection, run_dir(spark, "dashboard"))
+    return spark.read.parquet(paths["payout_cells"])
+
+
 def _stored_cleaned(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Store cleaned findings and contests as one snapshot version and read them back."""
     root = run_dir(spark, "cleaned")
@@ -507,17 +552,27 @@ def streaming_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return stream_leaderboard.read_streaming_leaderboard(spark, store)
 
 
-def streaming_monthly_payout(spark: SparkSession, folder: str) -> DataFrame:
-    store, checkpoint = _stream_dirs(spark, "streaming_monthly_payout", folder)
+def _streamed_pairs(spark: SparkSession, purpose: str, folder: str) -> str:
+    """Stream the findings export into totals per contest and handle until all rows arrived; the store's folder."""
+    store, checkpoint = _stream_dirs(spark, purpose, folder)
     stream = stream_common.table_stream(spark, tables.table_path(folder, "finding_rows"))
-    dimension = _pops(spark, folder).dimension
-    stream_monthly.start_streaming_monthly_payout(stream, dimension, store, checkpoint).awaitTermination()
-    return stream_monthly.read_streaming_monthly_payout(spark, store)
+    stream_results.start_pair_totals(stream, store, checkpoint).awaitTermination()
+    return store
+
+
+def streaming_monthly_payout(spark: SparkSession, folder: str) -> DataFrame:
+    store = _streamed_pairs(spark, "streaming_monthly_totals", folder)
+    return stream_monthly.read_streaming_monthly_payout(spark, store, _pops(spark, folder).dimension)
 
 
 def incremental_contest_results(spark: SparkSession, folder: str) -> DataFrame:
-    store, checkpoint = _stream_dirs(spark, "incremental_contest_results", folder)
-    stream = stream_common.table_stream(spark, tables.table_path(folder, "finding_rows"))
-    dimension = _pops(spark, folder).dimension
-    stream_results.start_incremental_results(stream, dimension, store, checkpoint).awaitTermination()
-    return stream_results.read_incremental_results(spark, store)
+    store = _streamed_pairs(spark, "incremental_contest_totals", folder)
+    return stream_results.read_incremental_results(spark, store, _pops(spark, folder).dimension)
+
+
+def live_contest_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed export files into the contest board until all arrived; read the board."""
+    store, checkpoint = _stream_dirs(spark, "live_contest_board", folder)
+    stream = stream_common.table_stream(spark, tables.table_path(folder, "export_files"), tables.EXPORT_FILES_SCHEMA)
+    stream_board.start_contest_board(stream, store, checkpoint).awaitTermination()
+    return stream_board.read_contest_board(spark, store)

@@ -62,9 +62,10 @@ def clean_findings(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_findings(raw: DataFrame) -> DataFrame:
+def rejected_findings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw findings rows that cleaning drops, unchanged, with the reason.
 
+    ``keep`` names columns passed through in front.
     ``blank_contest`` when the contest is blank or null (even if the handle is
     too), else ``blank_handle``.  With ``clean_findings`` this accounts for
     every input row.
@@ -72,7 +73,7 @@ def rejected_findings(raw: DataFrame) -> DataFrame:
     contest_blank = normalize_text(_field(raw, "contest")).isNull()
     handle_blank = normalize_text(_field(raw, "handle")).isNull()
     reason = F.when(contest_blank, "blank_contest").otherwise("blank_handle")
-    return raw.select(*[_field(raw, n).alias(n) for n in FINDING_FIELDS], reason.alias("reason")).filter(
+    return raw.select(*(keep or []), *[_field(raw, n).alias(n) for n in FINDING_FIELDS], reason.alias("reason")).filter(
         contest_blank | handle_blank
     )
 

@@ -70,7 +70,10 @@ def payout_cells_exact(rows: DataFrame, keys: list[str] | None = None, with_coin
 
 def payout_cells(rows: DataFrame) -> DataFrame:
     """CELLS as published: one row per (contest, exact handle) with exact sums shown as doubles."""
-    cells = payout_cells_exact(rows)
+    return published_cells(payout_cells_exact(rows))
+
+
+def published_cells(cells: DataFrame) -> DataFrame:
     exact = {"native_amount": "native_exact", "usd_amount": "usd_exact"}
     return cells.select(*[F.col(exact[c]).cast("double").alias(c) if c in exact else c for c in CELL_COLUMNS])
 

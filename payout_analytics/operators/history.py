@@ -60,7 +60,7 @@ def contest_pool_coverage(findings: DataFrame, dimension: DataFrame) -> DataFram
     )
     pools = contest_pool_payout(findings, dimension).filter(F.col("pool_usd") > 0).join(started, "contestid")
     so_far = Window.partitionBy("sponsor").orderBy("contest_start", "contestid").rowsBetween(Window.unboundedPreceding, 0)
-    running = lambda column: F.sum(F.col(column).cast("decimal(28,6)")).over(so_far).cast("double")
+    running = lambda column: F.sum(F.col(column).try_cast("decimal(38,6)")).over(so_far).cast("double")
     totals = pools.withColumns({"sponsor_pool_usd": running("pool_usd"), "sponsor_paid_usd": running("paid_usd")})
     return totals.select(
         "sponsor", "contestid", "contest_start", F.col("pool_usd").cast("double").alias("pool_usd"), "paid_usd", "findings", "paid_pct",

@@ -15,7 +15,8 @@ from payout_analytics.operators.populations import (
     of_eligible_contests,
 )
 from payout_analytics.operators.rollups import contest_results, leaderboard_snapshot
-from payout_analytics.sources import snapshot
+from payout_analytics.session import run_dir
+from payout_analytics.sources import csv_export, snapshot
 
 SNAPSHOT_TABLES = ["contests", "findings", "contest_results", "leaderboard_snapshot", "import_meta"]
 
@@ -59,12 +60,25 @@ def sync_snapshot(
     if duplicates.limit(1).count() > 0:
         sample = [r["contestid"] for r in duplicates.limit(5).collect()]
         raise DuplicateContestIds(f"contest ids occur more than once: {sample}")
+    return store_snapshot(spark, clean_findings(raw_findings), clean_contests(raw_contests), root, min_year, sources, now)
+
+
+def store_snapshot(
+    spark: SparkSession,
+    findings: DataFrame,
+    contests: DataFrame,
+    root: str,
+    min_year: int = DEFAULT_MIN_YEAR,
+    sources: dict[str, str] | None = None,
+    now: datetime.datetime | None = None,
+) -> str:
+    """Store cleaned findings and contests with both rollups as one new version; returns it."""
     now = now or datetime.datetime.now(datetime.timezone.utc)
     version = snapshot.new_version(now)
     contests_path = snapshot.table_dir(root, version, "contests")
     findings_path = snapshot.table_dir(root, version, "findings")
-    clean_contests(raw_contests).write.mode("errorifexists").parquet(contests_path)
-    clean_findings(raw_findings).write.mode("errorifexists").parquet(findings_path)
+    contests.write.mode("errorifexists").parquet(contests_path)
+    findings.write.mode("errorifexists").parquet(findings_path)
     contests = spark.read.parquet(contests_path)
     findings = spark.read.parquet(findings_path)
     dimension = joinable_dimension(contests)
@@ -81,3 +95,24 @@ def sync_snapshot(
         eligible.unpersist()
     snapshot.commit(spark, root, version, SNAPSHOT_TABLES)
     return version
+
+
+def rejected_dir(root: str, version: str) -> str:
+    """Where the findings records that a refresh from files left out are kept."""
+    return f"{root}/rejected/{version}"
+
+
+def sync_from_files(spark: SparkSession, files: DataFrame, root: str, min_year: int = DEFAULT_MIN_YEAR, now: datetime.datetime | None = None) -> str:
+    """Refresh the stored snapshot from landed export files; returns the committed version.
+
+    Downloads may repeat each other: of a contest's records the one downloaded last counts, while every findings record
+    counts.  Findings records without contest or handle are kept in :func:`rejected_dir`.  Each file is parsed once, and the
+    order of the files doesn't matter.
+    """
+    records_path = run_dir(spark, "export-records")
+    csv_export.parse_export_files(files).write.parquet(records_path)
+    records = spark.read.parquet(records_path)
+    contests = csv_export.latest_contests(records)
+    version = store_snapshot(spark, csv_export.findings_from_files(records), contests, root, min_year, {"source": "landed export files"}, now)
+    csv_export.rejected_from_files(records).write.parquet(rejected_dir(root, version))
+    return version

@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payout_analytics.operators.cleaning import _typed_finding_columns, clean_contests
+from payout_analytics.operators.cleaning import _typed_finding_columns, clean_contests, rejected_findings
 from payout_analytics.sources.tables import CONTEST_FIELDS, FINDING_FIELDS
 
-RECORD_SCHEMA = "file_id bigint, kind string, record_no bigint, header array<string>, fields array<string>"
+RECORD_SCHEMA = "file_id bigint, kind string, fetched_at timestamp_ntz, record_no bigint, header array<string>, fields array<string>"
 BATCH_RECORDS = 4096
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -39,7 +39,7 @@ def _record_parser(batch_records: int = BATCH_RECORDS, mark: str = BYTE_ORDER_MA
 
         csv_module.field_size_limit(sys_module.maxsize)
         lone_return = re_module.compile(r"\r(?!\n)")
-        columns = ("file_id", "kind", "record_no", "header", "fields")
+        columns = ("file_id", "kind", "fetched_at", "record_no", "header", "fields")
         out = {key: [] for key in columns}
 
         def flush():
@@ -49,7 +49,7 @@ def _record_parser(batch_records: int = BATCH_RECORDS, mark: str = BYTE_ORDER_MA
             return frame
 
         for batch in batches:
-            for file_id, kind, content in zip(batch["file_id"], batch["kind"], batch["content"]):
+            for file_id, kind, fetched_at, content in zip(batch["file_id"], batch["kind"], batch["fetched_at"], batch["content"]):
                 text = content or ""
                 if text.startswith(mark):
                     text = text[len(mark):]
@@ -72,6 +72,7 @@ def _record_parser(batch_records: int = BATCH_RECORDS, mark: str = BYTE_ORDER_MA
                     record_no += 1
                     out["file_id"].append(file_id)
                     out["kind"].append(kind)
+                    out["fetched_at"].append(fetched_at)
                     out["record_no"].append(record_no)
                     out["header"].append(header)
                     out["fields"].append(record)
@@ -84,8 +85,9 @@ def _record_parser(batch_records: int = BATCH_RECORDS, mark: str = BYTE_ORDER_MA
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
-    """One row per data record: file id, kind, 1-based record number, header and raw fields."""
-    return files.select("file_id", "kind", "content").mapInPandas(_record_parser(), RECORD_SCHEMA)
+    """One row per data record: its file's id, kind and download time (if given), 1-based record number, header and raw fields."""
+    fetched_at = F.col("fetched_at") if "fetched_at" in files.columns else F.lit(None).cast("timestamp_ntz").alias("fetched_at")
+    return files.select("file_id", "kind", fetched_at, "content").mapInPandas(_record_parser(), RECORD_SCHEMA)
 
 
 def export_file_fields(records: DataFrame) -> DataFrame:
@@ -111,9 +113,9 @@ def field_by_header(name: str) -> F.Column:
     return F.when(position > 0, F.try_element_at("fields", position))
 
 
-def _by_header(records: DataFrame, kind: str, fields: list[str]) -> DataFrame:
+def _by_header(records: DataFrame, kind: str, fields: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     return records.filter(F.col("kind") == kind).select(
-        "file_id", "record_no", *[field_by_header(HEADER_NAMES.get(f, f)).alias(f) for f in fields]
+        "file_id", "record_no", *keep, *[field_by_header(HEADER_NAMES.get(f, f)).alias(f) for f in fields]
     )
 
 
@@ -125,6 +127,25 @@ def findings_from_files(records: DataFrame) -> DataFrame:
     )
 
 
-def contests_from_files(records: DataFrame) -> DataFrame:
-    """Cleaned contest rows from contests files, fields matched by header name."""
-    return clean_contests(_by_header(records, "contests", CONTEST_FIELDS), keep=["file_id", "record_no"])
+def rejected_from_files(records: DataFrame) -> DataFrame:
+    """Findings records without contest or handle, unchanged, with their place in the files and the reason."""
+    return rejected_findings(_by_header(records, "findings", FINDING_FIELDS), keep=["file_id", "record_no"])
+
+
+def contests_from_files(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned contest rows from contests files, fields matched by header name.
+
+    ``keep`` names further columns of the records to carry along.
+    """
+    return clean_contests(_by_header(records, "contests", CONTEST_FIELDS, keep), keep=["file_id", "record_no", *keep])
+
+
+def latest_contests(records: DataFrame) -> DataFrame:
+    """One row per contest id of several downloads: that of the latest file, then of the greatest file id and record number.
+
+    The row wins whole; its blanks aren't filled from older ones.
+    """
+    contests = contests_from_files(records, keep=("fetched_at",))
+    place = F.struct("fetched_at", "file_id", "record_no")
+    latest = contests.groupBy("contestid").agg(F.max_by(F.struct(*contests.columns), place).alias("latest"))
+    return latest.select("latest.*").drop("fetched_at")

@@ -19,6 +19,8 @@ FINDING_FIELDS = [
 CONTEST_ROWS_SCHEMA = ", ".join(f"{name} string" for name in CONTEST_FIELDS)
 FINDING_ROWS_SCHEMA = ", ".join(f"{name} string" for name in FINDING_FIELDS)
 
+EXPORT_FILES_SCHEMA = "file_id bigint, kind string, file_name string, fetched_at timestamp_ntz, content string"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

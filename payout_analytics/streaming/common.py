@@ -31,22 +31,26 @@ STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 
 
 def findings_stream(
-    spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    file_pattern: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    schema: str = FINDING_ROWS_SCHEMA,
 ) -> DataFrame:
-    """Raw findings rows appended as Parquet files to ``source_dir`` (files matching ``file_pattern``)."""
-    reader = spark.readStream.schema(FINDING_ROWS_SCHEMA).option("pathGlobFilter", file_pattern)
+    """Rows appended as Parquet files to ``source_dir`` (files matching ``file_pattern``), by default raw findings."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
 
-def table_stream(spark: SparkSession, path: str) -> DataFrame:
-    """A findings table as a stream of its files, whether it is a folder of Parquet files or a single one."""
+def table_stream(spark: SparkSession, path: str, schema: str = FINDING_ROWS_SCHEMA) -> DataFrame:
+    """A table, by default of findings, as a stream of its files, whether it is a folder of Parquet files or a single one."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(spark._jsc.hadoopConfiguration())
     if files.getFileStatus(location).isDirectory():
-        return findings_stream(spark, path)
-    return findings_stream(spark, str(location.getParent()), location.getName())
+        return findings_stream(spark, path, schema=schema)
+    return findings_stream(spark, str(location.getParent()), location.getName(), schema=schema)
 
 
 def is_missing(error: AnalysisException) -> bool:

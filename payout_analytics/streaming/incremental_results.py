@@ -1,19 +1,13 @@
 """Per-contest results kept current by upserting only the (contest, handle) rows a batch touches.
 
-A streaming aggregation over ELIGIBLE findings holds the exact totals of
-every (contest, handle) pair in its state store and, in ``update`` mode,
-emits each batch's touched pairs with their full current totals.  Each batch
-is upserted into the stored table, which is partitioned by the contest's
-start month: only the months the batch touches are read and rewritten (the
-old rows of those months without the touched pairs, plus the recomputed
-rows), through a staging folder and a dynamic partition overwrite.  Findings
-arrive roughly in contest order, so a batch touches few months and the cost
-of a batch follows the batch, not the table.
-
-Every upserted row carries full current totals, so applying a batch twice
-gives the same table: a batch replayed after a failure (even one that had
-already rewritten some months) leaves no double counts.  Readers running
-during an upsert may see some months already replaced.
+A streaming aggregation holds the exact totals of every (contest, handle) pair in its state
+store and emits, for each batch, the touched pairs with their full current totals.  These are
+stored under the batch's id; other pairs stay as they were.
+
+Contests are joined when results are read, never before totals are kept.  So findings that
+arrive before their contest count as soon as it is known, and a corrected start, title
+or pool applies to everything received so far.  Every stored row carries full totals, so a batch replayed
+after a failure leaves no double counts.
 """
 
 from __future__ import annotations
@@ -21,107 +15,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from payout_analytics.functions import severity_flags
 from payout_analytics.operators.cleaning import clean_findings
-from payout_analytics.operators.populations import DEFAULT_MIN_YEAR, eligible_findings
-from payout_analytics.operators.rollups import CONTEST_RESULTS_COLUMNS, CONTEST_RESULTS_SQL, attach_contest_meta
-from payout_analytics.streaming.common import is_missing, use_rocksdb_state
+from payout_analytics.operators.populations import DEFAULT_MIN_YEAR, finding_measures, of_eligible_contests
+from payout_analytics.operators.rollups import CONTEST_RESULTS_SQL, contest_results
+from payout_analytics.streaming.common import compact_update_log, latest_per_key, start_update_log, use_rocksdb_state
 
-TABLE = "contest_results"
 KEYS = ["contest", "handle"]
+TOTALS = ["usd", "rows", "high", "med_low", "gas"]
 
 
-def results_state(raw_findings: DataFrame, dimension: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
-    """Per (contest, exact handle) over ELIGIBLE rows: exact USD, rows and severity counts."""
-    eligible = eligible_findings(clean_findings(raw_findings), dimension, min_year)
-    flags = severity_flags(F.col("finding"))
-    return eligible.groupBy(*KEYS).agg(
-        F.sum("usd").alias("usd"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(flags["high"]).alias("high"),
-        F.sum(flags["med_low"]).alias("med_low"),
-        F.sum(flags["gas"]).alias("gas"),
-    )
-
-
-PARTITION = "start_month"
-
-
-def table_dir(store_dir: str) -> str:
-    return f"{store_dir}/{TABLE}"
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return False
-
-
-def upsert_writer(store_dir: str, dimension: DataFrame):
-    """A ``foreachBatch`` function upserting touched pairs into the month-partitioned results table."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = attach_contest_meta(
-            batch.select(
-                "contest",
-                "handle",
-                F.round("usd", 2).alias("prize_exact"),
-                F.col("rows").cast("bigint").alias("total_reports"),
-                F.col("high").cast("bigint").alias("high_all"),
-                F.col("med_low").cast("bigint").alias("med_all"),
-                F.col("gas").cast("bigint").alias("gas_all"),
-            ),
-            dimension,
-        ).select(*CONTEST_RESULTS_COLUMNS, F.date_format("start_date", "yyyy-MM").alias(PARTITION))
-        staging = f"{store_dir}/staging/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(staging)
-        fresh = spark.read.parquet(staging)
-        table = table_dir(store_dir)
-        if _table_exists(spark, table):
-            # The touched months: at most one value per calendar month, so a small list.
-            months = [r[0] for r in fresh.select(PARTITION).distinct().collect()]
-            previous = spark.read.parquet(table).filter(F.col(PARTITION).isin(months))
-            rows = previous.join(fresh.select(*KEYS), KEYS, "left_anti").unionByName(fresh)
-            rewritten = f"{store_dir}/staging/batch_id={batch_id}-months"
-            rows.write.mode("overwrite").partitionBy(PARTITION).parquet(rewritten)
-            rows = spark.read.parquet(rewritten)
-        else:
-            rows = fresh
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table)
-
-    return upsert
-
-
-def start_incremental_results(
-    raw_stream: DataFrame,
-    dimension: DataFrame,
-    store_dir: str,
-    checkpoint_dir: str,
-    min_year: int = DEFAULT_MIN_YEAR,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the incremental per-contest results job."""
+def pair_totals(raw_findings: DataFrame) -> DataFrame:
+    """Per (contest, exact handle) over all cleaned findings: exact USD, rows and severity counts."""
+    return finding_measures(clean_findings(raw_findings)).groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in TOTALS))
+
+
+def start_pair_totals(raw_stream: DataFrame, store_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping the totals of all pairs current."""
     use_rocksdb_state(raw_stream.sparkSession)
-    writer = (
-        results_state(raw_stream, dimension, min_year)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert_writer(store_dir, dimension))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_incremental_results(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored per-contest results after the last applied batch."""
-    return spark.read.parquet(table_dir(store_dir)).select(*CONTEST_RESULTS_COLUMNS)
+    return start_update_log(pair_totals(raw_stream), store_dir, checkpoint_dir, available_now)
+
+
+def read_pair_totals(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The totals of every pair after the last applied batch."""
+    return latest_per_key(spark, store_dir, KEYS, TOTALS)
+
+
+def compact_pair_totals(spark: SparkSession, store_dir: str) -> int | None:
+    """Fold the stored batches into a base with one row per pair; returns the batch id it covers."""
+    return compact_update_log(spark, store_dir, KEYS, TOTALS)
+
+
+def read_incremental_results(spark: SparkSession, store_dir: str, dimension: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    """Per-contest results over all findings received so far and the contests as they are known now."""
+    return contest_results(of_eligible_contests(read_pair_totals(spark, store_dir), dimension, min_year), dimension)
 
 
 # Expected result (after every row has arrived) in DuckDB SQL -----------------

@@ -1,47 +1,21 @@
-"""Monthly payout, findings and participants kept current as findings stream in against the contests."""
+"""Monthly payout, findings and participants kept current as findings stream in against the contests.
+
+The stream keeps totals per contest and handle.  Months come from the contests as they
+are known when the trend is read, so late and corrected contests count in full.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from payout_analytics.functions import round_cents
-from payout_analytics.operators.cleaning import clean_findings
-from payout_analytics.operators.populations import dated_findings, enriched_findings
-from payout_analytics.operators.report import MONTHLY_TREND_SQL
-from payout_analytics.streaming.common import compact_update_log, latest_per_key, start_update_log, use_rocksdb_state
-
-KEYS = ["month", "handle_norm"]
-
-
-def monthly_state(raw_findings: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per (month, handle_norm): exact USD and rows of dated findings (stream-static join to the contests)."""
-    dated = dated_findings(enriched_findings(clean_findings(raw_findings), dimension))
-    return dated.groupBy("month", "handle_norm").agg(F.sum("usd").alias("usd"), F.count(F.lit(1)).alias("rows"))
-
-
-def start_streaming_monthly_payout(
-    raw_stream: DataFrame, dimension: DataFrame, store_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start the streaming monthly payout; findings of unknown contests are not counted."""
-    use_rocksdb_state(raw_stream.sparkSession)
-    return start_update_log(monthly_state(raw_stream, dimension), store_dir, checkpoint_dir, available_now)
-
 
-def compact_streaming_monthly_payout(spark: SparkSession, store_dir: str) -> int | None:
-    """Fold the monthly payout's update log into a base; returns the batch id it covers."""
-    return compact_update_log(spark, store_dir, KEYS, ["usd", "rows"])
+from payout_analytics.operators.populations import dated_findings, with_contests
+from payout_analytics.operators.report import MONTHLY_TREND_SQL, monthly_trend
+from payout_analytics.streaming.incremental_results import read_pair_totals
 
 
-def read_streaming_monthly_payout(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current monthly trend: payout rounded to cents, findings and distinct participants per month."""
-    state = latest_per_key(spark, store_dir, KEYS, ["usd", "rows"])
-    return state.groupBy("month").agg(
-        round_cents(F.sum("usd")).alias("payout_usd"),
-        F.sum("rows").cast("bigint").alias("findings_count"),
-        F.count(F.lit(1)).alias("unique_handles"),
-    )
+def read_streaming_monthly_payout(spark: SparkSession, store_dir: str, dimension: DataFrame) -> DataFrame:
+    """The current monthly trend from the totals that ``start_pair_totals`` keeps; findings of unknown contests don't count yet."""
+    return monthly_trend(dated_findings(with_contests(read_pair_totals(spark, store_dir), dimension)))
 
 
 # Expected result (after every row has arrived) in DuckDB SQL -----------------

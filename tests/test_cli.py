@@ -33,3 +33,12 @@ def test_sync_report_income(spark, small_dir, capsys):
     assert monthly.columns == ["handle_norm", "month", "award_usd"] and monthly.count() > 0
     assert cli.main(["job", "top_handles", "--tables", small_dir, "--show", "3"]) == 0
     assert "handle" in capsys.readouterr().out
+
+
+def test_dashboard_with_filters(spark, small_dir, capsys):
+    out = tempfile.mkdtemp(prefix="cli-")
+    handle = tables.finding_rows(spark, small_dir).groupBy("handle").count().orderBy(F.desc("count")).first().handle.strip()
+    assert cli.main(["dashboard", "--tables", small_dir, "--out", out, "--handle", handle, "--coin", "USDC", "--coin", "ETH", "--from", "2021-01-01", "--to", "2025-12-31"]) == 0
+    cells = spark.read.parquet(f"{out}/payout_cells").collect()
+    assert {c.handle_norm for c in cells} == {handle.lower()} and set().union(*(c.coins for c in cells)) <= {"USDC", "ETH"}
+    assert "participation_span" in capsys.readouterr().out

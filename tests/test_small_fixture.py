@@ -89,7 +89,7 @@ def test_cell_without_finding_ids(pops):
 
 
 def test_overview(pops):
-    row = report.dataset_overview(pops.findings, pops.contests).collect()[0]
+    row = report.dataset_overview(pops.totals, pops.contests).collect()[0]
     assert tuple(row) == (10, 7, 4, 7, 35000.0)
 
 
@@ -115,11 +115,11 @@ def test_participation(pops):
 
 
 def test_severity(pops):
-    assert tuple(report.severity_distribution(pops.findings).collect()[0]) == (4, 3, 1, 10, 40.0)
+    assert tuple(report.severity_distribution(pops.totals).collect()[0]) == (4, 3, 1, 10, 40.0)
 
 
 def test_top_handles(pops):
-    rows = [tuple(r) for r in report.top_handles(pops.findings).collect()]
+    rows = [tuple(r) for r in report.top_handles(pops.totals).collect()]
     assert rows == [
         (1, "bob", 23200.0, 3, 3), (2, "cy", 6000.0, 2, 2), (3, "ann", 5000.0, 4, 2), (4, "dee", 800.0, 1, 1),
     ]

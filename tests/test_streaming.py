@@ -1,5 +1,6 @@
 """Streaming jobs: several batches, a stop and a restart, replayed batches and repeated rows."""
 
+import datetime
 import os
 import tempfile
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from payout_analytics import jobs
 from payout_analytics.operators import report, rollups
 from payout_analytics.operators.cleaning import clean_findings
-from payout_analytics.operators.populations import Populations
+from payout_analytics.operators.populations import Populations, finding_measures
 from payout_analytics.sources import tables
-from payout_analytics.streaming import common, incremental_results, leaderboard, monthly_payout
+from payout_analytics.streaming import common, contest_board, incremental_results, leaderboard, monthly_payout
 from tests.oracle import assert_same
 
 
@@ -61,7 +62,7 @@ def test_leaderboard_survives_restart_and_counts_repeats(spark, parts):
     stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=1)
     leaderboard.start_streaming_leaderboard(stream, store, checkpoint).awaitTermination()
     partial = leaderboard.read_streaming_leaderboard(spark, store)
-    assert same_rows(partial, report.handle_leaderboard(clean_findings(all_rows(spark, parts[:2]))))
+    assert same_rows(partial, report.handle_leaderboard(finding_measures(clean_findings(all_rows(spark, parts[:2])))))
 
     assert leaderboard.compact_streaming_leaderboard(spark, store) == 1
     assert same_rows(leaderboard.read_streaming_leaderboard(spark, store), partial)
@@ -70,7 +71,7 @@ def test_leaderboard_survives_restart_and_counts_repeats(spark, parts):
     stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=1)
     leaderboard.start_streaming_leaderboard(stream, store, checkpoint).awaitTermination()
     result = leaderboard.read_streaming_leaderboard(spark, store)
-    expected = report.handle_leaderboard(clean_findings(all_rows(spark, parts)))
+    expected = report.handle_leaderboard(finding_measures(clean_findings(all_rows(spark, parts))))
     assert same_rows(result, expected)
     batches = spark.read.parquet(f"{store}/updates").select("batch_id").distinct().count()
     assert batches == 4
@@ -89,49 +90,86 @@ def test_replayed_batch_is_not_counted_twice(spark, parts):
     write(again, 1)
     write(again, 1)
     result = leaderboard.read_streaming_leaderboard(spark, store)
-    assert same_rows(result, report.handle_leaderboard(clean_findings(all_rows(spark, parts[:2]))))
+    assert same_rows(result, report.handle_leaderboard(finding_measures(clean_findings(all_rows(spark, parts[:2])))))
 
 
-def test_monthly_payout_stream(spark, parts, small_dir):
-    source = tempfile.mkdtemp(prefix="stream-src-")
-    work = tempfile.mkdtemp(prefix="stream-work-")
-    pops = Populations(all_rows(spark, parts), tables.contest_rows(spark, small_dir))
-    arrive(source, parts[:3])
-    stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=2)
-    monthly_payout.start_streaming_monthly_payout(stream, pops.dimension, f"{work}/s", f"{work}/c").awaitTermination()
-    arrive(source, parts[3:])
-    stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=2)
-    monthly_payout.start_streaming_monthly_payout(stream, pops.dimension, f"{work}/s", f"{work}/c").awaitTermination()
-    result = monthly_payout.read_streaming_monthly_payout(spark, f"{work}/s")
-    assert same_rows(result, report.monthly_trend(pops.dated))
-
-
-def test_incremental_results_upsert(spark, parts, small_dir):
-    source = tempfile.mkdtemp(prefix="stream-src-")
-    work = tempfile.mkdtemp(prefix="stream-work-")
+def test_pair_totals_give_current_months_and_results(spark, parts, small_dir):
+    source, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
     contests = tables.contest_rows(spark, small_dir)
-    dimension = Populations(all_rows(spark, parts), contests).dimension
-    arrive(source, parts[:2])
-    stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=1)
-    incremental_results.start_incremental_results(stream, dimension, f"{work}/s", f"{work}/c").awaitTermination()
-    stored = incremental_results.read_incremental_results(spark, f"{work}/s")
-    # The stored table changes in place; keep this state for the comparison below.
-    before = spark.createDataFrame(stored.collect(), stored.schema)
-    first = Populations(all_rows(spark, parts[:2]), contests)
-    assert same_rows(before, rollups.contest_results(first.eligible, first.dimension))
-
-    arrive(source, parts[2:])
-    stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=1)
-    incremental_results.start_incremental_results(stream, dimension, f"{work}/s", f"{work}/c").awaitTermination()
-    after = incremental_results.read_incremental_results(spark, f"{work}/s")
-    everything = Populations(all_rows(spark, parts), contests)
-    assert same_rows(after, rollups.contest_results(everything.eligible, everything.dimension))
 
+    def run(files):
+        arrive(source, files)
+        stream = common.findings_stream(spark, source, "*.parquet", max_files_per_trigger=1)
+        incremental_results.start_pair_totals(stream, f"{work}/s", f"{work}/c").awaitTermination()
+        received = Populations(all_rows(spark, [os.path.join(source, f) for f in os.listdir(source)]), contests)
+        results = incremental_results.read_incremental_results(spark, f"{work}/s", received.dimension)
+        assert same_rows(results, rollups.contest_results(received.eligible, received.dimension))
+        assert same_rows(monthly_payout.read_streaming_monthly_payout(spark, f"{work}/s", received.dimension), report.monthly_trend(received.dated))
+        return results
+
+    before = run(parts[:2]).collect()
+    before = spark.createDataFrame(before, incremental_results.read_incremental_results(spark, f"{work}/s", Populations(all_rows(spark, parts), contests).dimension).schema)
+    after = run(parts[2:])
     # Rows of pairs the later batches never touched are carried over unchanged.
     touched = clean_findings(all_rows(spark, parts[2:])).select("contest", "handle").distinct()
-    untouched_before = before.join(touched, ["contest", "handle"], "left_anti")
-    untouched_after = after.join(touched, ["contest", "handle"], "left_anti")
-    assert same_rows(untouched_before, untouched_after)
+    assert same_rows(before.join(touched, ["contest", "handle"], "left_anti"), after.join(touched, ["contest", "handle"], "left_anti"))
+    assert incremental_results.compact_pair_totals(spark, f"{work}/s") == 3
+    assert same_rows(run([]), after)
+
+
+def test_late_and_corrected_contests_count_in_full(spark):
+    """Contest 1 moves from January to March and contest 2 becomes known between two runs; all rows are made up."""
+    source, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    contest = lambda id_, start: (id_, f"T{id_}", "Acme", "", start, "", "$1", "r", "", "", "")
+    first = spark.createDataFrame([contest("1", "2022-01-10")], tables.CONTEST_ROWS_SCHEMA)
+    second = spark.createDataFrame([contest("1", "2022-03-10"), contest("2", "2022-02-01")], tables.CONTEST_ROWS_SCHEMA)
+    batches = [[("1", "Ann", "5"), ("2", "Bob", "7")], [("1", "Ann", "1.5"), ("2", "Cy", "2")]]
+    received = []
+    for contests, batch in zip((first, second), batches, strict=True):
+        received += [(c, h, "H-01", "", "", "", "", "", "", "", usd) for c, h, usd in batch]
+        spark.createDataFrame(received[-2:], tables.FINDING_ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        incremental_results.start_pair_totals(common.findings_stream(spark, source), f"{work}/s", f"{work}/c").awaitTermination()
+        pops = Populations(spark.createDataFrame(received, tables.FINDING_ROWS_SCHEMA), contests)
+        results = incremental_results.read_incremental_results(spark, f"{work}/s", pops.dimension)
+        assert same_rows(results, rollups.contest_results(pops.eligible, pops.dimension))
+        months = {r.month: r.payout_usd for r in monthly_payout.read_streaming_monthly_payout(spark, f"{work}/s", pops.dimension).collect()}
+    assert {(r.contest, r.handle): (r.start_date.month, r.prize_money_usd) for r in results.collect()} == {("1", "Ann"): (3, 6.5), ("2", "Bob"): (2, 7.0), ("2", "Cy"): (2, 2.0)}
+    assert results.count() == 3 and months == {"2022-03": 6.5, "2022-02": 9.0}
+
+
+CONTEST_HEADER, FINDING_HEADER = "contestid,title,sponsor,start_time\n", "contest,handle,finding,awardUSD\n"
+# Made-up downloads: findings of contest 2 before it is known, and a title that an older file, read later, must not bring back.
+DOWNLOADS = [
+    (1, "findings", 1, FINDING_HEADER + "1,Ann,H-01,5\n2,Bob,H-01,7\n2,BOB,M-01,\n2,,M-01,9\n"),
+    (2, "contests", 20, CONTEST_HEADER + "1,New,Acme,2022-01-10\n3,Idle,,TBD\n"),
+    (3, "contests", 10, CONTEST_HEADER + "1,Old,Acme,2022-01-01\n2,Late,Bolt,2022-02-01\n2,Later,,2022-02-02\n"),
+    (4, "findings", 30, FINDING_HEADER + "2,Cy,H-01,1\n1,Ann,H-01,5\n"),
+]
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0]])
+def test_contest_board_in_any_order_of_arrival(spark, order):
+    source, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    boards = []
+    for at in order:
+        file_id, kind, day, content = DOWNLOADS[at]
+        row = spark.createDataFrame([(file_id, kind, f"{file_id}.csv", datetime.datetime(2026, 4, day), content)], tables.EXPORT_FILES_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(source)
+        contest_board.start_contest_board(common.findings_stream(spark, source, schema=tables.EXPORT_FILES_SCHEMA), f"{work}/s", f"{work}/c").awaitTermination()
+        boards.append({tuple(r) for r in contest_board.read_contest_board(spark, f"{work}/s").collect()})
+        if len(boards) == 2:
+            assert contest_board.compact_contest_board(spark, f"{work}/s") == 1
+    day = lambda month, day_: datetime.datetime(2022, month, day_)
+    if order[0] == 0:
+        assert boards[0] == {("1", False, None, None, None, 1, 1, 5.0), ("2", False, None, None, None, 2, 1, 7.0)}
+    assert boards[-1] == {("1", True, "New", "Acme", day(1, 10), 2, 1, 10.0), ("2", True, "Later", None, day(2, 2), 3, 2, 8.0), ("3", True, "Idle", None, None, 0, 0, 0.0)}
+
+
+def test_contest_board_covers_all_files(spark, mid_dir):
+    board = jobs.live_contest_board(spark, mid_dir).collect()
+    assert sum(r.findings for r in board) == jobs.findings_from_files(spark, mid_dir).count()
+    assert {r.contest for r in board if r.known} == {r.contestid for r in jobs.contests_from_files(spark, mid_dir).collect()}
+    assert len(jobs.live_contest_board(spark, mid_dir).collect()) == len(board)
 
 
 @pytest.mark.parametrize("files", [1, 3])
@@ -155,10 +193,11 @@ def path_as_files(folder):
     return out
 
 
-def test_an_unreadable_table_stops_the_upsert(spark):
-    folder = tempfile.mkdtemp(prefix="damaged-")
-    assert not incremental_results._table_exists(spark, os.path.join(folder, "absent"))
-    with open(os.path.join(folder, "part-0.parquet"), "w", encoding="utf-8") as file:
+def test_an_unreadable_base_stops_readers(spark):
+    store = tempfile.mkdtemp(prefix="damaged-")
+    assert common._latest_base(spark, store) is None
+    os.mkdir(os.path.join(store, "base"))
+    with open(os.path.join(store, "base", "part-0.parquet"), "w", encoding="utf-8") as file:
         file.write("these bytes are no Parquet file, made up for the test")
     with pytest.raises(Exception, match="part-0"):
-        incremental_results._table_exists(spark, folder)
+        common._latest_base(spark, store)
