@@ -185,6 +185,8 @@ def judge(texts: list[bytes], item_blocks: list[Broadcast], window: int) -> list
     covered = None
     for broadcast in item_blocks:
         block = broadcast.value
+        if len(item_blocks) > 1:  # a worker holds one block at a time and reads the next from its disk
+            vars(broadcast).pop("_value", None)
         shard = Shard(texts, block.vocabulary)
         change = np.zeros(len(shard.text) + 1, np.int64)
         for queries in block.groups:

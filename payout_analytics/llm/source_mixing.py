@@ -6,12 +6,13 @@ Each document's number of copies is drawn from the Poisson distribution with tha
 by inverting its distribution function at a uniform number that a hash of the document and
 a seed gives.  So every run draws the same, no document needs to know of any other, and no
 source has to be counted out exactly.  Copies then go to partitions, and to places in them,
-by another hash, which shuffles the corpus globally.
+by another hash, which shuffles the corpus globally.  That is the only time texts are shuffled:
+rates are stored first, so that Spark knows how small they are when it joins them.
 
 Means above ``PART_MEAN`` are the sum of several draws with smaller means, which has the same
 distribution.  A null source is a source like any other.  A source without any text gets the
 mean 1.  Sources without a target weight get the mean 0 and go.  All columns are kept, whatever
-their names.  An empty table stays empty.
+their names.  Repeated rows are drawn alike, since nothing tells them apart.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payout_analytics.llm.batches import stored
+
 # Without target weights, a source's share is its own to this power, which lifts small sources.
 TEMPERING = 0.7
 SEED = 17
@@ -58,7 +61,7 @@ def _distribution(mean: Column) -> Column:
 def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
     """Each document as often as drawn, in random order; ``rates`` has source and rate."""
     parts = F.greatest(F.ceil(F.col("rate") / PART_MEAN), F.lit(1)).cast("int")
-    drawn = rates.withColumn("parts", parts).select(F.col("source").alias("rated"), "parts", _distribution(F.col("rate") / parts).alias("distribution"))
+    drawn = stored(rates.select("source", "rate"), "source-rates").withColumn("parts", parts).select(F.col("source").alias("rated"), "parts", _distribution(F.col("rate") / parts).alias("distribution"))
     rows = documents.select(F.struct("*").alias("document"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), F.col("source").alias("mixed"))
     uniform = lambda part: F.shiftrightunsigned(F.xxhash64("key", part), 11) / F.lit(float(1 << 53))
     draw = lambda part: F.size(F.filter("distribution", lambda reached: reached <= uniform(part)))

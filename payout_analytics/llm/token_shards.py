@@ -1,12 +1,13 @@
 """Token ids of a corpus in compressed shards that can be read, counted and searched in place.
 
-Documents are dealt out by ranges of their ids and encoded, each followed by an end token.
+Documents are dealt out by ranges of their ids, or stay in the order they are given in, and are
+encoded, each followed by an end token.
 Consecutive documents fill a shard of about ``SHARD_TOKENS`` tokens, whose ids are stored as
 a wavelet matrix.  A shard is one row of a Parquet data set (columns of ``SHARD_SCHEMA``),
 so any file system that Spark writes to can hold it:
 
-* ``part`` and ``number`` order the shards; ``first_token`` isn't stored but follows from
-  the sizes of the shards before;
+* ``part`` and ``number`` order the shards; where a shard begins in the corpus isn't stored
+  but follows from the sizes of those before (``first_tokens``);
 * ``doc_ids`` and ``doc_tokens`` name the documents in order and their tokens;
 * ``planes`` holds the bit planes, highest bit first, each padded to whole bytes.
 
@@ -36,7 +37,7 @@ END_TOKEN = 1
 SHARD_TOKENS = 1 << 20
 
 SHARD_SCHEMA = "part int, number int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, planes binary"
-DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
+DOCUMENT_SCHEMA = "part int, number int, doc_id long, own_start long, n_tokens long, ids_crc32 long"
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -57,8 +58,8 @@ def _encoder(definition: str) -> UnitEncoder:
     return UnitEncoder(definition, _packed, words_only=_drops_space_and_case(definition))
 
 
-def write_shards(documents: DataFrame, tokenizer_file: str, path: str, end_token: int = END_TOKEN, shard_tokens: int = SHARD_TOKENS) -> None:
-    """Encode all documents and write their shards to a new folder."""
+def write_shards(documents: DataFrame, tokenizer_file: str, path: str, end_token: int = END_TOKEN, shard_tokens: int = SHARD_TOKENS, by_id: bool = True) -> None:
+    """Encode all documents and write their shards to a new folder, by ascending id or else in the order given."""
     definition = broadcast_file(documents.sparkSession, tokenizer_file)
     end = _packed([end_token])
 
@@ -87,37 +88,69 @@ def write_shards(documents: DataFrame, tokenizer_file: str, path: str, end_token
         if doc_ids:
             yield shard()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = documents.select("doc_id", "text")
+    if by_id:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The shards of a folder, each with ``first_token``, the number of tokens in all shards before it."""
-    shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    """The shards of a folder."""
+    return spark.read.schema(SHARD_SCHEMA).parquet(path)
+
+
+def first_tokens(shards: DataFrame) -> DataFrame:
+    """part, number and ``first_token`` of each shard: the number of tokens in all shards before it."""
     # One row per part, of which there are as many as tasks wrote, is all that has to be in order in one place.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size")).select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("part_first"))
     within = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     sizes = shards.select("part", "number", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("own_first"))
-    firsts = sizes.join(parts, "part").select("part", "number", (F.col("part_first") + F.col("own_first")).alias("first_token"))
-    return shards.join(firsts, ["part", "number"])
+    return sizes.join(parts, "part").select("part", "number", (F.col("part_first") + F.col("own_first")).alias("first_token"))
 
 
 def shard_documents(shards: DataFrame) -> DataFrame:
-    """Each document of the shards: its first token's place in the corpus, its tokens and the checksum of their ids."""
+    """Each document of the shards: its first token's place in the corpus, its tokens and the checksum of their ids.
+
+    Shards are read where they lie; only what is found in them meets their places.
+    """
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                first, n_tokens, doc_ids, doc_tokens, planes = (batch.column(c)[row].as_py() for c in ("first_token", "n_tokens", "doc_ids", "doc_tokens", "planes"))
-                ids = WaveletMatrix.from_bytes(n_tokens, planes).values().astype("<u4")
+                part, number, size, doc_ids, doc_tokens, planes = (batch.column(c)[row].as_py() for c in ("part", "number", "n_tokens", "doc_ids", "doc_tokens", "planes"))
+                ids = WaveletMatrix.from_bytes(size, planes).values().astype("<u4")
                 stops = np.cumsum(doc_tokens)
                 starts = stops - doc_tokens
                 yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([part] * len(doc_ids), pa.int32()),
+                    "number": pa.array([number] * len(doc_ids), pa.int32()),
                     "doc_id": pa.array(doc_ids, pa.int64()),
-                    "start": pa.array(starts + first),
+                    "own_start": pa.array(starts),
                     "n_tokens": pa.array(doc_tokens, pa.int64()),
                     "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)], pa.int64()),
                 })
 
-    return shards.select("first_token", "n_tokens", "doc_ids", "doc_tokens", "planes").mapInArrow(documents, DOCUMENT_SCHEMA)
+    found = shards.mapInArrow(documents, DOCUMENT_SCHEMA).join(first_tokens(shards), ["part", "number"])
+    return found.select("doc_id", (F.col("first_token") + F.col("own_start")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def token_places(shards: DataFrame, token: int) -> DataFrame:
+    """Where a token occurs: doc_id, its place in the corpus and in the document.
+
+    Each shard is asked for the token's occurrences by rank and select; its other tokens aren't decoded.
+    """
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                part, number, size, doc_ids, doc_tokens, planes = (batch.column(c)[row].as_py() for c in ("part", "number", "n_tokens", "doc_ids", "doc_tokens", "planes"))
+                matrix = WaveletMatrix.from_bytes(size, planes)
+                at = np.array([matrix.locate(token, n) for n in range(matrix.count(token))], np.int64)
+                stops = np.cumsum(doc_tokens)
+                owner = np.searchsorted(stops, at, side="right")
+                columns = [part] * len(at), [number] * len(at), [doc_ids[d] for d in owner], at, at - (stops - doc_tokens)[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), *[pa.int64()] * 3), strict=True)], ["part", "number", "doc_id", "own_place", "place_in_document"])
+
+    found = shards.mapInArrow(places, "part int, number int, doc_id long, own_place long, place_in_document long")
+    return found.join(first_tokens(shards), ["part", "number"]).select("doc_id", (F.col("first_token") + F.col("own_place")).alias("place"), "place_in_document")

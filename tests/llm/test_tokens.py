@@ -44,6 +44,23 @@ def test_shards_hold_what_the_library_encodes(spark):
     assert shards.count() > 1
 
 
+def test_shards_keep_the_given_order_and_find_tokens(spark):
+    path, folder = tokenizer_path("word_bpe_49k.json"), run_dir(spark, "test-shards")
+    ids = [5, 3, 9, 1, 7, 2]
+    texts = ["one two one", "two", None, "one", "three one", "two one two"]
+    token_shards.write_shards(documents(spark, texts, ids=ids).coalesce(1), path, folder, shard_tokens=4, by_id=False)
+    shards = token_shards.read_shards(spark, folder)
+    assert [r.doc_id for r in token_shards.shard_documents(shards).orderBy("start").collect()] == ids
+    plain = Tokenizer.from_file(path)
+    one, corpus, expected = plain.encode("one", add_special_tokens=False).ids[0], 0, []
+    for doc_id, text in zip(ids, texts, strict=True):
+        found = [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+        expected += [(doc_id, corpus + n, n) for n, token in enumerate(found) if token == one]
+        corpus += len(found)
+    assert sorted(tuple(r) for r in token_shards.token_places(shards, one).collect()) == sorted(expected)
+    assert shards.count() > 2
+
+
 def test_special_tokens_in_other_letter_case_are_plain_text():
     path = tokenizer_path("word_bpe_49k.json")
     plain, encoder = Tokenizer.from_file(path), UnitEncoder(Path(path).read_text(encoding="utf-8"), list, words_only=True)
