@@ -35,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The corpus as token shards; returns each document's place, size and checksum as read back from them."""
+    """The corpus as token shards in its mixed order; returns each document's place, size and checksum as read back from them."""
     path = run_dir(spark, "corpus-tokens")
-    token_shards.write_shards(docs, tokenizer_path("word_bpe_49k.json"), path)
+    token_shards.write_shards(docs, tokenizer_path("word_bpe_49k.json"), path, by_id=False)
     return token_shards.shard_documents(token_shards.read_shards(spark, path))
 
 
