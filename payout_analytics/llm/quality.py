@@ -3,7 +3,8 @@
 Both are logistic regressions trained with numpy on a bounded sample of labelled documents.
 Over several rounds each view scores all unlabelled documents on Spark and labels those of which
 it is most sure; only these join the training rows of the other view.  Copies count once.  At the end each view's log odds are
-calibrated on the true labels, and a last regression weighs the two against each other.
+calibrated on labelled documents that were kept out of training, and a last regression
+over these weighs the two calibrated views against each other.
 
 The text view has shares of kinds of characters, measures of repetition, and hashed shares of
 the runs that aren't words.  The metadata view has hashed source and language, the length, and
@@ -32,6 +33,10 @@ from payout_analytics.llm.batches import blocks, stored, strings
 
 # Labelled documents that training uses at most.
 LABELLED_ROWS = 4000
+# One labelled document in this many is kept out of training, to calibrate both views.
+CALIBRATION_PART = 5
+# With fewer documents of a class among those, all are trained on and calibrated with.
+LEAST_CALIBRATION = 10
 ROUNDS = 5
 # Documents of each class that a view labels for the other one in a round.
 NEW_LABELS = 100
@@ -97,7 +102,7 @@ def odds(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Weights of both views, and of the regression over their log odds."""
+    """Weights of both calibrated views, and of the regression over their log odds."""
 
     text: np.ndarray
     metadata: np.ndarray
@@ -118,7 +123,10 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, most_sure
     if not len(labels) or labels.min() == labels.max():
         share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6))
         return Model(np.zeros(TEXT_WIDTH + 1), np.zeros(METADATA_WIDTH + 1), np.array([0, 0, np.log(share / (1 - share))]))
-    inputs, own, taken = list(views), [labels, labels], [set(), set()]  # what each view takes for true
+    kept = np.arange(len(labels)) % CALIBRATION_PART == 0
+    if min((labels[kept] == label).sum() for label in (0, 1)) < LEAST_CALIBRATION:
+        kept[:] = False
+    inputs, own, taken = [view[~kept] for view in views], [labels[~kept], labels[~kept]], [set(), set()]  # what each view takes for true
     for _ in range(rounds):
         for view, other in ((0, 1), (1, 0)):
             found = most_sure(view, regression(inputs[view], own[view]), taken[other])
@@ -126,8 +134,13 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, most_sure
             inputs[other] = np.vstack([inputs[other], unpacked(list(found))[other]])
             own[other] = np.concatenate([own[other], np.array(list(found.values()), np.int64)])
     weights = [regression(rows, taught) for rows, taught in zip(inputs, own, strict=True)]
-    calibrated = np.stack([odds(view, w) for view, w in zip(views, weights, strict=True)], axis=1)
-    return Model(*weights, regression(calibrated, labels, pull=0.1))
+    judged = kept if kept.any() else ~kept
+    for at, view in enumerate(views):  # each view's log odds are set right on rows that it never saw
+        slope, shift = regression(odds(view[judged], weights[at])[:, None], labels[judged], pull=0.1)
+        weights[at] = slope * weights[at]
+        weights[at][-1] += shift
+    calibrated = np.stack([odds(view[judged], w) for view, w in zip(views, weights, strict=True)], axis=1)
+    return Model(*weights, regression(calibrated, labels[judged], pull=0.1))
 
 
 def unpacked(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +197,8 @@ def surest(unlabelled: DataFrame, view: int, weights: np.ndarray, taken: set[byt
 
 def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Model:
     """Train on a bounded sample of labels, in the order of a hash of the ids, and all unlabelled documents; ``labels`` has doc_id and quality (0 or 1)."""
-    chosen = labels.filter("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("label")).dropDuplicates(["doc_id"])
+    chosen = labels.filter("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("label"))
+    chosen = chosen.groupBy("doc_id").agg(F.min("label").alias("label"))  # of labels that contradict each other, the lower one counts
     taught = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
     sample = _packed_views(documents.join(taught.select("doc_id"), "doc_id", "left_semi")).join(taught, "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("views", "ascending")])
     known = sample["label"].to_numpy().astype(np.int64)

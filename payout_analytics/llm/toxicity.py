@@ -198,7 +198,8 @@ def toxicity(texts: list[str], odds: WordOdds, bias: float) -> np.ndarray:
 def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """Train on at most ``rows`` of the labelled documents; ``labels`` has doc_id and toxic (0 or 1)."""
     chosen = labels.filter("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = chosen.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    # Of labels that contradict each other, the greater one counts.
+    chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):

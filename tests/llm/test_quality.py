@@ -27,6 +27,25 @@ def test_few_labels_suffice_for_held_out_texts(spark):
     assert sum(r.good == bool(expected[r.doc_id]) for r in rows) > 190
 
 
+def test_scores_are_calibrated_though_one_view_knows_nothing():
+    random = np.random.default_rng(7)
+    labels = (random.random(3000) < 0.3).astype(np.int64)
+    text, metadata = random.normal(0, 1, (3000, quality.TEXT_WIDTH)), random.normal(0, 1, (3000, quality.METADATA_WIDTH))
+    text[:, 0] += 1.5 * labels
+    model = quality.co_train((text[:2000], metadata[:2000]), labels[:2000], lambda view, weights, taken: {})
+    scores = model.score(text[2000:], metadata[2000:])[2]
+    for low in np.arange(0, 1, 0.2):
+        own = (scores >= low) & (scores < low + 0.2)
+        assert abs(scores[own].mean() - labels[2000:][own].mean()) < 0.1, low
+
+
+def test_contradicting_labels_give_the_same_model_each_time(spark):
+    texts, labels, sources = labelled(60)
+    given, rows = documents(spark, texts, sources=sources), [*enumerate(labels), (3, 1 - labels[3]), (4, 1 - labels[4])]
+    one, other = (quality.fit(given, spark.createDataFrame(order, "doc_id long, quality int").repartition(3)) for order in (rows, rows[::-1]))
+    assert np.allclose(one.text, other.text) and np.allclose(one.both, other.both)
+
+
 def test_odd_rows_and_missing_labels(spark):
     given = documents(spark, ODD_TEXTS, ids=[None] * len(ODD_TEXTS), sources=[None] * len(ODD_TEXTS))
     model = quality.fit(given, spark.createDataFrame([], "doc_id long, quality int"))

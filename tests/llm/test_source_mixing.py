@@ -1,7 +1,9 @@
 import math
 from collections import Counter
 
-from payout_analytics.llm.source_mixing import mix_sources, repetition_rates
+from pyspark.sql import functions as F
+
+from payout_analytics.llm.source_mixing import SEED, mix_sources, repetition_rates
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -27,6 +29,25 @@ def test_copies_follow_the_poisson_distribution(spark):
         assert abs(copies[n] - expected) < 5 * math.sqrt(expected)
 
 
+def test_each_document_comes_as_often_as_its_hash_says(spark):
+    means = {"a": 0.3, "b": 2.5, "c": 40.0, "d": 0.0}
+    sources = [chosen for n in range(60) for chosen in means]
+    given = documents(spark, [f"text {n}" for n in range(len(sources))], sources=sources)
+    key = F.xxhash64(F.lit(SEED), "doc_id", "text")
+    hashes = given.select("doc_id", "source", F.transform(F.sequence(F.lit(1), F.lit(3)), lambda part: F.xxhash64(key, part)).alias("parts")).collect()
+    found = Counter(r.doc_id for r in mix_sources(given, spark.createDataFrame([*means.items()], "source string, rate double")).collect())
+    for row in hashes:
+        mean, expected = means[row.source], 0
+        parts = max(math.ceil(mean / 16), 1)
+        for part in row.parts[:parts]:
+            uniform, reached, n = ((part % 2**64) >> 11) / 2**53, math.exp(-mean / parts), 0
+            while mean and reached <= uniform:
+                n += 1
+                reached += math.exp(-mean / parts) * (mean / parts) ** n / math.factorial(n)
+            expected += n
+        assert found[row.doc_id] == expected, row
+
+
 def test_order_is_random_and_repeatable(spark):
     given = documents(spark, [f"text {n}" for n in range(2000)])
     rates = spark.createDataFrame([("web", 3.0)], "source string, rate double")
