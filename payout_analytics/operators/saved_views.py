@@ -173,10 +173,6 @@ def _requests_of(requests: DataFrame, view: str) -> DataFrame:
     return normalize_requests(requests).filter(F.col("view_name") == view)
 
 
-def _matched(selections: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
-    return match_requests(selections, selection_grain(joined), month_span(dimension))
-
-
 def _per_request(answers: DataFrame, normalized: DataFrame, ranked: bool = False) -> DataFrame:
     """Join per-selection answers back to every request; ranked answers keep each request's first n."""
     joined = normalized.select("request_id", "n", "selection").join(answers, "selection")
@@ -353,8 +349,8 @@ def narrow_to_period(normalized: DataFrame, period: str) -> DataFrame:
 
     Such a request only reads rows of its period, so matching the rest of
     its range is wasted work.  A label that names no valid period gives an
-    empty range.  Requests without a label keep their range: their period is
-    the latest one with rows, which needs the whole range.
+    empty range.  Requests without a label keep their range: with lists, their
+    period is the latest one with matching rows, which needs the whole range.
     """
     pattern = r"^[0-9]{4}-[0-9]{2}$" if period == "month" else r"^[0-9]{4}$"
     first_day = F.concat(F.col("period_label"), F.lit("-01" if period == "month" else "-01-01"))
@@ -375,16 +371,49 @@ def narrow_to_period(normalized: DataFrame, period: str) -> DataFrame:
     ).withColumn("filters_key", F.sha2(F.to_json(F.struct(*FILTER_COLUMNS)), 256))
 
 
+def with_latest_period(normalized: DataFrame, grain: DataFrame, period: str) -> DataFrame:
+    """Requests without lists and without a label get the label of the latest period that has rows in their range.
+
+    They then read one period instead of their whole range, and those that cover it in full share one selection.
+    A range ends at a midnight, so of the contest starts that a midnight is the first to include only the latest
+    can be a range's last one: one start a calendar day at most, kept in a single row.
+    """
+    day = F.to_date("contest_start")
+    included_from = F.when(F.col("contest_start") == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
+    starts = (
+        grain.groupBy(included_from)
+        .agg(F.max(F.struct("contest_start", F.col(period).alias("label"))).alias("last"))
+        .agg(F.collect_list("last").alias("starts"))
+    )
+    in_range = F.filter(
+        "starts",
+        lambda start: F.col("range_start").isNull()
+        | start["contest_start"].between(F.col("range_start"), F.col("range_end")),
+    )
+    no_lists = (F.size("sponsors") == 0) & (F.size("handles") == 0) & (F.size("coins") == 0)
+    return (
+        normalized.crossJoin(F.broadcast(starts))
+        .withColumn("period_label", F.coalesce("period_label", F.when(no_lists, F.array_max(in_range)["label"])))
+        .drop("starts")
+    )
+
+
+def _income_top(requests: DataFrame, joined: DataFrame, dimension: DataFrame, view: str, period: str) -> DataFrame:
+    shared_dir(requests.sparkSession)
+    grain = selection_grain(joined).checkpoint()
+    requested = with_latest_period(_requests_of(requests, view), grain, period)
+    normalized, selections = with_selection_ids(narrow_to_period(requested, period))
+    return _period_top(match_requests(selections, grain, month_span(dimension)), normalized, period)
+
+
 def saved_view_month_top(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every 'monthly_income' request: top n handles of its chosen (or latest) month."""
-    normalized, selections = with_selection_ids(narrow_to_period(_requests_of(requests, "monthly_income"), "month"))
-    return _period_top(_matched(selections, joined, dimension), normalized, "month")
+    return _income_top(requests, joined, dimension, "monthly_income", "month")
 
 
 def saved_view_year_top(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every 'yearly_income' request: top n handles of its chosen (or latest) year."""
-    normalized, selections = with_selection_ids(narrow_to_period(_requests_of(requests, "yearly_income"), "year"))
-    return _period_top(_matched(selections, joined, dimension), normalized, "year")
+    return _income_top(requests, joined, dimension, "yearly_income", "year")
 
 
 def _contest_totals(rows: DataFrame) -> DataFrame:
@@ -591,18 +620,24 @@ def answer_view_requests(requests: DataFrame, joined: DataFrame, dimension: Data
     match join, checkpointed once (to the shared checkpoint folder); each view
     is the dashboard's own view function applied per selection, for the
     selections that requests of that view use, and is then joined back to
-    those requests.  Income requests that name a period are matched only
-    within it.
+    those requests.  Income requests are matched only within their period if
+    they name one or have no lists.
     """
+    shared_dir(requests.sparkSession)
+    grain = selection_grain(joined).checkpoint()
     requested = normalize_requests(requests)
     view = F.col("view_name")
+
+    def income(name: str, period: str) -> DataFrame:
+        return narrow_to_period(with_latest_period(requested.filter(view == name), grain, period), period)
+
     requested = (
         requested.filter(~view.isin("monthly_income", "yearly_income"))
-        .unionByName(narrow_to_period(requested.filter(view == "monthly_income"), "month"))
-        .unionByName(narrow_to_period(requested.filter(view == "yearly_income"), "year"))
+        .unionByName(income("monthly_income", "month"))
+        .unionByName(income("yearly_income", "year"))
     )
     normalized, selections = with_selection_ids(requested)
-    matched = _matched(selections, joined, dimension).checkpoint()
+    matched = match_requests(selections, grain, month_span(dimension)).checkpoint()
     cells = explore.payout_cells_exact(matched, keys=["selection"], with_coins=False)
     keys = ["selection"]
 
