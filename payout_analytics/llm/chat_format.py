@@ -15,7 +15,7 @@ in order, and are joined in a stream into pieces of at most ``PIECE_TOKENS`` tok
 a conversation of any length passes through in little memory.
 
 Null texts and roles count as empty; turns are ordered by number (null first), then
-role and text, and repeated rows are kept.  A null conv_id is a conversation of its own.
+by the token ids of role and text, and repeated rows are kept.  A null conv_id is a conversation of its own.
 An empty table gives no rows.
 """
 

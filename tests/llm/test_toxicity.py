@@ -1,4 +1,6 @@
+import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -32,6 +34,26 @@ def test_finds_unseen_forms_in_held_out_texts(spark):
     assert (predicted == np.array(expected, bool)).mean() > 0.97
 
 
+def plain_score(text, model):
+    """The score by its definition: a mean over words, each the mean of its n-grams and of itself."""
+    words = re.split(r"[\W_]+", (text or "").lower())
+    words = {word: 1 + math.log(words.count(word)) for word in words if word}
+    odds = 0.0
+    for word, weight in words.items():
+        marked = f"<{word}>"
+        grams = [marked[a:b] for a in range(len(marked)) for b in range(a + 3, min(a + 5, len(marked)) + 1)] + [marked]
+        odds += weight * sum(float(model.weights[zlib.crc32(gram.encode()) % toxicity.BUCKETS]) for gram in grams) / len(grams)
+    return 1 / (1 + math.exp(-odds / (sum(words.values()) + toxicity.EMPTY_WORDS) - model.bias))
+
+
+def test_scores_equal_their_definition(spark):
+    texts, labels = labelled(300)
+    model = toxicity.train([toxicity.bag(text) for text in texts], np.array(labels))
+    given = [*labelled(60, first=5_000)[0], None, "", "?!", "a", "Ab aB AB_ab", "grobnik " * 3000, "ÉCOLE école snarvok-uio"]
+    found = {r.doc_id: r.score for r in toxicity.toxicity_scores(documents(spark, given), model).collect()}
+    assert np.allclose([found[n] for n in range(len(given))], [plain_score(text, model) for text in given], atol=1e-6)
+
+
 def test_pieces_have_each_ngram_of_a_long_run_once():
     run = "".join(chr(0x4E00 + n) for n in range(200))
     marked, found = f"<{run}>", [bucket for piece in toxicity.pieces(run) for bucket in toxicity.subwords(piece)]
