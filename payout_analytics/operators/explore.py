@@ -122,19 +122,28 @@ def explore_top_handles(cells: DataFrame, n: int | Column = DEFAULT_TOP_N, keys:
     return _share_within(ranked, "usd_amount", keys).select(*keys, "rank", "handle_norm", "usd_amount", "share_pct")
 
 
-def top_contests(cells: DataFrame, n: int | Column = DEFAULT_TOP_N, keys: list[str] | None = None) -> DataFrame:
-    """Top n contests by USD with distinct participants and the share of the top contest."""
-    keys = list(keys or [])
-    per_contest = cells.groupBy(*keys, "contest", "contest_title", "contest_sponsor").agg(
-        F.sum("usd_exact").cast("double").alias("total_payout_usd"),
-        F.countDistinct("handle_norm").alias("unique_handles"),
+def contest_totals(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Exact USD and distinct participants per contest."""
+    return cells.groupBy(*keys or [], "contest", "contest_title", "contest_sponsor").agg(
+        F.sum("usd_exact").alias("usd"), F.countDistinct("handle_norm").alias("unique_handles")
     )
-    ranked = _ranked(per_contest, keys, [F.col("total_payout_usd").desc(), F.col("contest")], n)
+
+
+def rank_contests(totals: DataFrame, n: int | Column = DEFAULT_TOP_N, keys: list[str] | None = None) -> DataFrame:
+    """Top n of :func:`contest_totals` by USD, with the share of the top contest."""
+    keys = list(keys or [])
+    shown = totals.withColumn("total_payout_usd", F.col("usd").cast("double"))
+    ranked = _ranked(shown, keys, [F.col("total_payout_usd").desc(), F.col("contest")], n)
     return _share_within(ranked, "total_payout_usd", keys).select(
         *keys, "rank", "contest", "contest_title", "contest_sponsor", "total_payout_usd", "unique_handles", "share_pct"
     )
 
 
+def top_contests(cells: DataFrame, n: int | Column = DEFAULT_TOP_N, keys: list[str] | None = None) -> DataFrame:
+    """Top n contests by USD with distinct participants and the share of the top contest."""
+    return rank_contests(contest_totals(cells, keys), n, keys)
+
+
 def top_handles_in_period(
     cells: DataFrame, period: str, n: int | Column = DEFAULT_TOP_N, keys: list[str] | None = None
 ) -> DataFrame:

@@ -33,6 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payout_analytics.functions import iso_week_label, month_label, year_label
 from payout_analytics.operators import explore, participation, trends
 from payout_analytics.operators import sql_fragments as sql
 from payout_analytics.operators.explore import _share_within
@@ -50,6 +51,7 @@ NO_START = "0001-01-01"
 LIST_FILTERS = [("handles", "h", "handle_norm"), ("sponsors", "s", "contest_sponsor"), ("coins", "c", "coin")]
 FILTER_COLUMNS = ["range_start", "range_end", "sponsors", "handles", "coins"]
 SELECTION_COLUMNS = ["selection", *FILTER_COLUMNS]
+PERIOD_LABELS = {"month": month_label, "year": year_label, "week": iso_week_label}
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
@@ -612,19 +614,64 @@ def saved_view_facets(requests: DataFrame, joined: DataFrame, dimension: DataFra
     )
 
 
+def _range_participants(selections: DataFrame, grain: DataFrame, span: DataFrame, period: str) -> DataFrame:
+    """Distinct participants per (selection, period) of selections without lists, from few rows per period.
+
+    Where a range covers a period's beginning, its participants are those whose first start in the period is in
+    range; where it covers only the end, those whose last one is.  So counts per first and per last start answer
+    both.  Only a range that begins and ends inside one period is matched with the rows of its own days.
+    """
+    per_handle = grain.groupBy(period, "handle_norm").agg(
+        F.min("contest_start").alias("first"), F.max("contest_start").alias("last")
+    )
+    bounds = grain.groupBy(period).agg(
+        F.min("contest_start").alias("period_first"), F.max("contest_start").alias("period_last")
+    )
+    ranges = selections.select("selection", "range_start", "range_end")
+
+    def matched(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+        found = match_requests(chosen, _with_bucket(rows), span, lists=())
+        return found.join(ranges, "selection").join(bounds, period)
+
+    def by_start(which: str) -> DataFrame:
+        counts = per_handle.groupBy(period, F.col(which).alias("contest_start")).agg(
+            F.count(F.lit(1)).alias("participants")
+        )
+        return matched(selections, counts)
+
+    has_beginning = F.col("range_start").isNull() | (F.col("range_start") <= F.col("period_first"))
+    has_end = F.col("range_end").isNull() | (F.col("range_end") >= F.col("period_last"))
+    counted = (
+        by_start("first").filter(has_beginning)
+        .unionByName(by_start("last").filter(~has_beginning & has_end))
+        .groupBy("selection", period)
+        .agg(F.sum("participants").alias("participants"))
+    )
+    label = PERIOD_LABELS[period]
+    inside = selections.filter(label(F.col("range_start")) == label(F.col("range_end")))
+    starts = grain.select(period, "handle_norm", "contest_start").distinct()
+    partly = matched(inside, starts).filter(~has_beginning & ~has_end)
+    return counted.unionByName(trends.participant_counts(partly, period, ["selection"]))
+
+
 def answer_view_requests(requests: DataFrame, joined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every saved selection answered with its own view's rows, as JSON payloads.
 
     One row per answer row: ``request_id``, ``view_name`` and ``payload`` (the
-    view's columns as a JSON object).  All distinct selections share one
-    match join, checkpointed once (to the shared checkpoint folder); each view
-    is the dashboard's own view function applied per selection, for the
-    selections that requests of that view use, and is then joined back to
-    those requests.  Income requests are matched only within their period if
-    they name one or have no lists.
+    view's columns as a JSON object).  Each view is answered once per distinct
+    selection and then joined back to its requests.
+
+    A selection is matched with single rows only where its view needs them:
+    for its lists, for the payout table, whose result has a row per cell, and
+    for participation spans.  Otherwise it reads sums: top contests and totals
+    come from one row per contest unless handles or coins are filtered, top
+    handles from running totals, participants from their first and last starts
+    per period.  Income requests are matched only within their period if they
+    name one or have no lists.
     """
     shared_dir(requests.sparkSession)
     grain = selection_grain(joined).checkpoint()
+    span = month_span(dimension)
     requested = normalize_requests(requests)
     view = F.col("view_name")
 
@@ -637,44 +684,78 @@ def answer_view_requests(requests: DataFrame, joined: DataFrame, dimension: Data
         .unionByName(income("yearly_income", "year"))
     )
     normalized, selections = with_selection_ids(requested)
-    matched = match_requests(selections, grain, month_span(dimension)).checkpoint()
-    cells = explore.payout_cells_exact(matched, keys=["selection"], with_coins=False)
+    whole_contests = (F.size("handles") == 0) & (F.size("coins") == 0)
+    from_sums = F.when(view.isin("top_contests", "monthly_total", "yearly_total"), whole_contests).when(
+        view.isin("top_handles", "monthly_participants", "yearly_participants", "weekly_participants"),
+        whole_contests & (F.size("sponsors") == 0),
+    )
+    normalized = normalized.withColumn("from_sums", F.coalesce(from_sums, F.lit(False))).checkpoint()
     keys = ["selection"]
 
-    def of(view: str, df: DataFrame) -> DataFrame:
-        used = normalized.filter(F.col("view_name") == view).select("selection")
-        return df.join(used.distinct(), "selection", "left_semi")
+    def used(df: DataFrame, condition: Column) -> DataFrame:
+        return df.join(normalized.filter(condition).select("selection").distinct(), "selection", "left_semi")
+
+    matched = match_requests(used(selections, ~F.col("from_sums")), grain, span).checkpoint()
+    cells = explore.payout_cells_exact(matched, keys=keys, with_coins=False)
+    contests = (
+        grain.groupBy("bucket", "contest", "contest_title", "contest_sponsor", "contest_start", "month", "year")
+        .agg(F.sum("usd").alias("usd"), F.countDistinct("handle_norm").alias("unique_handles"))
+        .checkpoint()
+    )
+    per_contest = grain.groupBy("handle_norm", "contest_start", F.col("bucket").alias("month_start")).agg(
+        F.sum("usd").alias("usd"), F.sum("rows").alias("rows")
+    )
 
-    def back(view: str, answers: DataFrame, ranked: bool = False) -> DataFrame:
-        return _per_request(answers, normalized.filter(F.col("view_name") == view), ranked)
+    def by_rows(name: str, df: DataFrame) -> DataFrame:
+        return used(df, (view == name) & ~F.col("from_sums"))
+
+    def by_sums(name: str) -> DataFrame:
+        return used(selections, (view == name) & F.col("from_sums"))
+
+    def by_contest(name: str) -> DataFrame:
+        return match_requests(by_sums(name), contests, span, lists=("sponsors",))
+
+    def back(name: str, answers: DataFrame, ranked: bool = False) -> DataFrame:
+        return _per_request(answers, normalized.filter(view == name), ranked)
+
+    def top_handles() -> DataFrame:
+        listed = _handle_totals_by_match(by_rows("top_handles", matched))
+        return _top_handles(
+            listed.unionByName(_open_selection_handle_totals(by_sums("top_handles"), per_contest, span))
+        )
+
+    def top_contests() -> DataFrame:
+        listed = explore.contest_totals(by_rows("top_contests", cells), keys)
+        return explore.rank_contests(
+            listed.unionByName(by_contest("top_contests").select(*listed.columns)), n=MAX_N, keys=keys
+        )
+
+    def total(name: str, period: str) -> DataFrame:
+        columns = ["selection", period, "usd"]
+        rows = by_rows(name, matched).select(*columns).unionByName(by_contest(name).select(*columns))
+        return back(name, trends.period_total(rows, period, keys=keys))
+
+    def participants(name: str, period: str) -> DataFrame:
+        listed = trends.participant_counts(by_rows(name, matched), period, keys)
+        counts = listed.unionByName(_range_participants(by_sums(name), grain, span, period))
+        return back(name, trends.participant_shares(counts, period, keys=keys))
+
+    def income_top(name: str, period: str) -> DataFrame:
+        return _period_top(by_rows(name, matched), normalized.filter(view == name), period)
 
     answers = {
-        "top_handles": back(
-            "top_handles", _top_handles(_handle_totals_by_match(of("top_handles", matched))), ranked=True
-        ),
-        "top_contests": back(
-            "top_contests", explore.top_contests(of("top_contests", cells), n=MAX_N, keys=keys), ranked=True
-        ),
-        "payout_table": back("payout_table", explore.payout_table(of("payout_table", cells), keys=keys)),
-        "monthly_income": _period_top(
-            of("monthly_income", matched), normalized.filter(F.col("view_name") == "monthly_income"), "month"
-        ),
-        "yearly_income": _period_top(
-            of("yearly_income", matched), normalized.filter(F.col("view_name") == "yearly_income"), "year"
-        ),
-        "monthly_total": back("monthly_total", trends.period_total(of("monthly_total", matched), "month", keys=keys)),
-        "yearly_total": back("yearly_total", trends.period_total(of("yearly_total", matched), "year", keys=keys)),
-        "monthly_participants": back(
-            "monthly_participants", trends.period_participants(of("monthly_participants", matched), "month", keys=keys)
-        ),
-        "yearly_participants": back(
-            "yearly_participants", trends.period_participants(of("yearly_participants", matched), "year", keys=keys)
-        ),
-        "weekly_participants": back(
-            "weekly_participants", trends.period_participants(of("weekly_participants", matched), "week", keys=keys)
-        ),
+        "top_handles": back("top_handles", top_handles(), ranked=True),
+        "top_contests": back("top_contests", top_contests(), ranked=True),
+        "payout_table": back("payout_table", explore.payout_table(by_rows("payout_table", cells), keys=keys)),
+        "monthly_income": income_top("monthly_income", "month"),
+        "yearly_income": income_top("yearly_income", "year"),
+        "monthly_total": total("monthly_total", "month"),
+        "yearly_total": total("yearly_total", "year"),
+        "monthly_participants": participants("monthly_participants", "month"),
+        "yearly_participants": participants("yearly_participants", "year"),
+        "weekly_participants": participants("weekly_participants", "week"),
         "participation_span": back(
-            "participation_span", participation.participation_span(of("participation_span", cells), keys=keys)
+            "participation_span", participation.participation_span(by_rows("participation_span", cells), keys=keys)
         ),
     }
     outputs = [

@@ -71,8 +71,19 @@ def period_participants(
     explore: DataFrame, period: str, ascending: bool = False, keys: list[str] | None = None
 ) -> DataFrame:
     """Distinct participants per period with the share of the busiest period."""
+    return participant_shares(participant_counts(explore, period, keys), period, ascending, keys)
+
+
+def participant_counts(explore: DataFrame, period: str, keys: list[str] | None = None) -> DataFrame:
+    """Distinct participants per period."""
+    return explore.groupBy(*keys or [], period).agg(F.countDistinct("handle_norm").alias("participants"))
+
+
+def participant_shares(
+    counts: DataFrame, period: str, ascending: bool = False, keys: list[str] | None = None
+) -> DataFrame:
+    """:func:`participant_counts` with the share of the busiest period; newest first unless ``ascending``."""
     keys = list(keys or [])
-    counts = explore.groupBy(*keys, period).agg(F.countDistinct("handle_norm").alias("participants"))
     shared = with_share_of_max(counts, "participants", keys=keys or None)
     order = F.col(period).asc() if ascending else F.col(period).desc()
     return shared.select(*keys, period, "participants", "share_pct").orderBy(*keys, order)

@@ -4,6 +4,7 @@ The saved requests built below are made up for the test.
 """
 
 import datetime
+import json
 import os
 import tempfile
 
@@ -13,12 +14,20 @@ import pytest
 
 from payout_analytics import jobs
 from payout_analytics.operators import saved_views
+from payout_analytics.operators.populations import Populations, complete_contest_fields
+from payout_analytics.sources import tables
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 
-def edge_requests(folder: str) -> str:
-    """A table folder sharing the export tables, with crafted saved requests."""
+VIEWS = ("top_handles", "monthly_income", "yearly_income", "payout_table")
+SUMMED_VIEWS = (
+    "top_contests", "monthly_total", "yearly_total", "monthly_participants", "yearly_participants", "weekly_participants",
+)
+
+
+def edge_requests(folder: str, views: tuple[str, ...] = VIEWS, sponsors: tuple[str, ...] = ()) -> str:
+    """A table folder sharing the export tables, with crafted saved requests; two of the ranges filter ``sponsors``."""
     out = tempfile.mkdtemp(prefix="requests-")
     for name in ("contest_rows", "finding_rows"):
         os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(out, f"{name}.parquet"))
@@ -27,6 +36,7 @@ def edge_requests(folder: str) -> str:
         (None, None), (d(2022, 3, 1), d(2022, 3, 31)), (d(2022, 3, 1), d(2023, 4, 1)), (d(2022, 3, 15), d(2022, 3, 20)),
         (d(2023, 5, 10), d(2022, 1, 1)), (d(1990, 1, 1), d(1991, 1, 1)), (d(2021, 1, 1), d(2030, 1, 1)),
         (d(2024, 2, 29), d(2025, 2, 1)), (d(2022, 6, 1), None), (None, d(2022, 6, 1)),
+        (d(2021, 4, 1), d(2021, 11, 1)), (d(2021, 5, 20), d(2021, 5, 22)),
     ]
     labels = {
         ("monthly_income", 1): "2022-03", ("monthly_income", 2): "2022-13", ("monthly_income", 3): "1999-01",
@@ -35,12 +45,12 @@ def edge_requests(folder: str) -> str:
     }
     rows = []
     for i, (start, end) in enumerate(ranges):
-        for view in ("top_handles", "monthly_income", "yearly_income", "payout_table"):
+        for view in views:
             rows.append(
                 {
                     "request_id": 1000 + len(rows), "requested_at": datetime.datetime(2026, 1, 1), "view_name": view,
                     "top_n": [None, 3, 7, 200][i % 4], "date_start": start, "date_end": end,
-                    "sponsors": [], "handles": [], "coins": ["USD"] if i == 3 else [],
+                    "sponsors": list(sponsors) if i in (2, 6) else [], "handles": [], "coins": ["USD"] if i == 3 else [],
                     "period_label": labels.get((view, i)),
                 }
             )
@@ -77,8 +87,6 @@ def test_edge_ranges(spark, name):
 
 @pytest.mark.parametrize("where", ["sf0.001", "edges"])
 def test_answers_agree_with_dedicated_views(spark, where):
-    import json
-
     folder = os.path.join(data_root(), "sf0.001")
     if where == "edges":
         folder = edge_requests(folder)
@@ -97,3 +105,45 @@ def test_answers_agree_with_dedicated_views(spark, where):
     years = {(r["request_id"], json.loads(r["payload"])["handle_norm"]) for r in answers if r["view_name"] == "yearly_income"}
     expected_years = {(r["request_id"], r["handle_norm"]) for r in jobs.saved_view_year_top(spark, folder).collect()}
     assert years == expected_years
+
+
+def plain_answer(rows, request):
+    """The rows of a request's view, by filtering all findings: {key: values}."""
+    if request.date_start is not None and request.date_end is not None:
+        start, end = (datetime.datetime.combine(day, datetime.time()) for day in (request.date_start, request.date_end))
+        rows = rows[(rows.contest_start >= start) & (rows.contest_start <= end)]
+    for column, accepted in (("contest_sponsor", request.sponsors), ("coin", request.coins)):
+        if accepted:
+            rows = rows[rows[column].isin(accepted)]
+    if request.view_name == "top_contests":
+        totals = rows.groupby("contest").agg(usd=("usd", "sum"), handles=("handle_norm", "nunique")).reset_index()
+        n = min(max(20 if request.top_n is None else request.top_n, 5), 100)
+        first = sorted(totals.itertuples(), key=lambda row: (-row.usd, row.contest))[:n]
+        return {row.contest: (float(row.usd), row.handles) for row in first}
+    unit, measure = request.view_name.split("_")
+    groups = rows.groupby({"monthly": "month", "yearly": "year", "weekly": "week"}[unit])
+    found = groups["usd"].sum() if measure == "total" else groups["handle_norm"].nunique()
+    return {period: (float(value),) for period, value in found.items()}
+
+
+def test_views_from_sums_equal_plain_filters(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    population = Populations(tables.finding_rows(spark, folder), tables.contest_rows(spark, folder)).joined_totals
+    rows = complete_contest_fields(population).select(
+        "contest", "contest_sponsor", "contest_start", "month", "year", "week", "handle_norm", "coin", "usd"
+    ).toPandas()
+    folder = edge_requests(folder, SUMMED_VIEWS, tuple(rows.contest_sponsor.value_counts().index[:2]))
+    columns = {"top_contests": ("contest", "total_payout_usd", "unique_handles")}
+    found = {}
+    for answer in jobs.answer_view_requests(spark, folder).collect():
+        payload = json.loads(answer.payload)
+        unit, measure = answer.view_name.split("_")
+        period = {"monthly": "month", "yearly": "year", "weekly": "week"}.get(unit)
+        key, *values = columns.get(answer.view_name, (period, "total_usd" if measure == "total" else measure))
+        found.setdefault(answer.request_id, {})[payload[key]] = tuple(float(payload[value]) for value in values)
+    requests = tables.view_requests(spark, folder).collect()
+    assert len(requests) == 72
+    for request in requests:
+        answer, expected = found.get(request.request_id, {}), plain_answer(rows, request)
+        assert answer.keys() == expected.keys(), request
+        assert all(answer[key] == pytest.approx(expected[key]) for key in expected), request
