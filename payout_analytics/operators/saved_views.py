@@ -39,7 +39,7 @@ from payout_analytics.operators import sql_fragments as sql
 from payout_analytics.operators.explore import _share_within
 from payout_analytics.operators.populations import MEASURES, complete_contest_fields
 from payout_analytics.operators.ranking import top_n_per_group
-from payout_analytics.session import shared_dir
+from payout_analytics.session import run_dir, shared_dir
 
 DEFAULT_N = 20
 MIN_N = 5
@@ -667,7 +667,8 @@ def answer_view_requests(requests: DataFrame, joined: DataFrame, dimension: Data
     come from one row per contest unless handles or coins are filtered, top
     handles from running totals, participants from their first and last starts
     per period.  Income requests are matched only within their period if they
-    name one or have no lists.
+    name one or have no lists.  The views are written one after another, so no
+    plan holds more than one of them.
     """
     shared_dir(requests.sparkSession)
     grain = selection_grain(joined).checkpoint()
@@ -758,18 +759,11 @@ def answer_view_requests(requests: DataFrame, joined: DataFrame, dimension: Data
             "participation_span", participation.participation_span(by_rows("participation_span", cells), keys=keys)
         ),
     }
-    outputs = [
-        df.select(
-            "request_id",
-            F.lit(view).alias("view_name"),
-            F.to_json(F.struct(*[c for c in df.columns if c != "request_id"])).alias("payload"),
-        )
-        for view, df in answers.items()
-    ]
-    result = outputs[0]
-    for df in outputs[1:]:
-        result = result.unionByName(df)
-    return result
+    path = run_dir(requests.sparkSession, "view-answers")
+    for name, df in answers.items():
+        payload = F.to_json(F.struct(*[c for c in df.columns if c != "request_id"]))
+        df.select("request_id", F.lit(name).alias("view_name"), payload.alias("payload")).write.mode("append").parquet(path)
+    return requests.sparkSession.read.parquet(path)
 
 
 # Expected results stated in DuckDB SQL (a brute-force pairing of every request
