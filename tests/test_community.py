@@ -11,6 +11,7 @@ from payout_analytics.operators.cleaning import clean_findings
 from payout_analytics.operators.populations import Populations
 from payout_analytics.sources.tables import CONTEST_ROWS_SCHEMA, FINDING_ROWS_SCHEMA
 from tests.conftest import data_root
+from tests.plan_rows import joined_rows
 
 
 def findings_of(spark, rows):
@@ -40,6 +41,14 @@ def test_shared_issue_pairs_are_found_by_whatever_issues_they_share(spark):
     assert found == {("ann", "bob", 3, 2, 4, 3, 75.0), ("p1", "p2", 3, 2, 4, 3, 75.0)}
 
 
+def test_a_busy_participant_does_not_multiply_the_rows_of_its_pairs(spark):
+    rows = [(str(p), h, f"H-{k:02}", "", "1") for p in range(60) for k in range(5) for h in ("busy", f"p{p}")]
+    pairs = issues.shared_issue_pairs(clean_findings(findings_of(spark, rows)))
+    assert joined_rows(pairs) <= len(rows)  # not the busy one's 300 issues for each of 60 pairs
+    assert {(r.handle_a, r.shared_issues, r.issues_a, r.issues_b) for r in pairs.collect()} == {("busy", 5, 300, 5)}
+    assert pairs.count() == 60
+
+
 def test_awards_follow_shares_within_a_contest_and_kind(spark):
     rows = [("1", "Ann", "H-01", "3", "60"), ("1", "ann", "h-02", "", "20"), ("1", "Bob", "H-01", "1", "20"), ("1", "Bob", "Q-01", "-2", "7"), ("2", "Bob", "", "0", "5")]
     found = {tuple(r) for r in issues.award_reproduction(clean_findings(findings_of(spark, rows))).collect()}
