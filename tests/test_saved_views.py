@@ -150,17 +150,18 @@ def test_views_from_sums_equal_plain_filters(spark):
         assert all(answer[key] == pytest.approx(expected[key]) for key in expected), request
 
 
-def test_income_selections_match_only_handles_that_can_lead(spark):
+@pytest.mark.parametrize("period, labels, also", [("year", ("2022", "2022"), ["h0001"]), ("month", ("2022-05", "2022-07"), [])])
+def test_income_selections_match_only_handles_that_can_lead(spark, period, labels, also):
     day = datetime.datetime(2022, 5, 10)
-    rows = [("2022", datetime.date(2022, 5, 1), day, "Acme", "USD", f"h{n:04}", float(n)) for n in range(1000)]
-    rows += [("2022", datetime.date(2022, 7, 1), datetime.datetime(2022, 7, 1), "Acme", "USD", "h0001", 5000.0)]  # can lead, but not in May
-    columns = "year string, bucket date, contest_start timestamp_ntz, contest_sponsor string, coin string, handle_norm string, usd double"
+    rows = [(labels[0], datetime.date(2022, 5, 1), day, "Acme", "USD", f"h{n:04}", float(n)) for n in range(1000)]
+    rows += [(labels[1], datetime.date(2022, 7, 1), datetime.datetime(2022, 7, 1), "Acme", "USD", "h0001", 5000.0)]  # can lead the year, but not in May
+    columns = f"{period} string, bucket date, contest_start timestamp_ntz, contest_sponsor string, coin string, handle_norm string, usd double"
     grain = spark.createDataFrame(rows, columns).withColumn("usd", F.col("usd").cast("decimal(18,6)"))
     ranges = [(1, datetime.datetime(2022, 5, 1), datetime.datetime(2022, 5, 31)), (2, datetime.datetime(2022, 7, 1), datetime.datetime(2022, 7, 2))]
     filters = "selection long, range_start timestamp_ntz, range_end timestamp_ntz, sponsors array<string>, handles array<string>, coins array<string>"
     selections = spark.createDataFrame([(*r, [], [], []) for r in ranges], filters)
     span = grain.agg(F.min("bucket").alias("data_first"), F.max("bucket").alias("data_last"))
-    matched = saved_views._match_leaders(selections, grain, span, "year").collect()
+    matched = saved_views._match_leaders(selections, grain, span, period).collect()
     may = sorted(r.handle_norm for r in matched if r.selection == 1)
-    assert may == ["h0001", *[f"h{n:04}" for n in range(900, 1000)]]  # not all 1,000
+    assert may == [*also, *[f"h{n:04}" for n in range(900, 1000)]]  # not all 1,000
     assert [(r.handle_norm, r.usd) for r in matched if r.selection == 2] == [("h0001", 5000)]
