@@ -9,6 +9,7 @@ from payout_analytics import jobs
 from tests.conftest import data_root
 
 JOINS = {
+    "results_by_recency": 1,
     "contest_results": 1,
     "leaderboard_reconciliation": 3,
     "handle_totals": 1,
