@@ -21,3 +21,10 @@ def test_findings_are_joined_once_after_their_sums(spark, capsys, name):
     getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")).explain()
     plan = capsys.readouterr().out
     assert len(re.findall(r"(?:SortMerge|BroadcastHash|ShuffledHash)Join", plan)) == JOINS[name]
+
+
+def test_standings_sum_findings_up_before_they_join_contests(spark, capsys):
+    jobs.contest_standings(spark, os.path.join(data_root(), "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan[re.search(r"\w+Join", plan).end():]
+    assert "HashAggregate" not in plan[: re.search(r"\w+Join", plan).start()]  # no second sum in the join's tasks
