@@ -28,3 +28,19 @@ def test_standings_sum_findings_up_before_they_join_contests(spark, capsys):
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan[re.search(r"\w+Join", plan).end():]
     assert "HashAggregate" not in plan[: re.search(r"\w+Join", plan).start()]  # no second sum in the join's tasks
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Contests are too many to broadcast."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("name", ["sponsor_trend"])
+def test_totals_look_their_contests_up_without_being_sorted(spark, no_broadcasts, capsys, name):
+    getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
