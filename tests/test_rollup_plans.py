@@ -39,7 +39,7 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
-@pytest.mark.parametrize("name", ["sponsor_trend", "handle_first_contest"])
+@pytest.mark.parametrize("name", ["sponsor_trend", "handle_first_contest", "leaderboard_snapshot"])
 def test_totals_look_their_contests_up_without_being_sorted(spark, no_broadcasts, capsys, name):
     getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")).explain()
     plan = capsys.readouterr().out
