@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payout_analytics import jobs
 from payout_analytics.operators import saved_views
 from payout_analytics.operators.populations import Populations, complete_contest_fields
+from payout_analytics.session import stored_rows
 from payout_analytics.sources import tables
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -165,3 +166,10 @@ def test_income_selections_match_only_handles_that_can_lead(spark, period, label
     may = sorted(r.handle_norm for r in matched if r.selection == 1)
     assert may == [*also, *[f"h{n:04}" for n in range(900, 1000)]]  # not all 1,000
     assert [(r.handle_norm, r.usd) for r in matched if r.selection == 2] == [("h0001", 5000)]
+
+
+def test_rows_are_stored_packed(spark):
+    stored = stored_rows(spark.range(100).withColumn("sponsor", F.lit("Acme")), "packed")
+    assert stored.inputFiles() and all(path.endswith(".parquet") for path in stored.inputFiles())
+    totals = jobs._saved(spark, os.path.join(data_root(), "sf0.001"))[1]
+    assert totals.inputFiles() and all(".parquet" in path and "joined-totals" in path for path in totals.inputFiles())
