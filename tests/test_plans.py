@@ -61,3 +61,8 @@ def test_findings_are_summed_up_before_they_meet_by_contest(spark, small_dir, na
         above = lines[: scan + 1]
         exchange = max(n for n, line in enumerate(above) if "Exchange hashpartitioning" in line)
         assert any("HashAggregate" in line and "partial_" in line or "HashAggregate(keys" in line for line in above[exchange + 1 :]), name
+
+
+def test_income_follows_from_stored_monthly_sums(spark, small_dir):
+    files = jobs.income_export(spark, small_dir).inputFiles()
+    assert files and all("monthly-income" in path for path in files)  # findings aren't summed up again
