@@ -5,6 +5,7 @@ import re
 import pytest
 
 from payout_analytics import jobs
+from payout_analytics.operators import report
 
 NATIVE_JOBS = [
     "top_handles", "contest_results", "leaderboard_snapshot", "payout_cells", "payout_table",
@@ -66,3 +67,12 @@ def test_findings_are_summed_up_before_they_meet_by_contest(spark, small_dir, na
 def test_income_follows_from_stored_monthly_sums(spark, small_dir):
     files = jobs.income_export(spark, small_dir).inputFiles()
     assert files and all("monthly-income" in path for path in files)  # findings aren't summed up again
+
+
+def test_report_computes_each_table_once(spark, small_dir, monkeypatch):
+    calls = []
+    for name in ("ranked_spans", "ranked_sponsors"):
+        function = getattr(report, name)
+        monkeypatch.setattr(report, name, lambda *args, name=name, function=function: calls.append(name) or function(*args))
+    jobs.report_tables(spark, small_dir)
+    assert sorted(calls) == ["ranked_spans", "ranked_sponsors"]
