@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payout_analytics import jobs
-from payout_analytics.operators import saved_views
+from payout_analytics.operators import explore, participation, saved_views
 from payout_analytics.operators.populations import Populations, complete_contest_fields
 from payout_analytics.session import stored_rows
 from payout_analytics.sources import tables
@@ -151,6 +151,32 @@ def test_views_from_sums_equal_plain_filters(spark):
         assert all(answer[key] == pytest.approx(expected[key]) for key in expected), request
 
 
+def test_answers_as_large_as_their_matches_equal_views_of_one_selection(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    population = Populations(tables.finding_rows(spark, folder), tables.contest_rows(spark, folder))
+    totals = stored_rows(population.joined_totals, "totals")
+    population.__dict__["totals"] = stored_rows(population.totals, "totals")
+    first, last = datetime.date(2022, 3, 1), datetime.date(2023, 4, 1)
+    in_range = complete_contest_fields(totals).filter(F.col("contest_start").between(F.lit(first), F.lit(last)))
+    sponsor = in_range.groupBy("contest_sponsor").count().orderBy(F.desc("count")).first()[0]
+    handles = [row[0] for row in totals.groupBy("handle_norm").count().orderBy(F.desc("count")).limit(3).collect()]
+    asked = [(None, None, [], [], []), (first, last, [sponsor], [], []), (None, None, [], handles, ["USD"]), (first, last, [], [], ["USD", "OP"])]
+    views = {"payout_table": explore.payout_table, "participation_span": participation.participation_span}
+    requests = [(n, view, 5, *filters, None) for n, (view, filters) in enumerate((view, f) for view in views for f in asked)]
+    columns = (
+        "request_id long, view_name string, top_n int, date_start date, date_end date, sponsors array<string>,"
+        " handles array<string>, coins array<string>, period_label string"
+    )
+    answers = saved_views.answer_view_requests(spark.createDataFrame(requests, columns), totals, population.dimension)
+    found = {request[0]: [] for request in requests}
+    for answer in answers.collect():
+        found[answer.request_id].append(json.loads(answer.payload))
+    for number, view, _, *filters, _ in requests:
+        cells = explore.payout_cells_exact(population.explore_with(*filters), with_coins=False)
+        expected = [json.loads(row[0]) for row in views[view](cells).select(F.to_json(F.struct("*"))).collect()]
+        assert expected and sorted(map(str, found[number])) == sorted(map(str, expected)), (view, filters)
+
+
 @pytest.mark.parametrize("period, labels, also", [("year", ("2022", "2022"), ["h0001"]), ("month", ("2022-05", "2022-07"), [])])
 def test_income_selections_match_only_handles_that_can_lead(spark, period, labels, also):
     day = datetime.datetime(2022, 5, 10)
